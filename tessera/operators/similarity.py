@@ -32,6 +32,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.sources import files
+
 DOCS_PER_BLOCK = 2000
 # Terms multiplied per step inside a group, bounding the dense block matrices.
 TERMS_PER_STEP = 2048
@@ -141,10 +143,15 @@ def _kernel(mode: str, normalize: bool, top_k: int | None):
         if bi == bj:
             mask &= rank_l[:, None] < rank_r[None, :]
         p, q = np.nonzero(mask)
+        vals = sim[p, q]
+        if top_k is not None and len(vals) > top_k:
+            # Keep every pair scoring at least the k-th best (ties included), then order those.
+            kth = np.partition(vals, len(vals) - top_k)[len(vals) - top_k]
+            sel = np.nonzero(vals >= kth)[0]
+            p, q, vals = p[sel], q[sel], vals[sel]
         a_left = rank_l[p] < rank_r[q]
         doc_a = np.where(a_left, ids_l[p], ids_r[q])
         doc_b = np.where(a_left, ids_r[q], ids_l[p])
-        vals = sim[p, q]
         n_sh = np.rint(shared[p, q]).astype(np.int64)
         if top_k is not None and len(vals) > top_k:
             ra = np.where(a_left, rank_l[p], rank_r[q])
@@ -160,6 +167,8 @@ def _blocked(entries: DataFrame, mode: str, normalize: bool, docs_per_block: int
              top_k: int | None = None) -> DataFrame:
     """Run the kernel over ``doc_id, doc_len, term, value`` rows (term may be null)."""
     id_type = entries.schema["doc_id"].dataType
+    # The input is read twice (document count, then the product): store it once.
+    entries = files.materialize(entries.sparkSession, entries, "similarity_input")
     n_docs = entries.select("doc_id").distinct().count()
     n_blocks = max(1, math.ceil(n_docs / max(docs_per_block, 1)))
     blk = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int")

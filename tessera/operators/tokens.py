@@ -26,8 +26,25 @@ def split_token_rows(lines: DataFrame, stop_words: Sequence[str], stop_mode: str
 
 def split_term_counts(lines: DataFrame, stop_words: Sequence[str], stop_mode: str = "first",
                       doc_col: str = "doc_id") -> DataFrame:
-    """``doc_id, term, n`` under the split tokenizer; files sharing a doc id add up."""
-    toks = tx.drop_stop_words(tx.split_tokens("line"), stop_words, stop_mode)
+    """``doc_id, term, n`` under the split tokenizer; files sharing a doc id add up.
+
+    With ``stop_mode="first"`` each line loses exactly one occurrence of every
+    stop word it contains, so a count is the raw count minus the number of lines
+    holding the word.  Both parts come from one signed explode per line (raw
+    tokens +1, the line's distinct stop words -1) and a single aggregation, with
+    no per-token sorting.
+    """
+    toks = tx.split_tokens("line")
+    stop = sorted(set(stop_words))
+    if stop_mode == "first" and stop:
+        plus = F.transform(toks, lambda t: F.struct(t.alias("term"), F.lit(1).alias("w")))
+        minus = F.transform(F.filter(F.array_distinct(toks), lambda t: t.isin(stop)),
+                            lambda t: F.struct(t.alias("term"), F.lit(-1).alias("w")))
+        return (lines.select(F.col(doc_col).alias("doc_id"), F.explode(F.concat(plus, minus)).alias("_e"))
+                .groupBy("doc_id", F.col("_e.term").alias("term"))
+                .agg(F.sum("_e.w").cast("long").alias("n"))
+                .where(F.col("n") > 0))
+    toks = tx.drop_stop_words(toks, stop, stop_mode)
     return (lines.select(F.col(doc_col).alias("doc_id"), F.explode(toks).alias("term"))
             .groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("n")))
 

@@ -22,5 +22,5 @@ def store(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return read_table(spark, tables_dir, name)
+def table(spark: SparkSession, tables_dir: str, name: str, spread_small: bool = True) -> DataFrame:
+    return read_table(spark, tables_dir, name, spread_small)

@@ -10,6 +10,7 @@ cluster must name a shared folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Callable
 
@@ -23,10 +24,16 @@ class OutputExistsError(FileExistsError):
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
+    """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``)."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # Single-machine session: a local folder is shared by every task.
+        root = tempfile.mkdtemp(prefix="tessera-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder "
                            "that every executor can reach")

@@ -112,20 +112,19 @@ def _kernel(mode: str, normalize: bool, top_k: int | None):
             masked = np.where(shared > 0, sim, -np.inf)
             if bi == bj:
                 np.fill_diagonal(masked, -np.inf)
-            out = []
-            for m, ids_row, ids_col in ((masked, ids_l, ids_r), (masked.T, ids_r, ids_l)):
-                if m.size == 0:
+            doc_ids, match_ids, vals = [ids_l[:0]], [ids_l[:0]], [np.zeros(0)]
+            sides = [(masked, ids_l, ids_r)] if bi == bj else [(masked, ids_l, ids_r), (masked.T, ids_r, ids_l)]
+            for m, ids_row, ids_col in sides:
+                if m.shape[0] == 0 or m.shape[1] == 0:
                     continue
                 best = np.argmax(m, axis=1)
                 val = m[np.arange(m.shape[0]), best]
                 keep = np.isfinite(val)
-                out.append(pd.DataFrame({"doc_id": ids_row[keep], "match_id": ids_col[best[keep]],
-                                         "similarity": val[keep]}))
-                if bi == bj:
-                    break
-            if not out:
-                return pd.DataFrame({"doc_id": [], "match_id": [], "similarity": []})
-            return pd.concat(out, ignore_index=True)
+                doc_ids.append(ids_row[keep])
+                match_ids.append(ids_col[best[keep]])
+                vals.append(val[keep])
+            return pd.DataFrame({"doc_id": np.concatenate(doc_ids), "match_id": np.concatenate(match_ids),
+                                 "similarity": np.concatenate(vals)})
 
         if mode == "dense":
             p, q = np.nonzero(np.ones_like(shared, dtype=bool))

@@ -36,6 +36,18 @@ SELECT origin, count(*)::BIGINT AS n_flights, count_if(delayed)::BIGINT AS n_del
 FROM valid GROUP BY origin
 """
 
+# Reference SQL (DuckDB) for the delay rate with every (source_file, line_no) counted once.
+DELAY_RATE_DISTINCT_LINES_SQL = """
+WITH lines AS (SELECT DISTINCT source_file, line_no, line FROM flight_lines),
+parts AS (SELECT string_split(line, ',') AS p FROM lines),
+valid AS (
+  SELECT p[17] AS origin, p[2] AS month, (p[16] <> 'NA' AND p[16] > '0') AS delayed
+  FROM parts WHERE len(p) >= 17 AND NOT (p[2] = 'Month' AND p[17] = 'Origin'))
+SELECT origin, month, count(*)::BIGINT AS n_flights, count_if(delayed)::BIGINT AS n_delayed,
+       count_if(delayed) / count(*) * 100 AS pct_delayed
+FROM valid GROUP BY origin, month
+"""
+
 # Reference SQL (DuckDB) for the typed flight records.
 FLIGHT_CSV_SCAN_SQL = """
 WITH parts AS (SELECT source_file, line_no, string_split(line, ',') AS p FROM flight_lines)

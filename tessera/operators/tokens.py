@@ -19,8 +19,9 @@ from tessera.functions import text as tx
 def split_token_rows(lines: DataFrame, stop_words: Sequence[str], stop_mode: str = "first",
                      id_cols: tuple[str, ...] = ("path", "doc_id", "line_no")) -> DataFrame:
     """One row per remaining token: ``*id_cols, token_no, token`` (token_no is 1-based per line)."""
-    toks = tx.drop_stop_words(tx.split_tokens("line"), stop_words, stop_mode)
-    return (lines.select(*id_cols, F.posexplode(toks).alias("_p", "token"))
+    toks = tx.drop_stop_words(F.col("_t"), stop_words, stop_mode)
+    return (lines.select(*id_cols, tx.split_tokens("line").alias("_t"))
+            .select(*id_cols, F.posexplode(toks).alias("_p", "token"))
             .select(*id_cols, (F.col("_p") + 1).alias("token_no"), "token"))
 
 
@@ -44,8 +45,9 @@ def split_term_counts(lines: DataFrame, stop_words: Sequence[str], stop_mode: st
                 .groupBy("doc_id", F.col("_e.term").alias("term"))
                 .agg(F.sum("_e.w").cast("long").alias("n"))
                 .where(F.col("n") > 0))
-    toks = tx.drop_stop_words(toks, stop, stop_mode)
-    return (lines.select(F.col(doc_col).alias("doc_id"), F.explode(toks).alias("term"))
+    kept = tx.drop_stop_words(F.col("_t"), stop, stop_mode)
+    return (lines.select(F.col(doc_col).alias("doc_id"), toks.alias("_t"))
+            .select("doc_id", F.explode(kept).alias("term"))
             .groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("n")))
 
 

@@ -18,12 +18,13 @@ from tessera.plans import text_jobs
 from tessera.plans.common import new_output, store, table
 from tessera.sources import files, stored
 
+# A readable stored index line, as a DuckDB (RE2) pattern matched against the whole line.
+_INDEX_LINE_RE = (r"\(u?''([^''\\]*)'', \{(?:u?''([^''\\]*)'': ([-+]?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)"
+                  r"(?:, u?''([^''\\]*)'': ([-+]?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?))*)?\}\)")
+
 # Reference SQL (DuckDB) for the rows of a stored text index.
 INDEX_TEXT_SCAN_SQL = r"""
-WITH ok AS (
-  SELECT line FROM index_lines
-  WHERE regexp_full_match(line,
-    '\(u?''([^''\\]*)'', \{(?:u?''([^''\\]*)'': ([-+]?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)(?:, u?''([^''\\]*)'': ([-+]?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?))*)?\}\)')),
+WITH ok AS (SELECT line FROM index_lines WHERE regexp_full_match(line, 'LINE_RE')),
 e AS (
   SELECT regexp_extract(line, '^\(u?''([^''\\]*)''', 1) AS term,
          unnest(regexp_extract_all(line, 'u?''([^''\\]*)'': ([-+]?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)', 0)) AS entry
@@ -31,7 +32,14 @@ e AS (
 SELECT term, regexp_extract(entry, '^u?''([^''\\]*)''', 1) AS doc_id,
        CAST(regexp_extract(entry, ': (.*)$', 1) AS DOUBLE) AS weight
 FROM e
-"""
+""".replace("LINE_RE", _INDEX_LINE_RE)
+
+# Reference SQL (DuckDB) for the unreadable lines of the stored text index and their reason.
+INDEX_LINE_QUARANTINE_SQL = r"""
+SELECT line, CASE WHEN regexp_full_match(line, '\s*') THEN 'blank'
+                  WHEN contains(line, '\') THEN 'escape' ELSE 'malformed' END AS reason
+FROM index_lines WHERE NOT regexp_full_match(line, 'LINE_RE')
+""".replace("LINE_RE", _INDEX_LINE_RE)
 
 # Reference SQL (DuckDB) for the rows of a stored columnar index.
 INDEX_STORE_SCAN_SQL = """
@@ -39,6 +47,35 @@ SELECT _1 AS term, e.key AS doc_id, e.value AS weight
 FROM (SELECT _1, unnest(map_entries(_2)) AS e FROM index_store)
 """
 
+# Reference SQL (DuckDB) for pair scores from the stored text index (weights of a repeated
+# (term, id) added; each pair of different ids in a term's postings adds w_a * w_b).
+SIMILARITY_FROM_TEXT_INDEX_SQL = "WITH rows AS (" + INDEX_TEXT_SCAN_SQL + """),
+summed AS (SELECT term, doc_id, sum(weight) AS w FROM rows GROUP BY term, doc_id)
+SELECT a.doc_id AS doc_a, b.doc_id AS doc_b, sum(a.w * b.w) AS similarity
+FROM summed a JOIN summed b ON a.term = b.term AND a.doc_id < b.doc_id GROUP BY a.doc_id, b.doc_id
+"""
+
+# Reference SQL (DuckDB) for pair scores from the stored columnar index (null weights add nothing).
+SIMILARITY_FROM_STORE_SQL = "WITH rows AS (" + INDEX_STORE_SCAN_SQL + """),
+summed AS (SELECT term, doc_id, coalesce(sum(weight), 0) AS w FROM rows GROUP BY term, doc_id)
+SELECT a.doc_id AS doc_a, b.doc_id AS doc_b, sum(a.w * b.w) AS similarity
+FROM summed a JOIN summed b ON a.term = b.term AND a.doc_id < b.doc_id GROUP BY a.doc_id, b.doc_id
+"""
+
+# Reference SQL (DuckDB) for the rows of the merged index (new weight wins).
+INDEX_MERGE_SQL = "WITH old_rows AS (" + INDEX_TEXT_SCAN_SQL + "), new_rows AS (" + INDEX_STORE_SCAN_SQL + """),
+o AS (SELECT term, doc_id, sum(coalesce(weight, 0)) AS w FROM old_rows GROUP BY term, doc_id),
+n AS (SELECT term, doc_id, sum(coalesce(weight, 0)) AS w FROM new_rows GROUP BY term, doc_id)
+SELECT coalesce(n.term, o.term) AS term, coalesce(n.doc_id, o.doc_id) AS doc_id,
+       CASE WHEN n.term IS NOT NULL THEN n.w ELSE o.w END AS weight
+FROM o FULL OUTER JOIN n ON o.term = n.term AND o.doc_id = n.doc_id
+"""
+
+# Reference SQL (DuckDB) for the text index converted to one posting map per term.
+INDEX_TEXT_TO_PARQUET_SQL = "WITH rows AS (" + INDEX_TEXT_SCAN_SQL + """),
+summed AS (SELECT term, doc_id, sum(weight) AS w FROM rows GROUP BY term, doc_id)
+SELECT term, map(list(doc_id), list(w)) AS postings FROM summed GROUP BY term
+"""
 
 # ---------------------------------------------------------------- builds
 

@@ -234,3 +234,13 @@ ranked AS (SELECT similarity, row_number() OVER (ORDER BY similarity DESC) AS po
 SELECT doc_a, doc_b, similarity FROM dense
 WHERE doc_a < doc_b AND similarity IN (SELECT similarity FROM ranked WHERE (pos - 1) % 10 = 0)
 """
+
+APPROX_TOP_TERMS_SQL = _with(*_BASE) + """
+SELECT term, sum(n)::BIGINT AS est_count FROM split_counts GROUP BY term
+HAVING sum(n) >= 0.001 * (SELECT sum(n) FROM split_counts)
+"""
+
+APPROX_TOP_SIMILAR_PAIRS_SQL = _with(*_BASE, _FILE_VOCAB, _TF, _pairs("tf")) + """
+SELECT doc_a, doc_b, similarity AS est_similarity FROM pairs
+ORDER BY similarity DESC, doc_a, doc_b LIMIT 100
+"""

@@ -16,6 +16,7 @@ from tessera.sources import files
 from tessera.sources.tables import table_path
 from tessera.streaming import corpus as sc
 from tessera.streaming import flights as sf
+from tessera.streaming import matches as sm
 
 
 def table_stream_source(spark: SparkSession, tables_dir: str, name: str) -> str:
@@ -70,3 +71,11 @@ def stream_term_counts(spark: SparkSession, tables_dir: str, output: str | None
 def index_incremental_upsert(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Term-frequency index kept current as deliveries arrive; replaced versions drop out."""
     return sc.current_index(spark, _ingest(spark, tables_dir, "index_upsert", output, True))
+
+
+def stream_new_document_matches(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """As corpus files stream in, the earlier documents most similar to each new one."""
+    out = _output(spark, "new_document_matches", output)
+    vocab = vo.vocabulary_from_lines(table(spark, tables_dir, "vocab_lines"))
+    return sm.run_new_document_matches(spark, table_stream_source(spark, tables_dir, "corpus_files"), out,
+                                       text_jobs.stop_list(spark, tables_dir), vocab)

@@ -1,3 +1,4 @@
+import random
 import os
 
 import pyarrow.parquet as pq
@@ -78,3 +79,43 @@ def test_stream_term_counts_match_batch(spark, sf001, corpus_run):
 def test_incremental_index_matches_batch(spark, sf001, corpus_run):
     got = sc.current_index(spark, corpus_run).select("term", "doc_id", "n", "doc_len", "weight")
     assert norm_rows(got.collect()) == norm_rows(text_jobs.tf_postings(spark, sf001).collect())
+
+
+def test_new_document_matches_against_brute_force(spark, tmp_path):
+    import datetime as dt
+    from collections import Counter
+
+    import pyarrow as pa
+
+    from tessera.streaming import matches as sm
+
+    # Made-up deliveries arriving in three files, in time order.
+    words = ["alpha", "beta", "gamma", "delta", "omega", "sigma"]
+    rng = random.Random(2)
+    docs = []
+    for i in range(12):
+        text = "\n".join(" ".join(rng.choice(words) for _ in range(rng.randint(1, 8))) for _ in range(3))
+        docs.append((f"c/x/doc{i:02d}.txt", dt.datetime(2020, 1, 1) + dt.timedelta(hours=i), text))
+    land = tmp_path / "land"
+    land.mkdir()
+    for f in range(3):
+        part = docs[f * 4:(f + 1) * 4]
+        pq.write_table(pa.table({"path": [p for p, _, _ in part], "modified_at": [t for _, t, _ in part],
+                                 "content": [c for _, _, c in part]}), str(land / f"d{f}.parquet"))
+    vocab = spark.createDataFrame([(w,) for w in words[:5]], "term string")
+    got = sm.run_new_document_matches(spark, str(land), str(tmp_path / "out"), ["the"], vocab, k=2,
+                                      max_files_per_trigger=1)
+    got = {(r.doc_id, r.rank): (r.match_id, r.similarity) for r in got.collect()}
+    counts = {p.split("/")[-1]: Counter(c.split()) for p, _, c in docs}
+    lens = {d: sum(c.values()) for d, c in counts.items()}
+    want = {}
+    names = sorted(counts)
+    for i, a in enumerate(names):
+        cands = []
+        for b in names[:i]:
+            dot = sum(counts[a][w] * counts[b][w] for w in words[:5])
+            if dot:
+                cands.append((-(dot / (lens[a] * lens[b])), b))
+        for r, (s, b) in enumerate(sorted(cands)[:2]):
+            want[(a, r + 1)] = (b, -s)
+    assert got == want

@@ -1,5 +1,5 @@
-import random
 import os
+import random
 
 import pyarrow.parquet as pq
 import pytest

@@ -51,15 +51,26 @@ def doc_id_from_path(path: Column | str) -> Column:
     return F.substring_index(_col(path), "/", -1)
 
 
+def line_parts(content: Column | str) -> Column:
+    """The text cut at every line break (a final break leaves one empty part)."""
+    return F.split(_col(content), LINE_BREAK, -1)
+
+
+def drop_final_empty(parts: Column | str) -> Column:
+    """Drop the empty part after a final break; pass a column reference, not an expression."""
+    p = _col(parts)
+    return F.when(F.element_at(p, -1) == F.lit(""), F.slice(p, 1, F.size(p) - 1)).otherwise(p)
+
+
 def split_lines(content: Column | str) -> Column:
     """The lines of a text, without their breaks.
 
     A break at the very end does not start a further line, empty text has no
-    lines, and empty lines between breaks are kept.
+    lines, and empty lines between breaks are kept.  (For large inputs prefer
+    :func:`line_parts` into a column, then :func:`drop_final_empty` on it, so the
+    split runs once per text.)
     """
-    parts = F.split(_col(content), LINE_BREAK, -1)
-    return F.when(F.element_at(parts, -1) == F.lit(""),
-                  F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
+    return drop_final_empty(line_parts(content))
 
 
 def split_tokens(line: Column | str) -> Column:

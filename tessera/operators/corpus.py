@@ -38,5 +38,6 @@ def base_name_collisions(current: DataFrame) -> DataFrame:
 def corpus_lines(current: DataFrame, id_cols: tuple[str, ...] = ("path", "doc_id"),
                  text_col: str = "content") -> DataFrame:
     """One row per line of every file: ``*id_cols, line_no, line`` (line_no is 1-based)."""
-    return (current.select(*id_cols, F.posexplode(tx.split_lines(text_col)).alias("_p", "line"))
+    return (current.select(*id_cols, tx.line_parts(text_col).alias("_parts"))
+            .select(*id_cols, F.posexplode(tx.drop_final_empty("_parts")).alias("_p", "line"))
             .select(*id_cols, (F.col("_p") + 1).cast("long").alias("line_no"), "line"))

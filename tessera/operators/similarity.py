@@ -163,11 +163,15 @@ def _kernel(mode: str, normalize: bool, top_k: int | None):
 
 
 def _blocked(entries: DataFrame, mode: str, normalize: bool, docs_per_block: int,
-             top_k: int | None = None) -> DataFrame:
-    """Run the kernel over ``doc_id, doc_len, term, value`` rows (term may be null)."""
+             top_k: int | None = None, stored: bool = False) -> DataFrame:
+    """Run the kernel over ``doc_id, doc_len, term, value`` rows (term may be null).
+
+    The input is read twice (document count, then the product), so it is stored
+    once first unless ``stored`` says it already is.
+    """
     id_type = entries.schema["doc_id"].dataType
-    # The input is read twice (document count, then the product): store it once.
-    entries = files.materialize(entries.sparkSession, entries, "similarity_input")
+    if not stored:
+        entries = files.materialize(entries.sparkSession, entries, "similarity_input")
     n_docs = entries.select("doc_id").distinct().count()
     n_blocks = max(1, math.ceil(n_docs / max(docs_per_block, 1)))
     blk = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int")
@@ -216,16 +220,49 @@ def weighted_pair_similarity(weights: DataFrame, docs_per_block: int = DOCS_PER_
     return _blocked(_weight_entries(merged), "sparse", False, docs_per_block).drop("n_shared")
 
 
-def top_pairs(postings: DataFrame, k: int = 10, docs_per_block: int = DOCS_PER_BLOCK) -> DataFrame:
+def top_pairs(postings: DataFrame, k: int = 10, docs_per_block: int = DOCS_PER_BLOCK,
+              prune: bool = True) -> DataFrame:
     """The ``k`` most similar pairs, ranked by similarity, then doc_a, then doc_b.
 
     Each block pair returns only its own first ``k`` pairs before the final
     top-k, which is exact because every pair belongs to exactly one block pair.
+
+    With ``prune`` (exact as well) documents that cannot reach the top are left
+    out first.  With ``w = n / doc_len``, ``peak`` a document's largest weight
+    and ``mass`` its summed weight, ``s(a, b) <= peak_a * mass_b <= peak_a * M``
+    where ``M`` is the largest mass.  The ``k`` best pairs among the
+    ``docs_per_block`` documents of highest peak give a floor ``tau`` (their
+    ``k``-th score is a real score, so the global ``k``-th is at least
+    ``tau``); only documents with ``peak * M >= tau`` can be in a top pair.
     """
-    cands = _blocked(_count_entries(postings), "sparse", True, docs_per_block, top_k=k)
+    spark = postings.sparkSession
+    entries = files.materialize(spark, _count_entries(postings), "similarity_input")
+    if prune:
+        floor = _score_floor(entries, k, docs_per_block)
+        if floor > 0.0:
+            peaks = _peaks(entries)
+            mass = peaks.agg(F.max("mass")).first()[0] or 0.0
+            keep = peaks.where(F.col("peak") * F.lit(mass) >= F.lit(floor * (1.0 - 1e-9))).select("doc_id")
+            entries = files.materialize(spark, entries.join(keep, "doc_id", "left_semi"), "similarity_input")
+    cands = _blocked(entries, "sparse", True, docs_per_block, top_k=k, stored=True)
     return rank_top(cands, k)
 
 
+def _peaks(entries: DataFrame) -> DataFrame:
+    w = F.col("value") / F.col("doc_len")
+    return entries.groupBy("doc_id").agg(F.max(w).alias("peak"), F.sum(w).alias("mass"))
+
+
+def _score_floor(entries: DataFrame, k: int, seed_docs: int) -> float:
+    """The ``k``-th best score among the ``seed_docs`` documents of highest peak weight (0 if fewer pairs)."""
+    seed = _peaks(entries).orderBy(F.desc("peak"), F.asc("doc_id")).limit(seed_docs).select("doc_id")
+    # The seed holds at most seed_docs ids (a top-k cut), so it is broadcast.
+    seed_entries = entries.join(F.broadcast(seed), "doc_id", "left_semi")
+    best = (_blocked(seed_entries, "sparse", True, seed_docs, top_k=k)
+            .orderBy(F.desc("similarity")).limit(k).select("similarity").collect())
+    return float(best[-1].similarity) if len(best) == k else 0.0
+
+
 def rank_top(pairs: DataFrame, k: int) -> DataFrame:
     """``rank, doc_a, doc_b, similarity`` of the first ``k`` pairs (ties broken by ids)."""
     top = pairs.orderBy(F.desc("similarity"), F.asc("doc_a"), F.asc("doc_b")).limit(k)

@@ -38,10 +38,12 @@ def split_term_counts(lines: DataFrame, stop_words: Sequence[str], stop_mode: st
     toks = tx.split_tokens("line")
     stop = sorted(set(stop_words))
     if stop_mode == "first" and stop:
-        plus = F.transform(toks, lambda t: F.struct(t.alias("term"), F.lit(1).alias("w")))
-        minus = F.transform(F.filter(F.array_distinct(toks), lambda t: t.isin(stop)),
+        t_ = F.col("_t")
+        plus = F.transform(t_, lambda t: F.struct(t.alias("term"), F.lit(1).alias("w")))
+        minus = F.transform(F.filter(F.array_distinct(t_), lambda t: t.isin(stop)),
                             lambda t: F.struct(t.alias("term"), F.lit(-1).alias("w")))
-        return (lines.select(F.col(doc_col).alias("doc_id"), F.explode(F.concat(plus, minus)).alias("_e"))
+        return (lines.select(F.col(doc_col).alias("doc_id"), toks.alias("_t"))
+                .select("doc_id", F.explode(F.concat(plus, minus)).alias("_e"))
                 .groupBy("doc_id", F.col("_e.term").alias("term"))
                 .agg(F.sum("_e.w").cast("long").alias("n"))
                 .where(F.col("n") > 0))

@@ -71,11 +71,18 @@ def _peak_vocabulary(spark, tables_dir) -> DataFrame:
 
 
 def _squash_postings(spark, tables_dir) -> tuple[DataFrame, DataFrame]:
-    """Squash postings over the peak vocabulary, and the lengths of every document."""
-    lengths = _lengths(spark, tables_dir)
-    vocab = _peak_vocabulary(spark, tables_dir)
-    post = po.postings_with_lengths(_squash_counts(spark, tables_dir), lengths, "len_squash",
-                                    F.broadcast(vocab.select("term")))
+    """Squash postings over the peak vocabulary, and the lengths of every document.
+
+    The squash counts feed the lengths, the vocabulary and the postings, so
+    they are stored once under the checkpoint folder instead of tokenizing the
+    corpus three times.
+    """
+    cur = current_corpus(spark, tables_dir)
+    squash = files.materialize(spark, tk.squash_term_counts(cur), "squash_counts")
+    split = tk.split_term_counts(co.corpus_lines(cur), stop_list(spark, tables_dir))
+    lengths = tk.doc_lengths(cur, split, squash)
+    vocab = vo.top_vocabulary(squash, stop_table(spark, tables_dir), VOCABULARY_SIZE, "max")
+    post = po.postings_with_lengths(squash, lengths, "len_squash", F.broadcast(vocab.select("term")))
     return post, lengths
 
 
@@ -179,8 +186,11 @@ def posting_list_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dense_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A squash weight for every document and every peak-vocabulary term, zeros included."""
-    return po.dense_index(_lengths(spark, tables_dir), _squash_counts(spark, tables_dir),
-                          _peak_vocabulary(spark, tables_dir))
+    cur = current_corpus(spark, tables_dir)
+    squash = files.materialize(spark, tk.squash_term_counts(cur), "squash_counts")
+    split = tk.split_term_counts(co.corpus_lines(cur), stop_list(spark, tables_dir))
+    vocab = vo.top_vocabulary(squash, stop_table(spark, tables_dir), VOCABULARY_SIZE, "max")
+    return po.dense_index(tk.doc_lengths(cur, split, squash), squash, vocab)
 
 
 # ---------------------------------------------------------------- similarity
@@ -197,13 +207,15 @@ def pair_similarity_squash(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _split_vocab_postings(counts: DataFrame, stop: DataFrame) -> DataFrame:
+    """Postings of the corpus-derived split vocabulary (``counts`` is read twice: store it first)."""
     vocab = vo.top_vocabulary(counts, stop, VOCABULARY_SIZE, "max")
     return po.tf_postings(counts, F.broadcast(vocab.select("term")))
 
 
 def top_similar_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most alike document pairs, vocabulary derived from the corpus itself."""
-    post = _split_vocab_postings(_split_counts(spark, tables_dir), stop_table(spark, tables_dir))
+    counts = files.materialize(spark, _split_counts(spark, tables_dir), "split_counts")
+    post = _split_vocab_postings(counts, stop_table(spark, tables_dir))
     return si.top_pairs(post, TOP_PAIRS)
 
 
@@ -214,7 +226,7 @@ def top_similar_pairs_documents(spark: SparkSession, tables_dir: str) -> DataFra
     """
     docs = table(spark, tables_dir, "documents").select("doc_id", F.col("text").alias("content"))
     lines = co.corpus_lines(docs, id_cols=("doc_id",))
-    counts = tk.split_term_counts(lines, sw.ENGLISH)
+    counts = files.materialize(spark, tk.split_term_counts(lines, sw.ENGLISH), "split_counts")
     stop = spark.createDataFrame([(w,) for w in sw.ENGLISH], "word string")
     return si.top_pairs(_split_vocab_postings(counts, stop), TOP_PAIRS)
 

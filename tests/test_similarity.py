@@ -144,3 +144,17 @@ def test_index_records_split_large_terms(spark):
     df = spark.createDataFrame(rows, "term string, doc_id string, n double, doc_len long, weight double")
     recs = po.index_records(df, max_entries=10).collect()
     assert len(recs) >= 4 and sum(len(r.postings) for r in recs) == 50
+
+
+def test_pruned_top_pairs_equal_unpruned(spark):
+    rng = random.Random(21)
+    rows = []
+    for d in range(300):
+        length = rng.choice([5, 20, 200])
+        for t in rng.sample(range(40), rng.randint(1, 5)):
+            rows.append((f"t{t}", d, rng.randint(1, 4), length))
+    df = spark.createDataFrame(rows, "term string, doc_id long, n long, doc_len long")
+    for k in (1, 10, 50):
+        a = [tuple(r) for r in si.top_pairs(df, k, docs_per_block=40, prune=True).collect()]
+        b = [tuple(r) for r in si.top_pairs(df, k, docs_per_block=40, prune=False).collect()]
+        assert a == b and len(a) == k

@@ -100,8 +100,11 @@ def test_new_document_matches_against_brute_force(spark, tmp_path):
     land.mkdir()
     for f in range(3):
         part = docs[f * 4:(f + 1) * 4]
+        name = str(land / f"d{f}.parquet")
         pq.write_table(pa.table({"path": [p for p, _, _ in part], "modified_at": [t for _, t, _ in part],
-                                 "content": [c for _, _, c in part]}), str(land / f"d{f}.parquet"))
+                                 "content": [c for _, _, c in part]}), name)
+        # The stream takes files in modification-time order: make that the delivery order.
+        os.utime(name, (1_600_000_000 + 100 * f, 1_600_000_000 + 100 * f))
     vocab = spark.createDataFrame([(w,) for w in words[:5]], "term string")
     got = sm.run_new_document_matches(spark, str(land), str(tmp_path / "out"), ["the"], vocab, k=2,
                                       max_files_per_trigger=1)

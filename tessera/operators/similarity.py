@@ -163,16 +163,18 @@ def _kernel(mode: str, normalize: bool, top_k: int | None):
 
 
 def _blocked(entries: DataFrame, mode: str, normalize: bool, docs_per_block: int,
-             top_k: int | None = None, stored: bool = False) -> DataFrame:
+             top_k: int | None = None, stored: bool = False, n_docs: int | None = None) -> DataFrame:
     """Run the kernel over ``doc_id, doc_len, term, value`` rows (term may be null).
 
-    The input is read twice (document count, then the product), so it is stored
-    once first unless ``stored`` says it already is.
+    The number of documents sets the number of blocks.  Unless the caller
+    knows it (``n_docs``), the input is read twice (count, then product), so it
+    is stored once first unless ``stored`` says it already is.
     """
     id_type = entries.schema["doc_id"].dataType
-    if not stored:
-        entries = files.materialize(entries.sparkSession, entries, "similarity_input")
-    n_docs = entries.select("doc_id").distinct().count()
+    if n_docs is None:
+        if not stored:
+            entries = files.materialize(entries.sparkSession, entries, "similarity_input")
+        n_docs = entries.select("doc_id").distinct().count()
     n_blocks = max(1, math.ceil(n_docs / max(docs_per_block, 1)))
     blk = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int")
     fanned = (entries.select(blk.alias("blk"), "doc_id", F.col("doc_len").cast("long").alias("doc_len"),
@@ -237,14 +239,16 @@ def top_pairs(postings: DataFrame, k: int = 10, docs_per_block: int = DOCS_PER_B
     """
     spark = postings.sparkSession
     entries = files.materialize(spark, _count_entries(postings), "similarity_input")
+    n_docs = None
     if prune:
-        floor = _score_floor(entries, k, docs_per_block)
+        peaks = files.materialize(spark, _peaks(entries), "similarity_peaks")
+        floor = _score_floor(entries, peaks, k, docs_per_block)
         if floor > 0.0:
-            peaks = _peaks(entries)
             mass = peaks.agg(F.max("mass")).first()[0] or 0.0
             keep = peaks.where(F.col("peak") * F.lit(mass) >= F.lit(floor * (1.0 - 1e-9))).select("doc_id")
-            entries = files.materialize(spark, entries.join(keep, "doc_id", "left_semi"), "similarity_input")
-    cands = _blocked(entries, "sparse", True, docs_per_block, top_k=k, stored=True)
+            n_docs = keep.count()
+            entries = entries.join(keep, "doc_id", "left_semi")
+    cands = _blocked(entries, "sparse", True, docs_per_block, top_k=k, stored=True, n_docs=n_docs)
     return rank_top(cands, k)
 
 
@@ -253,12 +257,12 @@ def _peaks(entries: DataFrame) -> DataFrame:
     return entries.groupBy("doc_id").agg(F.max(w).alias("peak"), F.sum(w).alias("mass"))
 
 
-def _score_floor(entries: DataFrame, k: int, seed_docs: int) -> float:
+def _score_floor(entries: DataFrame, peaks: DataFrame, k: int, seed_docs: int) -> float:
     """The ``k``-th best score among the ``seed_docs`` documents of highest peak weight (0 if fewer pairs)."""
-    seed = _peaks(entries).orderBy(F.desc("peak"), F.asc("doc_id")).limit(seed_docs).select("doc_id")
+    seed = peaks.orderBy(F.desc("peak"), F.asc("doc_id")).limit(seed_docs).select("doc_id")
     # The seed holds at most seed_docs ids (a top-k cut), so it is broadcast.
     seed_entries = entries.join(F.broadcast(seed), "doc_id", "left_semi")
-    best = (_blocked(seed_entries, "sparse", True, seed_docs, top_k=k)
+    best = (_blocked(seed_entries, "sparse", True, seed_docs, top_k=k, n_docs=seed_docs)
             .orderBy(F.desc("similarity")).limit(k).select("similarity").collect())
     return float(best[-1].similarity) if len(best) == k else 0.0
 

@@ -2,25 +2,55 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.sources import files
 from tessera.sources.tables import read_table
 
 
-def new_output(spark: SparkSession, label: str, output: str | None) -> str:
-    """The job's output folder: ``output`` if given (it must not exist) or a fresh scratch path."""
-    path = output or files.scratch_path(spark, label)
-    if files.path_exists(spark, path):
-        raise files.OutputExistsError(f"output path already exists: {path}")
-    return path
+class JobOutput:
+    """The output folder of one job run: written under ``staging``, published as ``final``."""
+
+    def __init__(self, final: str, staging: str):
+        self.final = final
+        self.staging = staging
+
+    def stage(self, sub: str) -> str:
+        return f"{self.staging}/{sub}"
+
+    def done(self, sub: str) -> str:
+        return f"{self.final}/{sub}"
 
 
-def store(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Commit ``df`` as Parquet at ``path`` (write once) and return the stored rows."""
-    files.write_new(spark, path, lambda p: df.write.parquet(p))
-    return spark.read.parquet(path)
+@contextmanager
+def job_output(spark: SparkSession, label: str, output: str | None) -> Iterator[JobOutput]:
+    """Give a job a staging folder and publish it whole, with one rename, when the job ends.
+
+    The final folder (``output`` or a fresh path under ``spark.checkpoint.dir``)
+    must not exist: results are never overwritten.  A run stopped half way
+    leaves only its own staging folder, so rerunning writes a complete output.
+    """
+    final = (output or files.scratch_path(spark, label)).rstrip("/")
+    if files.path_exists(spark, final):
+        raise files.OutputExistsError(f"output path already exists: {final}")
+    parent, name = final.rsplit("/", 1) if "/" in final else (".", final)
+    staging = f"{parent}/.{name}.staging-{uuid.uuid4().hex[:12]}"
+    out = JobOutput(final, staging)
+    yield out
+    files.publish(spark, staging, final)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str, spread_small: bool = True) -> DataFrame:
     return read_table(spark, tables_dir, name, spread_small)
+
+
+def new_output(spark: SparkSession, label: str, output: str | None) -> str:
+    """A fresh output folder for streaming jobs (``output`` if given and unused)."""
+    path = output or files.scratch_path(spark, label)
+    if files.path_exists(spark, path):
+        raise files.OutputExistsError(f"output path already exists: {path}")
+    return path

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import flights as ops
-from tessera.plans.common import new_output, store, table
-from tessera.sources import files
+from tessera.plans.common import job_output, table
 
 # Reference SQL (DuckDB) for the delay rate per origin and month.
 DELAY_RATE_ORIGIN_MONTH_SQL = """
@@ -112,8 +111,13 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "flight_lines").select("source_file", "line_no", "line")
 
 
-def _write_report(spark: SparkSession, rates: DataFrame, key, path: str) -> None:
-    files.write_new(spark, path, lambda p: ops.report_lines(rates, key).write.text(p))
+def _rates_and_report(spark: SparkSession, rates: DataFrame, key, label: str, output: str | None) -> DataFrame:
+    """Store the rates (Parquet, ``rates``) and the tab-separated report (text, ``report``)."""
+    with job_output(spark, label, output) as out:
+        rates.write.parquet(out.stage("rates"))
+        stored = spark.read.parquet(out.stage("rates"))
+        ops.report_lines(stored, key).write.text(out.stage("report"))
+    return spark.read.parquet(out.done("rates"))
 
 
 def delay_rate_origin_month(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -123,10 +127,8 @@ def delay_rate_origin_month(spark: SparkSession, tables_dir: str, output: str |
     report ``<origin> month <month><TAB><pct>`` under ``<output>/report``;
     returns the stored rates.
     """
-    out = new_output(spark, "delay_rate_origin_month", output)
-    rates = store(spark, ops.delay_rate(ops.parse_flights(_lines(spark, tables_dir))), f"{out}/rates")
-    _write_report(spark, rates, ops.report_key(), f"{out}/report")
-    return rates
+    rates = ops.delay_rate(ops.parse_flights(_lines(spark, tables_dir)))
+    return _rates_and_report(spark, rates, ops.report_key(), "delay_rate_origin_month", output)
 
 
 def delay_rate_origin(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -135,11 +137,8 @@ def delay_rate_origin(spark: SparkSession, tables_dir: str, output: str | None =
     Stores the rates under ``<output>/rates`` and the report ``<origin><TAB><pct>``
     under ``<output>/report``.
     """
-    out = new_output(spark, "delay_rate_origin", output)
-    rates = store(spark, ops.delay_rate(ops.parse_flights(_lines(spark, tables_dir)), by=["origin"]),
-                  f"{out}/rates")
-    _write_report(spark, rates, F.col("origin"), f"{out}/report")
-    return rates
+    rates = ops.delay_rate(ops.parse_flights(_lines(spark, tables_dir)), by=["origin"])
+    return _rates_and_report(spark, rates, F.col("origin"), "delay_rate_origin", output)
 
 
 def flight_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,16 +148,16 @@ def flight_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flight_line_quarantine(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Every skipped flight line with its reason, stored as Parquet quarantine output."""
-    out = new_output(spark, "flight_line_quarantine", output)
-    return store(spark, ops.quarantine_lines(_lines(spark, tables_dir)), out)
+    with job_output(spark, "flight_line_quarantine", output) as out:
+        ops.quarantine_lines(_lines(spark, tables_dir)).write.parquet(out.stage("quarantine"))
+    return spark.read.parquet(out.done("quarantine"))
 
 
 def delay_report_lines(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The origin-and-month report as (report_key, pct_delayed); also written as text lines."""
-    out = new_output(spark, "delay_report_lines", output)
-    rates = store(spark, ops.delay_rate(ops.parse_flights(_lines(spark, tables_dir))), f"{out}/rates")
-    _write_report(spark, rates, ops.report_key(), f"{out}/report")
-    return rates.select(ops.report_key().alias("report_key"), "pct_delayed")
+    rates = ops.delay_rate(ops.parse_flights(_lines(spark, tables_dir)))
+    stored = _rates_and_report(spark, rates, ops.report_key(), "delay_report_lines", output)
+    return stored.select(ops.report_key().alias("report_key"), "pct_delayed")
 
 
 def delay_rate_standin(spark: SparkSession, tables_dir: str) -> DataFrame:

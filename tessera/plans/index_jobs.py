@@ -15,7 +15,7 @@ from tessera.functions import stored_text as st
 from tessera.operators import postings as po
 from tessera.operators import similarity as si
 from tessera.plans import text_jobs
-from tessera.plans.common import new_output, store, table
+from tessera.plans.common import job_output, table
 from tessera.sources import files, stored
 
 # A readable stored index line, as a DuckDB (RE2) pattern matched against the whole line.
@@ -86,14 +86,13 @@ def build_index(spark: SparkSession, tables_dir: str, fmt: str, output: str | No
     quoted go to ``<output>/rejected``) and returns the postings read back from
     the stored index: ``term, doc_id, weight``.
     """
-    out = new_output(spark, f"index_build_{fmt}", output)
     postings = files.materialize(spark, text_jobs.tf_postings(spark, tables_dir), "tf_postings")
     records = po.index_records(postings)
-    if fmt == "text":
-        bad = stored.unwritable_postings(records)
-        files.write_new(spark, f"{out}/rejected", lambda p: bad.write.parquet(p))
-    stored.write_index(spark, records, f"{out}/index", fmt)
-    return stored.read_index_rows(spark, f"{out}/index", fmt)
+    with job_output(spark, f"index_build_{fmt}", output) as out:
+        if fmt == "text":
+            stored.unwritable_postings(records).write.parquet(out.stage("rejected"))
+        stored.write_index(spark, records, out.stage("index"), fmt)
+    return stored.read_index_rows(spark, out.done("index"), fmt)
 
 
 def index_build_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,10 +124,11 @@ def index_text_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def index_line_quarantine(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Every unreadable line of the stored text index with its reason, stored as Parquet."""
-    out = new_output(spark, "index_line_quarantine", output)
     lines = table(spark, tables_dir, "index_lines")
     bad = lines.select("line", st.index_line_reason("line").alias("reason")).where(F.col("reason").isNotNull())
-    return store(spark, bad, out)
+    with job_output(spark, "index_line_quarantine", output) as out:
+        bad.write.parquet(out.stage("quarantine"))
+    return spark.read.parquet(out.done("quarantine"))
 
 
 def index_store_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,10 +146,10 @@ def index_text_to_parquet(spark: SparkSession, tables_dir: str, output: str | No
 
     Returns the stored records as ``term, postings``.
     """
-    out = new_output(spark, "index_text_to_parquet", output)
     rows = _summed(index_text_scan(spark, tables_dir))
-    stored.write_index(spark, po.index_records(rows), out, "parquet_snappy")
-    back = spark.read.parquet(out)
+    with job_output(spark, "index_text_to_parquet", output) as out:
+        stored.write_index(spark, po.index_records(rows), out.stage("index"), "parquet_snappy")
+    back = spark.read.parquet(out.done("index"))
     return back.select(F.col("_1").alias("term"), F.col("_2").alias("postings"))
 
 
@@ -167,52 +167,51 @@ def index_merge(spark: SparkSession, tables_dir: str, output: str | None = None)
 
     Returns the merged postings ``term, doc_id, weight`` read back from the store.
     """
-    out = new_output(spark, "index_merge", output)
     merged = merge_index_rows(index_text_scan(spark, tables_dir), index_store_scan(spark, tables_dir))
-    stored.write_index(spark, po.index_records(merged), out, "parquet_snappy")
-    return stored.read_index_rows(spark, out, "parquet_snappy")
+    with job_output(spark, "index_merge", output) as out:
+        stored.write_index(spark, po.index_records(merged), out.stage("index"), "parquet_snappy")
+    return stored.read_index_rows(spark, out.done("index"), "parquet_snappy")
 
 
 # ---------------------------------------------------------------- similarity from a stored index
 
+def _quarantine(lines: DataFrame, column: str) -> DataFrame:
+    return (lines.select(F.col(column).alias("line"), st.index_line_reason(column).alias("reason"))
+            .where(F.col("reason").isNotNull()))
+
+
+def _score_and_store(spark: SparkSession, rows: DataFrame, fmt: str, label: str, output: str | None,
+                     bad_lines: DataFrame | None = None) -> DataFrame:
+    """Score the pairs of stored-index rows; store scores (and skipped lines) under one output."""
+    with job_output(spark, label, output) as out:
+        if bad_lines is not None:
+            bad_lines.write.parquet(out.stage("quarantine"))
+        si.weighted_pair_similarity(rows).write.parquet(out.stage("pairs"))
+        stored.write_scores(spark, spark.read.parquet(out.stage("pairs")), out.stage("scores"), fmt)
+    return spark.read.parquet(out.done("pairs"))
+
+
 def similarity_from_index(spark: SparkSession, index_path: str, fmt: str, output: str | None = None) -> DataFrame:
     """Score every document pair sharing a term of a stored index; store the scores as ``fmt``.
 
     Unreadable lines of a text index are stored under ``<output>/quarantine``;
-    scores go to ``<output>/scores`` and are returned as ``doc_a, doc_b, similarity``.
+    scores go to ``<output>/scores`` (and as columns to ``<output>/pairs``) and
+    are returned as ``doc_a, doc_b, similarity``.
     """
-    out = new_output(spark, f"similarity_from_{fmt}", output)
-    if fmt == "text":
-        lines = spark.read.text(index_path)
-        bad = (lines.select(F.col("value").alias("line"), st.index_line_reason("value").alias("reason"))
-               .where(F.col("reason").isNotNull()))
-        files.write_new(spark, f"{out}/quarantine", lambda p: bad.write.parquet(p))
+    bad = _quarantine(spark.read.text(index_path), "value") if fmt == "text" else None
     rows = stored.read_index_rows(spark, index_path, fmt)
-    pairs = files.materialize(spark, si.weighted_pair_similarity(rows), "pair_scores")
-    stored.write_scores(spark, pairs, f"{out}/scores", fmt)
-    return pairs
+    return _score_and_store(spark, rows, fmt, f"similarity_from_{fmt}", output, bad)
 
 
-def similarity_from_text_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+def similarity_from_text_index(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Whole similarity job over the stored text index, scores stored as text."""
-    return _similarity_from_lines(spark, table(spark, tables_dir, "index_lines"))
-
-
-def _similarity_from_lines(spark: SparkSession, lines: DataFrame, output: str | None = None) -> DataFrame:
-    out = new_output(spark, "similarity_from_text", output)
-    bad = lines.select("line", st.index_line_reason("line").alias("reason")).where(F.col("reason").isNotNull())
-    files.write_new(spark, f"{out}/quarantine", lambda p: bad.write.parquet(p))
-    pairs = files.materialize(spark, si.weighted_pair_similarity(stored.index_lines_to_rows(lines)), "pair_scores")
-    stored.write_scores(spark, pairs, f"{out}/scores", "text")
-    return pairs
+    lines = table(spark, tables_dir, "index_lines")
+    return _score_and_store(spark, stored.index_lines_to_rows(lines), "text", "similarity_from_text", output,
+                            _quarantine(lines, "line"))
 
 
 def _similarity_from_store(spark: SparkSession, store_df: DataFrame, fmt: str, output: str | None = None) -> DataFrame:
-    out = new_output(spark, f"similarity_from_{fmt}", output)
-    pairs = files.materialize(spark, si.weighted_pair_similarity(stored.index_store_to_rows(store_df)),
-                              "pair_scores")
-    stored.write_scores(spark, pairs, f"{out}/scores", fmt)
-    return pairs
+    return _score_and_store(spark, stored.index_store_to_rows(store_df), fmt, f"similarity_from_{fmt}", output)
 
 
 def similarity_from_parquet_index(spark: SparkSession, tables_dir: str) -> DataFrame:

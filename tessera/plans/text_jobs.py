@@ -17,7 +17,7 @@ from tessera.operators import postings as po
 from tessera.operators import similarity as si
 from tessera.operators import tokens as tk
 from tessera.operators import vocabulary as vo
-from tessera.plans.common import new_output, table
+from tessera.plans.common import job_output, table
 from tessera.sources import files
 
 VOCABULARY_SIZE = 1000
@@ -158,13 +158,15 @@ def vocabulary_file_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vocabulary_file_build(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Write the peak vocabulary as a word-list text file, one line per term in rank order."""
-    out = new_output(spark, "vocabulary_file_build", output)
+    """Write the peak vocabulary as a word-list text file (``<output>/words``), one line per term
+    in rank order; returns ``rank, line``."""
     lines = vo.vocabulary_file_lines(_peak_vocabulary(spark, tables_dir))
-    stored = files.materialize(spark, lines, "vocabulary_lines")
-    files.write_new(spark, out, lambda p: stored.orderBy("rank").select(F.col("line").alias("value"))
-                    .coalesce(1).write.text(p))
-    return stored
+    with job_output(spark, "vocabulary_file_build", output) as out:
+        lines.write.parquet(out.stage("ranked"))
+        ranked = spark.read.parquet(out.stage("ranked"))
+        # At most the vocabulary size (a top-k cut): one ordered text file.
+        ranked.orderBy("rank").select(F.col("line").alias("value")).coalesce(1).write.text(out.stage("words"))
+    return spark.read.parquet(out.done("ranked"))
 
 
 # ---------------------------------------------------------------- postings

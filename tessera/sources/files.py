@@ -94,6 +94,21 @@ def write_new(spark: SparkSession, path: str, write: Callable[[str], None]) -> s
     return path
 
 
+def publish(spark: SparkSession, staging: str, final: str) -> str:
+    """Move a finished staging folder to ``final`` in one rename (``final`` must not exist)."""
+    fs, target = _fs(spark, final)
+    jvm = spark.sparkContext._jvm
+    src = jvm.org.apache.hadoop.fs.Path(staging)
+    if fs.exists(target):
+        raise OutputExistsError(f"output path appeared while writing: {final}")
+    fs.mkdirs(target.getParent())
+    if not fs.exists(src):
+        fs.mkdirs(src)
+    if not fs.rename(src, target):
+        raise OSError(f"could not move {staging} to {final}")
+    return final
+
+
 def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and read it back.
 

@@ -116,3 +116,21 @@ def test_index_build_round_trips(spark, sf001):
     for fmt in ("avro", "parquet_snappy"):
         got = sorted((r.term, r.doc_id, r.weight) for r in index_jobs.build_index(spark, sf001, fmt).collect())
         assert got == want
+
+
+def test_stopped_build_leaves_nothing_and_rerun_completes(spark, sf001, tmp_path, monkeypatch):
+    out = str(tmp_path / "index_out")
+    real = stored.write_index
+
+    def stop_midway(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(stored, "write_index", stop_midway)
+    with pytest.raises(RuntimeError):
+        index_jobs.build_index(spark, sf001, "text", output=out)
+    assert not os.path.exists(out)
+    monkeypatch.setattr(stored, "write_index", real)
+    rows = index_jobs.build_index(spark, sf001, "text", output=out).count()
+    assert rows > 0 and os.path.isdir(os.path.join(out, "rejected"))
+    with pytest.raises(files.OutputExistsError):
+        index_jobs.build_index(spark, sf001, "text", output=out)

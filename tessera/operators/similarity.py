@@ -35,6 +35,8 @@ from pyspark.sql import types as T
 from tessera.sources import files
 
 DOCS_PER_BLOCK = 2000
+# Documents in the seed block that sets the pruning floor of the top-k report.
+SEED_DOCS = 1000
 # Terms multiplied per step inside a group, bounding the dense block matrices.
 TERMS_PER_STEP = 2048
 _EXACT_FLOAT = 2.0 ** 53
@@ -236,13 +238,14 @@ def top_pairs(postings: DataFrame, k: int = 10, docs_per_block: int = DOCS_PER_B
     ``docs_per_block`` documents of highest peak give a floor ``tau`` (their
     ``k``-th score is a real score, so the global ``k``-th is at least
     ``tau``); only documents with ``peak * M >= tau`` can be in a top pair.
+    (The seed holds at most ``SEED_DOCS`` documents.)
     """
     spark = postings.sparkSession
     entries = files.materialize(spark, _count_entries(postings), "similarity_input")
     n_docs = None
     if prune:
         peaks = files.materialize(spark, _peaks(entries), "similarity_peaks")
-        floor = _score_floor(entries, peaks, k, docs_per_block)
+        floor = _score_floor(entries, peaks, k, min(docs_per_block, SEED_DOCS))
         if floor > 0.0:
             mass = peaks.agg(F.max("mass")).first()[0] or 0.0
             keep = peaks.where(F.col("peak") * F.lit(mass) >= F.lit(floor * (1.0 - 1e-9))).select("doc_id")

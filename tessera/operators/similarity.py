@@ -234,11 +234,10 @@ def top_pairs(postings: DataFrame, k: int = 10, docs_per_block: int = DOCS_PER_B
     With ``prune`` (exact as well) documents that cannot reach the top are left
     out first.  With ``w = n / doc_len``, ``peak`` a document's largest weight
     and ``mass`` its summed weight, ``s(a, b) <= peak_a * mass_b <= peak_a * M``
-    where ``M`` is the largest mass.  The ``k`` best pairs among the
-    ``docs_per_block`` documents of highest peak give a floor ``tau`` (their
+    where ``M`` is the largest mass.  The ``k`` best pairs among the (at most
+    ``SEED_DOCS``) documents of highest peak give a floor ``tau`` (their
     ``k``-th score is a real score, so the global ``k``-th is at least
     ``tau``); only documents with ``peak * M >= tau`` can be in a top pair.
-    (The seed holds at most ``SEED_DOCS`` documents.)
     """
     spark = postings.sparkSession
     entries = files.materialize(spark, _count_entries(postings), "similarity_input")

@@ -36,7 +36,8 @@ def with_prefix_sums(df: DataFrame, order: Sequence[Column], weight_col: str | N
     all earlier partitions.
     """
     spark = df.sparkSession
-    parts = n_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # One range per core: enough to spread the sort, few enough to keep offsets tiny.
+    parts = n_partitions or spark.sparkContext.defaultParallelism
     ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_pid", F.spark_partition_id())
     schema = T.StructType(tagged.schema.fields + [T.StructField("_cum", T.LongType())])

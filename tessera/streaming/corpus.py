@@ -146,4 +146,4 @@ def ingest_corpus(spark: SparkSession, source: str, root: str, stop_words: Seque
             batch.unpersist()
 
     winners = newest_versions(delivery_stream(spark, source, max_files_per_trigger))
-    logs.run_available(winners.writeStream.outputMode("update").foreachBatch(sink), f"{root}/_checkpoint")
+    logs.run_available(spark, winners.writeStream.outputMode("update").foreachBatch(sink), f"{root}/_checkpoint")

@@ -53,5 +53,5 @@ def run_delay_rate_stream(spark: SparkSession, source: str, output: str, dedupe:
     def sink(batch: DataFrame, batch_id: int) -> None:
         logs.write_batch(spark, batch, f"{output}/updates", batch_id)
 
-    logs.run_available(rates.writeStream.outputMode("update").foreachBatch(sink), f"{output}/_checkpoint")
+    logs.run_available(spark, rates.writeStream.outputMode("update").foreachBatch(sink), f"{output}/_checkpoint")
     return current_delay_rates(spark, output)

@@ -37,9 +37,20 @@ def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return log.groupBy(*keys).agg(newest.alias("_r")).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-def run_available(stream_writer, checkpoint: str):
-    """Start a streaming write that processes everything available, then stops."""
-    query = (stream_writer.option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+def run_available(spark: SparkSession, stream_writer, checkpoint: str, state_partitions: int | None = None):
+    """Start a streaming write that processes everything available, then stops.
+
+    A new query's state is spread over ``state_partitions`` partitions (default:
+    one per core); Spark records that number in the checkpoint, so a resumed
+    query keeps its original layout.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        query = (stream_writer.option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(key, before)
     query.awaitTermination()
     return query

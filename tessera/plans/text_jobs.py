@@ -264,10 +264,24 @@ def sampled_value_pairs(unordered: DataFrame, stride: int = REPORT_STRIDE, copie
     return unordered.join(sampled, "similarity", "left_semi")
 
 
-def corpus_similarity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def corpus_similarity_report(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """One-shot report: dense index and matrix, every tenth score from the top, and the
-    unordered pairs carrying a sampled score."""
-    dense = dense_similarity(spark, tables_dir)
-    stored = files.materialize(spark, dense, "dense_similarity")
-    unordered = stored.where(F.col("doc_a") < F.col("doc_b"))
-    return sampled_value_pairs(unordered).select("doc_a", "doc_b", "similarity")
+    unordered pairs carrying a sampled score.
+
+    Stores ``dense_index``, ``dense_similarity`` and ``report`` (Parquet) under
+    one output folder and returns the report rows.
+    """
+    cur = current_corpus(spark, tables_dir)
+    squash = files.materialize(spark, tk.squash_term_counts(cur), "squash_counts")
+    split = tk.split_term_counts(co.corpus_lines(cur), stop_list(spark, tables_dir))
+    lengths = files.materialize(spark, tk.doc_lengths(cur, split, squash), "doc_lengths")
+    vocab = files.materialize(spark, vo.top_vocabulary(squash, stop_table(spark, tables_dir), VOCABULARY_SIZE,
+                                                       "max"), "vocabulary")
+    post = po.postings_with_lengths(squash, lengths, "len_squash", F.broadcast(vocab.select("term")))
+    with job_output(spark, "corpus_similarity_report", output) as out:
+        po.dense_index(lengths, squash, vocab).write.parquet(out.stage("dense_index"))
+        si.dense_similarity(lengths, post).write.parquet(out.stage("dense_similarity"))
+        dense = spark.read.parquet(out.stage("dense_similarity"))
+        unordered = dense.where(F.col("doc_a") < F.col("doc_b"))
+        sampled_value_pairs(unordered).select("doc_a", "doc_b", "similarity").write.parquet(out.stage("report"))
+    return spark.read.parquet(out.done("report"))

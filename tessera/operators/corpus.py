@@ -14,18 +14,23 @@ from pyspark.sql import functions as F
 from tessera.functions import text as tx
 
 
-def latest_versions(deliveries: DataFrame) -> DataFrame:
+def latest_versions(deliveries: DataFrame, id_from: str = "name") -> DataFrame:
     """The newest delivery of every path: ``path, doc_id, modified_at, content, n_deliveries``.
 
     One aggregation on ``path``; a late delivery carrying an older ``modified_at``
     never wins.  ``n_deliveries`` counts all rows of the path, copies included.
+    The document id is the base name (``id_from="name"``; files in different
+    folders with one name then count as one document) or the whole path
+    (``id_from="path"``).
     """
+    if id_from not in ("name", "path"):
+        raise ValueError(f"unknown id_from {id_from!r}; use 'name' or 'path'")
+    doc_id = tx.doc_id_from_path("path") if id_from == "name" else F.col("path")
     return (deliveries.groupBy("path")
             .agg(F.max("modified_at").alias("modified_at"),
                  F.max_by("content", "modified_at").alias("content"),
                  F.count(F.lit(1)).alias("n_deliveries"))
-            .select("path", tx.doc_id_from_path("path").alias("doc_id"), "modified_at", "content",
-                    "n_deliveries"))
+            .select("path", doc_id.alias("doc_id"), "modified_at", "content", "n_deliveries"))
 
 
 def base_name_collisions(current: DataFrame) -> DataFrame:

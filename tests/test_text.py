@@ -112,6 +112,8 @@ def test_latest_versions_ignore_late_older_delivery(spark):
     assert got == {"p/x.txt": ("x.txt", "new", 3), "q/x.txt": ("x.txt", "other", 1)}
     (c,) = co.base_name_collisions(co.latest_versions(df)).collect()
     assert (c.doc_id, c.n_paths, c.paths) == ("x.txt", 2, ["p/x.txt", "q/x.txt"])
+    by_path = {r.doc_id for r in co.latest_versions(df, id_from="path").collect()}
+    assert by_path == {"p/x.txt", "q/x.txt"}
 
 
 def test_vocabulary_file_lines_round_trip(spark):

@@ -158,3 +158,21 @@ def test_pruned_top_pairs_equal_unpruned(spark):
         a = [tuple(r) for r in si.top_pairs(df, k, docs_per_block=40, prune=True).collect()]
         b = [tuple(r) for r in si.top_pairs(df, k, docs_per_block=40, prune=False).collect()]
         assert a == b and len(a) == k
+
+
+def test_large_counts_use_exact_integer_products(spark):
+    # Counts large enough that float64 sums of products could lose integers (bound above 2**53).
+    rng = random.Random(5)
+    rows = []
+    for d in range(6):
+        for t in range(60):
+            rows.append((f"t{t}", f"d{d}", rng.randint(10**6, 2 * 10**7), 10**9 + d))
+    df = spark.createDataFrame(rows, "term string, doc_id string, n long, doc_len long")
+    got = {(r.doc_a, r.doc_b): r.similarity for r in si.pair_similarity(df, 2).collect()}
+    by = {}
+    for t, d, n, ln in rows:
+        by.setdefault(d, {})[t] = (n, ln)
+    for (a, b), s in got.items():
+        dot = sum(by[a][t][0] * by[b][t][0] for t in by[a])
+        assert s == float(dot) / float(by[a]["t0"][1] * by[b]["t0"][1])
+    assert len(got) == 15

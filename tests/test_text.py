@@ -125,3 +125,15 @@ def test_vocabulary_file_lines_round_trip(spark):
     vocab = spark.createDataFrame([("cat", 3, 1), ("o|k", 2, 2)], "term string, score long, rank int")
     back = vo.vocabulary_from_lines(vo.vocabulary_file_lines(vocab).select("line"))
     assert sorted(r.term for r in back.collect()) == ["cat", "o|k"]
+
+
+def test_first_occurrence_removal_on_very_long_lines(spark):
+    rng = random.Random(17)
+    words = ["the", "and", "cat", "dog", "a", "b", "of"]
+    lines = [" ".join(rng.choice(words) for _ in range(n)) for n in (999, 1000, 1001, 4000)]
+    df = spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "i int, line string")
+    stop = ["the", "and", "a", "of"]
+    toks = df.select("i", tx.split_tokens("line").alias("t"))
+    got = {r.i: r.k for r in toks.select("i", tx.drop_stop_words(F.col("t"), stop).alias("k")).collect()}
+    for i, l in enumerate(lines):
+        assert got[i] == _first_removed(l.split(), set(stop))

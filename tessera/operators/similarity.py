@@ -306,3 +306,67 @@ def similarity_rows(dense: DataFrame) -> DataFrame:
     return (dense.groupBy(F.col("doc_a").alias("doc_id"))
             .agg(F.sort_array(F.collect_list(F.struct("doc_b", "similarity"))).alias("_s"))
             .select("doc_id", F.transform("_s", lambda e: e["similarity"]).alias("scores")))
+
+
+def _bipartite_kernel(k: int):
+    """Per (query block, candidate block): each query document's ``k`` best earlier candidates."""
+
+    def docs_of(side: pd.DataFrame):
+        d = side[["doc_id", "doc_len", "arrived"]].drop_duplicates("doc_id").sort_values("doc_id", kind="stable")
+        return d["doc_id"].to_numpy(), d["doc_len"].to_numpy(), d["arrived"].to_numpy()
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        left = pdf[pdf["side"] == 0]
+        right = pdf[pdf["side"] == 1]
+        ids_l, lens_l, arr_l = docs_of(left)
+        ids_r, lens_r, arr_r = docs_of(right)
+        empty = pd.DataFrame({"doc_id": ids_l[:0], "match_id": ids_l[:0], "similarity": np.zeros(0)})
+        if len(ids_l) == 0 or len(ids_r) == 0:
+            return empty
+        dot, shared = _products(left, right, ids_l, ids_r, integer=True)
+        sim = _scores(dot, lens_l, lens_r, True)
+        ok = (shared > 0) & (arr_r[None, :] < arr_l[:, None]) & (ids_l[:, None] != ids_r[None, :])
+        masked = np.where(ok, sim, -np.inf)
+        # Columns are in id order, so a stable sort on -score breaks ties by the smaller id.
+        order = np.argsort(-masked, axis=1, kind="stable")[:, :k]
+        vals = np.take_along_axis(masked, order, axis=1)
+        rows, cols = np.nonzero(np.isfinite(vals))
+        if len(rows) == 0:
+            return empty
+        return pd.DataFrame({"doc_id": ids_l[rows], "match_id": ids_r[order[rows, cols]],
+                             "similarity": vals[rows, cols]})
+
+    return run
+
+
+def best_earlier_matches(queries: DataFrame, candidates: DataFrame, k: int,
+                         docs_per_block: int = DOCS_PER_BLOCK) -> DataFrame:
+    """For each query document, its ``k`` most similar candidates that arrived strictly earlier.
+
+    Both inputs have ``term, doc_id, n, doc_len, arrived`` (``arrived`` a
+    number that orders arrivals).  Query documents are hashed into ``Bq``
+    blocks and candidates into ``Bc`` blocks; each (query block, candidate
+    block) group multiplies the two count matrices and keeps each query
+    document's best ``k``, and a final ranking over at most ``k * Bc``
+    proposals per query document picks the overall best.  No term's postings
+    are ever expanded into pairs.  Returns ``doc_id, rank, match_id, similarity``.
+    """
+    spark = queries.sparkSession
+    cols = ["doc_id", "doc_len", "term", F.col("n").cast("double").alias("value"),
+            F.col("arrived").cast("long").alias("arrived")]
+    q = files.materialize(spark, queries.select(*cols), "match_queries")
+    c = files.materialize(spark, candidates.select(*cols), "match_candidates")
+    bq = max(1, math.ceil(q.select("doc_id").distinct().count() / docs_per_block))
+    bc = max(1, math.ceil(c.select("doc_id").distinct().count() / docs_per_block))
+    id_type = q.schema["doc_id"].dataType
+    q_side = (q.withColumn("gi", F.pmod(F.xxhash64("doc_id"), F.lit(bq)).cast("int"))
+              .withColumn("gj", F.explode(F.sequence(F.lit(0), F.lit(bc - 1)))).withColumn("side", F.lit(0)))
+    c_side = (c.withColumn("gj", F.pmod(F.xxhash64("doc_id"), F.lit(bc)).cast("int"))
+              .withColumn("gi", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)))).withColumn("side", F.lit(1)))
+    grid = q_side.unionByName(c_side)
+    schema = T.StructType([T.StructField("doc_id", id_type), T.StructField("match_id", id_type),
+                           T.StructField("similarity", T.DoubleType())])
+    props = grid.groupBy("gi", "gj").applyInPandas(_bipartite_kernel(k), schema)
+    w = Window.partitionBy("doc_id").orderBy(F.desc("similarity"), F.asc("match_id"))
+    return (props.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+            .select("doc_id", "rank", "match_id", "similarity"))

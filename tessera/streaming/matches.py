@@ -3,20 +3,21 @@
 After each micro-batch is logged, the documents it touched are scored against
 every current document that arrived strictly earlier (by ``modified_at``; within
 one batch the older version counts as earlier).  The score is the
-term-frequency dot product of :mod:`tessera.operators.similarity`.  The batch's
-documents are joined to all postings on the term; the batch side is small, and
-adaptive execution splits a skewed term partition of the large side.  The best
-``k`` earlier documents per new document are written once per batch id.
+term-frequency dot product of :mod:`tessera.operators.similarity`, computed as
+a blocked matrix product of the batch's documents against all current
+documents (no term's postings are expanded into pairs).  The best ``k``
+earlier documents per new document are written once per batch id.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import postings as po
+from tessera.operators import similarity as si
 from tessera.streaming import corpus as sc
 from tessera.streaming import logs
 
@@ -28,21 +29,14 @@ def earlier_matches(postings: DataFrame, arrivals: DataFrame, new_docs: DataFram
     """``doc_id, arrived_at, rank, match_id, similarity`` for the documents in ``new_docs``.
 
     ``postings`` has ``term, doc_id, n, doc_len`` for all current documents and
-    ``arrivals`` ``doc_id, arrived_at``.
+    ``arrivals`` ``doc_id, arrived_at``; candidates are all current documents
+    that arrived strictly before the new one (a blocked product, see
+    :func:`tessera.operators.similarity.best_earlier_matches`).
     """
-    new = postings.join(new_docs, "doc_id", "left_semi").select(
-        "term", F.col("doc_id").alias("a"), F.col("n").alias("na"), F.col("doc_len").alias("la"))
-    other = postings.select("term", F.col("doc_id").alias("b"), F.col("n").alias("nb"), F.col("doc_len").alias("lb"))
-    dots = (new.join(other, "term").where(F.col("a") != F.col("b"))
-            .groupBy("a", "b").agg(F.sum(F.col("na") * F.col("nb")).alias("dot"),
-                                   F.first("la").alias("la"), F.first("lb").alias("lb")))
-    arr_a = arrivals.select(F.col("doc_id").alias("a"), F.col("arrived_at"))
-    arr_b = arrivals.select(F.col("doc_id").alias("b"), F.col("arrived_at").alias("b_at"))
-    scored = (dots.join(arr_a, "a").join(arr_b, "b").where(F.col("b_at") < F.col("arrived_at"))
-              .select("a", "b", "arrived_at", (F.col("dot") / (F.col("la") * F.col("lb"))).alias("similarity")))
-    w = Window.partitionBy("a").orderBy(F.desc("similarity"), F.asc("b"))
-    return (scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-            .select(F.col("a").alias("doc_id"), "arrived_at", "rank", F.col("b").alias("match_id"), "similarity"))
+    timed = postings.join(arrivals.select("doc_id", F.unix_micros("arrived_at").alias("arrived")), "doc_id")
+    queries = timed.join(new_docs, "doc_id", "left_semi")
+    found = si.best_earlier_matches(queries, timed, k)
+    return found.join(arrivals, "doc_id").select("doc_id", "arrived_at", "rank", "match_id", "similarity")
 
 
 def arrivals(spark: SparkSession, root: str) -> DataFrame:

@@ -176,3 +176,34 @@ def test_large_counts_use_exact_integer_products(spark):
         dot = sum(by[a][t][0] * by[b][t][0] for t in by[a])
         assert s == float(dot) / float(by[a]["t0"][1] * by[b]["t0"][1])
     assert len(got) == 15
+
+
+@pytest.mark.parametrize("per_block", [2, 5, 1000])
+def test_best_earlier_matches_against_brute_force(spark, per_block):
+    rng = random.Random(per_block + 3)
+    ids = [f"d{i:02d}" for i in range(20)]
+    arrived = {d: rng.randint(0, 8) for d in ids}
+    rows = _random_postings(rng, len(ids), 8, ids)
+    cand = spark.createDataFrame([(t, d, n, ln, arrived[d]) for t, d, n, ln in rows],
+                                 "term string, doc_id string, n long, doc_len long, arrived long")
+    new_ids = ids[::3]
+    queries = cand.where(F.col("doc_id").isin(new_ids))
+    got = {(r.doc_id, r.rank): (r.match_id, r.similarity)
+           for r in si.best_earlier_matches(queries, cand, 3, per_block).collect()}
+    by, lens = {}, {}
+    for t, d, n, ln in rows:
+        by.setdefault(d, {})[t] = n
+        lens[d] = ln
+    want = {}
+    for a in new_ids:
+        if a not in by:
+            continue
+        c = []
+        for b in by:
+            if b != a and arrived[b] < arrived[a]:
+                dot = sum(by[a][t] * by[b].get(t, 0) for t in by[a])
+                if set(by[a]) & set(by[b]):
+                    c.append((-(dot / (lens[a] * lens[b])), b))
+        for r, (s, b) in enumerate(sorted(c)[:3]):
+            want[(a, r + 1)] = (b, -s)
+    assert got == want

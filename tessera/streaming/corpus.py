@@ -78,7 +78,7 @@ def newest_versions(deliveries: DataFrame) -> DataFrame:
 
 def current_versions(spark: SparkSession, root: str) -> DataFrame:
     """The stored corpus: newest version of every path, with ``n_deliveries``."""
-    versions = logs.read_log(spark, f"{root}/versions", VERSION_SCHEMA)
+    versions = logs.read_log(spark, f"{root}/versions", VERSION_SCHEMA, bucketed=True).drop("bucket")
     newest = (versions.groupBy("path")
               .agg(F.max_by(F.struct("doc_id", "modified_at", "content"), "modified_at").alias("_v"))
               .select("path", "_v.doc_id", "_v.modified_at", "_v.content"))
@@ -88,14 +88,20 @@ def current_versions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_counts(spark: SparkSession, root: str, doc_ids: DataFrame | None = None) -> DataFrame:
-    """Split term counts ``doc_id, term, n`` of the current versions (files sharing an id add up)."""
-    versions = logs.read_log(spark, f"{root}/versions", VERSION_SCHEMA)
+    """Split term counts ``doc_id, term, n`` of the current versions (files sharing an id add up).
+
+    With ``doc_ids`` only those documents are read: the logs are bucketed by
+    document id, so only the buckets holding them are scanned.
+    """
+    buckets = None
     if doc_ids is not None:
-        versions = versions.join(doc_ids, "doc_id", "left_semi")
-    current = versions.groupBy("path").agg(F.max("modified_at").alias("modified_at"))
-    counts = logs.read_log(spark, f"{root}/counts", COUNT_SCHEMA)
+        buckets = [r.b for r in doc_ids.select(logs.bucket_of("doc_id").alias("b")).distinct().collect()]
+    versions = logs.read_log(spark, f"{root}/versions", VERSION_SCHEMA, True, buckets)
+    counts = logs.read_log(spark, f"{root}/counts", COUNT_SCHEMA, True, buckets)
     if doc_ids is not None:
+        versions = versions.join(doc_ids, "doc_id", "left_semi")
         counts = counts.join(doc_ids, "doc_id", "left_semi")
+    current = versions.groupBy("path").agg(F.max("modified_at").alias("modified_at"))
     return (counts.join(current, ["path", "modified_at"], "left_semi")
             .groupBy("doc_id", "term").agg(F.sum("n").cast("long").alias("n")))
 
@@ -127,13 +133,13 @@ def ingest_corpus(spark: SparkSession, source: str, root: str, stop_words: Seque
             logs.write_batch(spark, batch.select("path", "n_rows"), f"{root}/deliveries", batch_id)
             winners = (batch.where("is_new")
                        .select("path", tx.doc_id_from_path("path").alias("doc_id"), "modified_at", "content"))
-            logs.write_batch(spark, winners, f"{root}/versions", batch_id)
+            logs.write_batch(spark, winners, f"{root}/versions", batch_id, bucket_key="doc_id")
             lines = co.corpus_lines(winners, id_cols=("path", "modified_at", "doc_id"))
             counts = (tk.split_term_counts(lines.withColumn("_key", F.struct("path", "modified_at", "doc_id")),
                                            stop, doc_col="_key")
                       .select("doc_id.path", "doc_id.modified_at", F.col("doc_id.doc_id").alias("doc_id"),
                               "term", "n"))
-            logs.write_batch(spark, counts, f"{root}/counts", batch_id)
+            logs.write_batch(spark, counts, f"{root}/counts", batch_id, bucket_key="doc_id")
             if vocab is not None:
                 touched = winners.select("doc_id").distinct()
                 postings = po.tf_postings(current_counts(spark, root, touched), vocab)

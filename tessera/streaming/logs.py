@@ -14,20 +14,43 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id}"
 
 
-def write_batch(spark: SparkSession, df: DataFrame, root: str, batch_id: int) -> bool:
-    """Write ``df`` as batch ``batch_id`` of log ``root``; False if that batch is already stored."""
+# Hash buckets of a bucketed log: readers that need a few keys scan only their buckets.
+BUCKETS = 64
+
+
+def bucket_of(key) -> "F.Column":
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+
+
+def write_batch(spark: SparkSession, df: DataFrame, root: str, batch_id: int, bucket_key: str | None = None) -> bool:
+    """Write ``df`` as batch ``batch_id`` of log ``root``; False if that batch is already stored.
+
+    With ``bucket_key`` the batch is laid out in ``bucket=<b>`` folders by a hash of that column.
+    """
     path = batch_path(root, batch_id)
     if files.path_exists(spark, path):
         return False
-    files.write_new(spark, path, lambda p: df.write.parquet(p))
+    if bucket_key is None:
+        files.write_new(spark, path, lambda p: df.write.parquet(p))
+    else:
+        out = df.withColumn("bucket", bucket_of(bucket_key))
+        files.write_new(spark, path, lambda p: out.write.partitionBy("bucket").parquet(p))
     return True
 
 
-def read_log(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All batches of a log with their ``batch`` number (empty frame if nothing is stored yet)."""
+def read_log(spark: SparkSession, root: str, schema: str, bucketed: bool = False,
+             buckets: list[int] | None = None) -> DataFrame:
+    """All batches of a log with their ``batch`` number (empty frame if nothing is stored yet).
+
+    For a bucketed log, ``buckets`` limits the scan to those bucket folders.
+    """
+    full = schema + ", batch long" + (", bucket int" if bucketed else "")
     if not any(n.startswith("batch=") for n in files.list_children(spark, root)):
-        return spark.createDataFrame([], schema + ", batch long")
-    return spark.read.schema(schema + ", batch long").parquet(root)
+        return spark.createDataFrame([], full)
+    df = spark.read.schema(full).parquet(root)
+    if bucketed and buckets is not None:
+        df = df.where(F.col("bucket").isin(buckets))
+    return df
 
 
 def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -44,8 +44,16 @@ def job_output(spark: SparkSession, label: str, output: str | None) -> Iterator[
     files.publish(spark, staging, final)
 
 
-def table(spark: SparkSession, tables_dir: str, name: str, spread_small: bool = True) -> DataFrame:
-    return read_table(spark, tables_dir, name, spread_small)
+# Tables whose rows carry the heavy per-row work (parsing, tokenizing); a scan of
+# one of them with fewer splits than cores is spread over the cores.  Lookup
+# tables (stop words, word lists, nations) are read as they are.
+BULK_TABLES = frozenset({"flight_lines", "corpus_files", "documents", "index_lines", "score_lines",
+                         "lineitem", "orders"})
+
+
+def table(spark: SparkSession, tables_dir: str, name: str, spread_small: bool | None = None) -> DataFrame:
+    spread = name in BULK_TABLES if spread_small is None else spread_small
+    return read_table(spark, tables_dir, name, spread)
 
 
 def new_output(spark: SparkSession, label: str, output: str | None) -> str:

@@ -8,7 +8,6 @@ from tessera.operators import corpus as co
 from tessera.operators import postings as po
 from tessera.operators import similarity as si
 from tessera.operators import tokens as tk
-from tessera.operators import vocabulary as vo
 
 CORPUS = {
     "a.txt": "The cat and the dog.\nCat-nap 42",

@@ -28,14 +28,17 @@ REPORT_STRIDE = 10
 # ---------------------------------------------------------------- inputs
 
 def current_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Input helper: the newest delivery of every path of ``corpus_files``."""
     return co.latest_versions(table(spark, tables_dir, "corpus_files"))
 
 
 def stop_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Input helper: the ``word`` column of ``stop_words``."""
     return table(spark, tables_dir, "stop_words").select("word")
 
 
 def stop_list(spark: SparkSession, tables_dir: str) -> list[str]:
+    """Input helper: the distinct stop words (size-checked before they are inlined)."""
     return sw.stop_word_list(stop_table(spark, tables_dir))
 
 

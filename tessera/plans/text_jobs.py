@@ -288,3 +288,18 @@ def corpus_similarity_report(spark: SparkSession, tables_dir: str, output: str |
         unordered = dense.where(F.col("doc_a") < F.col("doc_b"))
         sampled_value_pairs(unordered).select("doc_a", "doc_b", "similarity").write.parquet(out.stage("report"))
     return spark.read.parquet(out.done("report"))
+
+
+def top_similar_pairs_squash(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most alike pairs under the whole-text rules: squash tokens, peak
+    vocabulary, lengths counting every squash piece."""
+    post, _ = _squash_postings(spark, tables_dir)
+    return si.top_pairs(post, TOP_PAIRS)
+
+
+def dense_sorted_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every score of the dense matrix (each ordered pair of different documents) in
+    ascending order, ties by doc_a then doc_b, with its 1-based position."""
+    dense = files.materialize(spark, dense_similarity(spark, tables_dir), "dense_similarity")
+    pos = ordering.with_positions(dense, [F.asc("similarity"), F.asc("doc_a"), F.asc("doc_b")])
+    return pos.select("position", "doc_a", "doc_b", "similarity")

@@ -244,3 +244,10 @@ APPROX_TOP_SIMILAR_PAIRS_SQL = _with(*_BASE, _FILE_VOCAB, _TF, _pairs("tf")) + "
 SELECT doc_a, doc_b, similarity AS est_similarity FROM pairs
 ORDER BY similarity DESC, doc_a, doc_b LIMIT 100
 """
+
+TOP_SIMILAR_PAIRS_SQUASH_SQL = _with(*_SQUASH_BASE, _pairs("squash_tf")) + _TOP10
+
+DENSE_SORTED_SCORES_SQL = _with(*_SQUASH_BASE, _DENSE) + """
+SELECT row_number() OVER (ORDER BY similarity, doc_a, doc_b)::BIGINT AS position, doc_a, doc_b, similarity
+FROM dense
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import text as tx
+from tessera.operators import corpus as co
 
 
 def split_token_rows(lines: DataFrame, stop_words: Sequence[str], stop_mode: str = "first",
@@ -54,8 +55,15 @@ def split_term_counts(lines: DataFrame, stop_words: Sequence[str], stop_mode: st
 
 
 def squash_term_counts(current: DataFrame, doc_col: str = "doc_id", text_col: str = "content") -> DataFrame:
-    """``doc_id, term, n`` under the squash tokenizer, with no stop-word removal."""
-    return (current.select(F.col(doc_col).alias("doc_id"), F.explode(tx.squash_tokens(text_col)).alias("term"))
+    """``doc_id, term, n`` under the squash tokenizer, with no stop-word removal.
+
+    Every line break is squash white space, so texts are cut into lines first
+    and each line is tokenized on its own: the same pieces, without building
+    one array of every piece of a long document.
+    """
+    lines = co.corpus_lines(current.select(F.col(doc_col).alias("doc_id"), F.col(text_col).alias("content")),
+                            id_cols=("doc_id",))
+    return (lines.select("doc_id", F.explode(tx.squash_tokens("line")).alias("term"))
             .groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("n")))
 
 

@@ -20,8 +20,9 @@ from tessera.functions import flight_fields as ff
 EXACT_DISTINCT_BELOW = 1000
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
-# Accuracy of the quantile sketch: rank error is about n / accuracy.
-QUANTILE_ACCURACY = 10000
+# Accuracy of the quantile sketch: the rank error is at most n / accuracy
+# (0.1% of an origin's values, well inside a 1% rank tolerance).
+QUANTILE_ACCURACY = 1000
 
 
 def _split(lines: DataFrame, *extra: str) -> DataFrame:

@@ -113,3 +113,37 @@ def test_report_written_once(spark, sf001, tmp_path):
     assert lines and all(" month " in r.value and "\t" in r.value for r in lines)
     with pytest.raises(OutputExistsError):
         jobs.delay_rate_origin_month(spark, sf001, output=out)
+
+
+def test_approx_quantiles_within_rank_tolerance_on_table(spark, sf001):
+    from conftest import duck
+    con = duck(sf001)
+    vals = {}
+    for origin, v in con.execute("""
+        WITH p AS (SELECT string_split(line, ',') AS p FROM flight_lines)
+        SELECT p[17], TRY_CAST(regexp_replace(trim(p[16], ' '), '^\\+', '') AS DOUBLE)
+        FROM p WHERE len(p) >= 17 AND NOT (p[2] = 'Month' AND p[17] = 'Origin')
+          AND regexp_full_match(trim(p[16], ' '), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')""").fetchall():
+        vals.setdefault(origin, []).append(v)
+    rows = jobs.approx_delay_quantiles_origin(spark, sf001).collect()
+    assert {r.origin for r in rows} == set(vals)
+    for r in rows:
+        xs = sorted(vals[r.origin])
+        n = len(xs)
+        assert r.n_values == n and r.p50 <= r.p90 <= r.p99
+        tol = math.ceil(0.01 * n)
+        for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(xs) if x == got]
+            assert ranks and min(abs(k - target) for k in ranks) <= tol
+
+
+def test_approx_distinct_tails_within_bounds_on_table(spark, sf001):
+    from conftest import duck
+    exact = dict(duck(sf001).execute("""
+        WITH p AS (SELECT string_split(line, ',') AS p FROM flight_lines)
+        SELECT p[17], count(DISTINCT CASE WHEN p[11] <> '' THEN p[11] END)
+        FROM p WHERE len(p) >= 17 AND NOT (p[2] = 'Month' AND p[17] = 'Origin') GROUP BY p[17]""").fetchall())
+    for r in jobs.approx_distinct_tails_origin(spark, sf001).collect():
+        e = exact[r.origin]
+        assert (r.approx_tails == e) if e < 100 else abs(r.approx_tails - e) <= 0.05 * e

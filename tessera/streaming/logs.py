@@ -60,20 +60,27 @@ def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return log.groupBy(*keys).agg(newest.alias("_r")).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def run_available(spark: SparkSession, stream_writer, checkpoint: str, state_partitions: int | None = None):
     """Start a streaming write that processes everything available, then stops.
 
     A new query's state is spread over ``state_partitions`` partitions (default:
-    one per core); Spark records that number in the checkpoint, so a resumed
-    query keeps its original layout.
+    one per core) and kept in RocksDB stores, which hold large state (such as
+    every ingested line key) on local disk rather than on the heap.  Spark
+    records both choices in the checkpoint, so a resumed query keeps them.
     """
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism),
+                "spark.sql.streaming.stateStore.providerClass": ROCKSDB}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         query = (stream_writer.option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True).start())
     finally:
-        spark.conf.set(key, before)
+        for k, v in before.items():
+            spark.conf.set(k, v)
     query.awaitTermination()
     return query

@@ -92,7 +92,7 @@ def _scores(dot, lens_l, lens_r, normalize: bool):
     return s
 
 
-def _kernel(mode: str, normalize: bool, top_k: int | None):
+def _kernel(mode: str, normalize: bool, top_k: int | None, min_similarity: float | None = None):
     """The per-block-pair function for ``applyInPandas``."""
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -141,6 +141,8 @@ def _kernel(mode: str, normalize: bool, top_k: int | None):
             })
 
         mask = shared > 0
+        if min_similarity is not None:
+            mask &= sim >= min_similarity
         if bi == bj:
             mask &= rank_l[:, None] < rank_r[None, :]
         p, q = np.nonzero(mask)
@@ -165,7 +167,8 @@ def _kernel(mode: str, normalize: bool, top_k: int | None):
 
 
 def _blocked(entries: DataFrame, mode: str, normalize: bool, docs_per_block: int,
-             top_k: int | None = None, stored: bool = False, n_docs: int | None = None) -> DataFrame:
+             top_k: int | None = None, stored: bool = False, n_docs: int | None = None,
+             min_similarity: float | None = None) -> DataFrame:
     """Run the kernel over ``doc_id, doc_len, term, value`` rows (term may be null).
 
     The number of documents sets the number of blocks.  Unless the caller
@@ -194,7 +197,7 @@ def _blocked(entries: DataFrame, mode: str, normalize: bool, docs_per_block: int
         schema = T.StructType([T.StructField("doc_a", id_type), T.StructField("doc_b", id_type),
                                T.StructField("n_shared", T.LongType()),
                                T.StructField("similarity", T.DoubleType())])
-    return fanned.groupBy("bi", "bj").applyInPandas(_kernel(mode, normalize, top_k), schema)
+    return fanned.groupBy("bi", "bj").applyInPandas(_kernel(mode, normalize, top_k, min_similarity), schema)
 
 
 def _count_entries(postings: DataFrame) -> DataFrame:
@@ -215,6 +218,23 @@ def pair_similarity(postings: DataFrame, docs_per_block: int = DOCS_PER_BLOCK) -
     return _blocked(_count_entries(postings), "sparse", True, docs_per_block)
 
 
+def pairs_at_least(postings: DataFrame, threshold: float, docs_per_block: int = DOCS_PER_BLOCK) -> DataFrame:
+    """Pairs sharing a term whose similarity is at least ``threshold``: ``doc_a, doc_b, n_shared, similarity``.
+
+    Exact.  The threshold is applied inside each block pair, and documents whose
+    bound ``peak * M`` (see :func:`top_pairs`) is below it are left out before
+    the product, since no pair of theirs can reach it.
+    """
+    spark = postings.sparkSession
+    entries = files.materialize(spark, _count_entries(postings), "similarity_input")
+    peaks = files.materialize(spark, _peaks(entries), "similarity_peaks")
+    mass = peaks.agg(F.max("mass")).first()[0] or 0.0
+    keep = peaks.where(F.col("peak") * F.lit(mass) >= F.lit(threshold * (1.0 - 1e-9))).select("doc_id")
+    n_docs = keep.count()
+    kept = entries.join(keep, "doc_id", "left_semi")
+    return _blocked(kept, "sparse", True, docs_per_block, stored=True, n_docs=n_docs, min_similarity=threshold)
+
+
 def weighted_pair_similarity(weights: DataFrame, docs_per_block: int = DOCS_PER_BLOCK) -> DataFrame:
     """Pairs sharing a term from stored weights ``term, doc_id, weight``: ``sum(w_a * w_b)``.
 

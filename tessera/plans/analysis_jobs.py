@@ -46,11 +46,14 @@ def approx_top_similar_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def similarity_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Connected components of the graph joining pairs with similarity >= 0.003."""
+    """Connected components of the graph joining pairs with similarity >= 0.003.
+
+    Only edges are computed: the threshold is applied inside the pair product,
+    and documents that cannot reach it stay isolated nodes.
+    """
     nodes = text_jobs.doc_lengths(spark, tables_dir).select(F.col("doc_id").alias("node"))
-    pairs = text_jobs.pair_similarity(spark, tables_dir)
-    edges = pairs.where(F.col("similarity") >= GRAPH_THRESHOLD).select(
-        F.col("doc_a").alias("src"), F.col("doc_b").alias("dst"))
+    pairs = si.pairs_at_least(text_jobs.tf_postings(spark, tables_dir), GRAPH_THRESHOLD)
+    edges = pairs.select(F.col("doc_a").alias("src"), F.col("doc_b").alias("dst"))
     comps = cc.connected_components(nodes, edges)
     return comps.select(F.col("node").alias("doc_id"), "component", "component_size")
 

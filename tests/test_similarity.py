@@ -206,3 +206,14 @@ def test_best_earlier_matches_against_brute_force(spark, per_block):
         for r, (s, b) in enumerate(sorted(c)[:3]):
             want[(a, r + 1)] = (b, -s)
     assert got == want
+
+
+@pytest.mark.parametrize("threshold", [0.0001, 0.01, 0.05])
+def test_pairs_at_least_equal_filtered_pairs(spark, threshold):
+    rng = random.Random(8)
+    ids = [f"d{i}" for i in range(40)]
+    rows = _random_postings(rng, len(ids), 10, ids)
+    df = spark.createDataFrame(rows, "term string, doc_id string, n long, doc_len long")
+    got = {(r.doc_a, r.doc_b): r.similarity for r in si.pairs_at_least(df, threshold, 7).collect()}
+    want = {k: s for k, (_, s) in _brute(rows).items() if s >= threshold}
+    assert got == want

@@ -43,6 +43,29 @@ def is_valid(parts: Column) -> Column:
     return ~is_short(parts) & ~is_header(parts)
 
 
+# Line-level forms of the same tests, one regular expression each and no array:
+# a line has at least 17 fields when it holds at least 16 commas; a header has
+# "Month" as field 1 and "Origin" as field 16 (``\z`` so that a trailing CR never
+# passes for the end of the field).
+AT_LEAST_17_FIELDS = r"^([^,]*,){16}"
+HEADER_LINE = r"^[^,]*,Month,([^,]*,){14}Origin(,|\z)"
+
+
+def line_is_short(line: Column | str = "line") -> Column:
+    c = F.col(line) if isinstance(line, str) else line
+    return ~c.rlike(AT_LEAST_17_FIELDS)
+
+
+def line_is_header(line: Column | str = "line") -> Column:
+    """A header line (only meaningful for lines that are not short)."""
+    c = F.col(line) if isinstance(line, str) else line
+    return c.rlike(HEADER_LINE)
+
+
+def line_is_valid(line: Column | str = "line") -> Column:
+    return ~line_is_short(line) & ~line_is_header(line)
+
+
 def delayed_text(dep_delay: Column) -> Column:
     """The delay rule on text: not ``NA`` and greater than ``'0'`` in code-point order.
 

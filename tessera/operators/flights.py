@@ -36,11 +36,11 @@ def parse_flights(lines: DataFrame, keep_header: bool = False) -> DataFrame:
     ``keep_header=True`` header lines are kept as flights of origin ``Origin``.
     """
     f = F.col("_f")
-    keep = ~ff.is_short(f)
+    keep = ~ff.line_is_short("line")
     if not keep_header:
-        keep = keep & ~ff.is_header(f)
-    return (_split(lines, "source_file", "line_no")
-            .where(keep)
+        keep = keep & ~ff.line_is_header("line")
+    return (lines.where(keep)
+            .select("source_file", "line_no", ff.fields("line").alias("_f"))
             .select("source_file", "line_no",
                     ff.field(f, ff.MONTH).alias("month"),
                     ff.field(f, ff.DEP_DELAY).alias("dep_delay"),
@@ -50,11 +50,9 @@ def parse_flights(lines: DataFrame, keep_header: bool = False) -> DataFrame:
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Every line the delay jobs skip, with reason ``short`` or ``header``."""
-    f = F.col("_f")
-    reason = F.when(ff.is_short(f), F.lit("short")).when(ff.is_header(f), F.lit("header"))
-    return (lines.select("source_file", "line_no", "line", ff.fields("line").alias("_f"))
-            .select("source_file", "line_no", "line", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    reason = F.when(ff.line_is_short("line"), F.lit("short")).when(ff.line_is_header("line"), F.lit("header"))
+    return (lines.where(~ff.line_is_valid("line"))
+            .select("source_file", "line_no", "line", reason.alias("reason")))
 
 
 def delay_rate(flights: DataFrame, by: Sequence[str] = ("origin", "month"),
@@ -95,11 +93,10 @@ def file_validation(lines: DataFrame) -> DataFrame:
     Copies are counted by first collapsing rows per ``(source_file, line_no)``,
     which keeps the aggregation map-side combinable instead of using a distinct count.
     """
-    f = F.col("_f")
-    per_line = (_split(lines, "source_file", "line_no")
-                .select("source_file", "line_no",
-                        ff.is_short(f).cast("long").alias("s"),
-                        (~ff.is_short(f) & ff.is_header(f)).cast("long").alias("h"))
+    short = ff.line_is_short("line")
+    per_line = (lines.select("source_file", "line_no",
+                             short.cast("long").alias("s"),
+                             (~short & ff.line_is_header("line")).cast("long").alias("h"))
                 .groupBy("source_file", "line_no")
                 .agg(F.count(F.lit(1)).alias("c"), F.sum("s").alias("s"), F.sum("h").alias("h")))
     return (per_line.groupBy("source_file")
@@ -118,7 +115,7 @@ def delay_quantiles(lines: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.
     empty and unparsable fields are left out.  ``n_values`` is exact.
     """
     f = F.col("_f")
-    values = (_split(lines).where(ff.is_valid(f))
+    values = (_split(lines.where(ff.line_is_valid("line")))
               .select(ff.field(f, ff.ORIGIN).alias("origin"),
                       ff.delay_minutes(ff.field(f, ff.DEP_DELAY)).alias("v"))
               .where(F.col("v").isNotNull()))
@@ -138,7 +135,7 @@ def distinct_tails(lines: DataFrame, rsd: float = DISTINCT_RSD,
     (origin, tail) pairs.
     """
     f = F.col("_f")
-    valid = (_split(lines).where(ff.is_valid(f))
+    valid = (_split(lines.where(ff.line_is_valid("line")))
              .select(ff.field(f, ff.ORIGIN).alias("origin"), ff.field(f, ff.TAIL_NUM).alias("tail")))
     tail = F.when(F.col("tail") != F.lit(""), F.col("tail"))
     est = (valid.groupBy("origin")

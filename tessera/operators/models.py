@@ -47,8 +47,8 @@ def flight_features(lines: DataFrame) -> DataFrame:
     f = F.col("_f")
     hour = F.when(ff.field(f, ff.CRS_DEP_TIME).rlike("^[0-9]{1,4}$"),
                   (ff.field(f, ff.CRS_DEP_TIME).cast("int") / 100).cast("int").cast("string")).otherwise(F.lit("?"))
-    return (lines.select("source_file", "line_no", ff.fields("line").alias("_f"))
-            .where(ff.is_valid(f))
+    return (lines.where(ff.line_is_valid("line"))
+            .select("source_file", "line_no", ff.fields("line").alias("_f"))
             .select("source_file", "line_no",
                     ff.field(f, ff.MONTH).alias("month"), ff.field(f, ff.ORIGIN).alias("origin"),
                     ff.field(f, ff.CARRIER).alias("carrier"), hour.alias("dep_hour"),

@@ -40,9 +40,14 @@ def earlier_matches(postings: DataFrame, arrivals: DataFrame, new_docs: DataFram
 
 
 def arrivals(spark: SparkSession, root: str) -> DataFrame:
-    """When each current document arrived: the newest ``modified_at`` of its current files."""
-    return (sc.current_versions(spark, root).groupBy("doc_id")
-            .agg(F.max("modified_at").alias("arrived_at")))
+    """When each current document arrived: the newest ``modified_at`` of its current files.
+
+    A file's current version is its newest logged one, so this is the newest
+    logged ``modified_at`` over the document's files; only two narrow columns
+    of the version log are read.
+    """
+    versions = logs.read_log(spark, f"{root}/versions", sc.VERSION_SCHEMA, bucketed=True)
+    return versions.groupBy("doc_id").agg(F.max("modified_at").alias("arrived_at"))
 
 
 def run_new_document_matches(spark: SparkSession, source: str, root: str, stop_words: Sequence[str],

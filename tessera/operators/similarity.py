@@ -390,3 +390,16 @@ def best_earlier_matches(queries: DataFrame, candidates: DataFrame, k: int,
     w = Window.partitionBy("doc_id").orderBy(F.desc("similarity"), F.asc("match_id"))
     return (props.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
             .select("doc_id", "rank", "match_id", "similarity"))
+
+
+def top_partners(postings: DataFrame, k: int, docs_per_block: int = DOCS_PER_BLOCK) -> DataFrame:
+    """Each document's ``k`` most similar partners: ``doc_id, rank, match_id, similarity``.
+
+    The bounded form of a full score row per document: the blocked bipartite
+    product of :func:`best_earlier_matches` with every document as a query and
+    as a candidate (candidates placed before queries, so all count), keeping
+    ``k`` proposals per document and block.  Ties go to the smaller partner id.
+    """
+    base = postings.select("term", "doc_id", "n", "doc_len")
+    return best_earlier_matches(base.withColumn("arrived", F.lit(1)), base.withColumn("arrived", F.lit(0)), k,
+                                docs_per_block)

@@ -303,3 +303,12 @@ def dense_sorted_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     dense = files.materialize(spark, dense_similarity(spark, tables_dir), "dense_similarity")
     pos = ordering.with_positions(dense, [F.asc("similarity"), F.asc("doc_a"), F.asc("doc_b")])
     return pos.select("position", "doc_a", "doc_b", "similarity")
+
+
+TOP_PARTNERS = 3
+
+
+def top_partners_per_document(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's three most similar partners (stored word list), ranked; the
+    bounded form of a full score row per document."""
+    return si.top_partners(_tf_postings(spark, tables_dir), TOP_PARTNERS)

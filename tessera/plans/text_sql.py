@@ -251,3 +251,12 @@ DENSE_SORTED_SCORES_SQL = _with(*_SQUASH_BASE, _DENSE) + """
 SELECT row_number() OVER (ORDER BY similarity, doc_a, doc_b)::BIGINT AS position, doc_a, doc_b, similarity
 FROM dense
 """
+
+TOP_PARTNERS_PER_DOCUMENT_SQL = _with(*_BASE, _FILE_VOCAB, _TF, _pairs("tf")) + """,
+both_ways AS (SELECT doc_a AS doc_id, doc_b AS match_id, similarity FROM pairs
+              UNION ALL SELECT doc_b, doc_a, similarity FROM pairs)
+SELECT doc_id, row_number() OVER (PARTITION BY doc_id ORDER BY similarity DESC, match_id)::INTEGER AS rank,
+       match_id, similarity
+FROM both_ways
+QUALIFY rank <= 3
+"""

@@ -41,6 +41,7 @@ CASES = [
     (text_jobs.corpus_similarity_report, text_sql.CORPUS_SIMILARITY_REPORT_SQL),
     (text_jobs.top_similar_pairs_squash, text_sql.TOP_SIMILAR_PAIRS_SQUASH_SQL),
     (text_jobs.dense_sorted_scores, text_sql.DENSE_SORTED_SCORES_SQL),
+    (text_jobs.top_partners_per_document, text_sql.TOP_PARTNERS_PER_DOCUMENT_SQL),
     (index_jobs.index_line_quarantine, index_jobs.INDEX_LINE_QUARANTINE_SQL),
     (index_jobs.index_text_to_parquet, index_jobs.INDEX_TEXT_TO_PARQUET_SQL),
     (index_jobs.index_merge, index_jobs.INDEX_MERGE_SQL),

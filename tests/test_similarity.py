@@ -217,3 +217,17 @@ def test_pairs_at_least_equal_filtered_pairs(spark, threshold):
     got = {(r.doc_a, r.doc_b): r.similarity for r in si.pairs_at_least(df, threshold, 7).collect()}
     want = {k: s for k, (_, s) in _brute(rows).items() if s >= threshold}
     assert got == want
+
+
+def test_top_partners_against_brute_force(spark):
+    rng = random.Random(13)
+    ids = [f"d{i:02d}" for i in range(25)]
+    rows = _random_postings(rng, len(ids), 9, ids)
+    df = spark.createDataFrame(rows, "term string, doc_id string, n long, doc_len long")
+    got = {(r.doc_id, r.rank): (r.match_id, r.similarity) for r in si.top_partners(df, 2, 6).collect()}
+    want = {}
+    for a in {d for _, d, _, _ in rows}:
+        cands = sorted((-s, b if a == x else x) for (x, b), (_, s) in _brute(rows).items() if a in (x, b))
+        for r, (s, b) in enumerate(cands[:2]):
+            want[(a, r + 1)] = (b, -s)
+    assert got == want

@@ -134,3 +134,18 @@ def test_stopped_build_leaves_nothing_and_rerun_completes(spark, sf001, tmp_path
     assert rows > 0 and os.path.isdir(os.path.join(out, "rejected"))
     with pytest.raises(files.OutputExistsError):
         index_jobs.build_index(spark, sf001, "text", output=out)
+
+
+@pytest.mark.parametrize("fmt", ["text", "avro"])
+def test_similarity_from_stored_index_paths(spark, records, tmp_path, fmt):
+    from tessera.operators import similarity as si
+    path = str(tmp_path / f"ix_{fmt}")
+    stored.write_index(spark, records, path, fmt)
+    out = str(tmp_path / f"scores_{fmt}")
+    got = sorted((r.doc_a, r.doc_b, round(r.similarity, 12))
+                 for r in index_jobs.similarity_from_index(spark, path, fmt, output=out).collect())
+    rows = records.select("term", F.explode("postings").alias("doc_id", "weight"))
+    want = sorted((r.doc_a, r.doc_b, round(r.similarity, 12)) for r in si.weighted_pair_similarity(rows).collect())
+    assert got == want and got
+    back = stored.read_score_rows(spark, os.path.join(out, "scores"), fmt).collect()
+    assert len(back) == len(got)

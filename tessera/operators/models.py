@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import flight_fields as ff
+from tessera.sources import files
 
 # Vocabularies up to this size are turned into dense feature vectors.
 MAX_FEATURES = 100_000
@@ -36,8 +37,15 @@ def tf_vectors(postings: DataFrame, vocab_terms: DataFrame) -> DataFrame:
 
 
 def kmeans_clusters(vectors: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 30) -> DataFrame:
-    """``doc_id, cluster``: k-means on L2-normalized term-frequency vectors."""
-    unit = Normalizer(inputCol="features", outputCol="unit", p=2.0).transform(vectors)
+    """``doc_id, cluster``: k-means on L2-normalized term-frequency vectors.
+
+    The normalized vectors are stored once before fitting: every k-means pass
+    reads them, and re-running the plan that built them costs several times the
+    fit itself.
+    """
+    unit = files.materialize(vectors.sparkSession,
+                             Normalizer(inputCol="features", outputCol="unit", p=2.0).transform(vectors),
+                             "unit_vectors")
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="unit", predictionCol="cluster").fit(unit)
     return model.transform(unit).select("doc_id", F.col("cluster").cast("int").alias("cluster"))
 

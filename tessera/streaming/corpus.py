@@ -118,12 +118,15 @@ def current_index(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_corpus(spark: SparkSession, source: str, root: str, stop_words: Sequence[str],
                   vocab_terms: DataFrame | None = None, max_files_per_trigger: int | None = None,
-                  on_batch=None) -> None:
+                  on_batch=None, with_counts: bool = True) -> None:
     """Run the delivery stream under ``source`` into the logs under ``root`` until caught up.
 
-    With ``vocab_terms`` the index log is maintained too.  ``on_batch(batch_id,
-    winners)`` runs after a batch's logs are written.
+    With ``vocab_terms`` the index log is maintained too; ``with_counts=False``
+    keeps only the corpus (versions and deliveries) for a root used for that
+    alone.  ``on_batch(batch_id, winners)`` runs after a batch's logs are written.
     """
+    if vocab_terms is not None and not with_counts:
+        raise ValueError("the index log needs the count log")
     stop = sorted(set(stop_words))
     vocab = vocab_terms.select("term").distinct() if vocab_terms is not None else None
 
@@ -134,12 +137,13 @@ def ingest_corpus(spark: SparkSession, source: str, root: str, stop_words: Seque
             winners = (batch.where("is_new")
                        .select("path", tx.doc_id_from_path("path").alias("doc_id"), "modified_at", "content"))
             logs.write_batch(spark, winners, f"{root}/versions", batch_id, bucket_key="doc_id")
-            lines = co.corpus_lines(winners, id_cols=("path", "modified_at", "doc_id"))
-            counts = (tk.split_term_counts(lines.withColumn("_key", F.struct("path", "modified_at", "doc_id")),
-                                           stop, doc_col="_key")
-                      .select("doc_id.path", "doc_id.modified_at", F.col("doc_id.doc_id").alias("doc_id"),
-                              "term", "n"))
-            logs.write_batch(spark, counts, f"{root}/counts", batch_id, bucket_key="doc_id")
+            if with_counts:
+                lines = co.corpus_lines(winners, id_cols=("path", "modified_at", "doc_id"))
+                counts = (tk.split_term_counts(lines.withColumn("_key", F.struct("path", "modified_at", "doc_id")),
+                                               stop, doc_col="_key")
+                          .select("doc_id.path", "doc_id.modified_at", F.col("doc_id.doc_id").alias("doc_id"),
+                                  "term", "n"))
+                logs.write_batch(spark, counts, f"{root}/counts", batch_id, bucket_key="doc_id")
             if vocab is not None:
                 touched = winners.select("doc_id").distinct()
                 postings = po.tf_postings(current_counts(spark, root, touched), vocab)

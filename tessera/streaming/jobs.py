@@ -50,17 +50,19 @@ def delay_rate_incremental_merge(spark: SparkSession, tables_dir: str, output: s
                                     dedupe=True)
 
 
-def _ingest(spark: SparkSession, tables_dir: str, label: str, output: str | None, with_index: bool) -> str:
+def _ingest(spark: SparkSession, tables_dir: str, label: str, output: str | None, with_index: bool,
+            with_counts: bool = True) -> str:
     out = _output(spark, label, output)
     vocab = vo.vocabulary_from_lines(table(spark, tables_dir, "vocab_lines")) if with_index else None
-    sc.ingest_corpus(spark, table_stream_source(spark, tables_dir, "corpus_files"), out,
-                     text_jobs.stop_list(spark, tables_dir), vocab)
+    stop = text_jobs.stop_list(spark, tables_dir) if with_counts else []
+    sc.ingest_corpus(spark, table_stream_source(spark, tables_dir, "corpus_files"), out, stop, vocab,
+                     with_counts=with_counts)
     return out
 
 
 def corpus_latest_versions(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Upsert file deliveries into the stored corpus (newest version per path) and read it."""
-    return sc.current_versions(spark, _ingest(spark, tables_dir, "corpus", output, False))
+    return sc.current_versions(spark, _ingest(spark, tables_dir, "corpus", output, False, with_counts=False))
 
 
 def stream_term_counts(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

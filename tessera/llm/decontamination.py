@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.text_codes import folded
+from tessera.llm.text_codes import fold_table, folded
 from tessera.sources.tables import table_path
 
 Q = 8
@@ -57,10 +57,11 @@ class PassageIndex:
     """Passages of benchmark items with an index from q-gram hash to (passage, position)."""
 
     def __init__(self, items: list[tuple[int, str | None]], edit_rate: float = EDIT_RATE) -> None:
+        self.table = fold_table(True)
         self.items: list[int] = []
         self.passages: list[np.ndarray] = []
         for item_id, text in items:
-            codes, _ = folded(text or "", digits=True)
+            codes, _ = folded(text or "", self.table)
             last = max(0, len(codes) - PASSAGE)
             for start in sorted({*range(0, last, PASSAGE // 2), last}) if len(codes) >= MIN_PASSAGE else []:
                 self.items.append(item_id)
@@ -126,10 +127,10 @@ def align_in_band(p: np.ndarray, text: np.ndarray, width: int) -> tuple[int, int
     return int(cost[shift]), min(len(p) + shift, len(text))
 
 
-def _pieces(texts: pd.Series) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def _pieces(texts: pd.Series, table: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(row, offset, codes, positions in the text) of all texts, long ones in overlapping pieces."""
     for row, text in enumerate(texts):
-        codes, at = folded(text or "", digits=True)
+        codes, at = folded(text or "", table)
         for start in range(0, max(1, len(codes) - 2 * PASSAGE), SEARCH_CHARS):
             part = slice(start, start + SEARCH_CHARS + 2 * PASSAGE)
             yield row, len(codes[part]), codes[part], at[part]
@@ -154,7 +155,7 @@ def _search(frame: pd.DataFrame, index: PassageIndex) -> pd.DataFrame:
         held.clear()
 
     total = 0
-    for piece in _pieces(frame["text"]):
+    for piece in _pieces(frame["text"], index.table):
         held.append(piece)
         total += piece[1]
         if total >= SEARCH_CHARS:
@@ -188,11 +189,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_RA
     spark = docs.sparkSession
     leaks = spark.createDataFrame([], MATCH)
     for block in benchmark_blocks(benchmark, block_chars):
-        index = spark.sparkContext.broadcast(PassageIndex(block, edit_rate))
+        index = PassageIndex(block, edit_rate)
 
         def search(frames: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
             for frame in frames:
-                yield _search(frame, index.value)
+                yield _search(frame, index)
 
         leaks = leaks.unionByName(docs.select("doc_id", "text").mapInPandas(search, MATCH))
     return leaks

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.text_codes import SPACE, folded
+from tessera.llm.text_codes import SPACE, fold_table, folded
 from tessera.sources.tables import table_path
 
 PROFILE_SIZE = 400
@@ -31,16 +31,17 @@ MERGE_AT = 500_000
 
 
 class Profiles(NamedTuple):
-    """Language names, the n-grams any profile holds (sorted), and each language's rank of them."""
+    """Language names, the n-grams any profile holds (sorted), each language's rank of them, and the fold table."""
 
     languages: list[str]
     grams: np.ndarray
     ranks: np.ndarray
+    table: np.ndarray
 
 
-def ngram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+def ngram_counts(text: str | None, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The text's distinct n-grams as integers (21 bits a character) and their counts."""
-    codes, _ = folded(text or "")
+    codes, _ = folded(text or "", table)
     if not len(codes):
         return np.empty(0, np.int64), np.empty(0, np.int64)
     c = np.concatenate(([SPACE], codes, [SPACE] * int(codes[-1] != SPACE))).astype(np.int64)
@@ -55,12 +56,12 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return grams, np.bincount(at, np.concatenate([n for _, n in parts])).astype(np.int64)
 
 
-def _count_by_language(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _count_by_language(frames: Iterator[pd.DataFrame], table: np.ndarray) -> Iterator[pd.DataFrame]:
     held: dict[str, list] = {}
     sizes: dict[str, int] = {}
     for frame in frames:
         for text, lang in zip(frame["text"], frame["lang"]):
-            counts = ngram_counts(text)
+            counts = ngram_counts(text, table)
             held.setdefault(lang, []).append(counts)
             sizes[lang] = sizes.get(lang, 0) + len(counts[0])
             if sizes[lang] > MERGE_AT:
@@ -73,9 +74,10 @@ def _count_by_language(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
 
 def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> Profiles:
     """Profiles from all rows of ``text, lang``; rows without a text or a language teach nothing."""
+    table = fold_table(False)
     counts = (labelled.select("text", F.col("lang").cast("string").alias("lang"))
               .where("text is not null and lang is not null")
-              .mapInPandas(_count_by_language, "lang string, gram long, n long")
+              .mapInPandas(lambda frames: _count_by_language(frames, table), "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     top = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= size).collect()
@@ -84,12 +86,12 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> Profiles:
     ranks = np.full((len(languages), len(grams)), -1, np.int64)
     for r in top:
         ranks[languages.index(r["lang"]), np.searchsorted(grams, r["gram"])] = r["rank"] - 1
-    return Profiles(languages, grams, ranks)
+    return Profiles(languages, grams, ranks, fold_table(False))
 
 
 def closest_language(text: str | None, profiles: Profiles, size: int = PROFILE_SIZE) -> tuple[str, float]:
     """The language of least out-of-place distance and its score: 1 for equal ranks, 0 for nothing shared."""
-    grams, n = ngram_counts(text)
+    grams, n = ngram_counts(text, profiles.table)
     if not len(grams) or not profiles.languages:
         return UNKNOWN, 0.0
     own = grams[np.argsort(-n, kind="stable")[:size]]
@@ -103,6 +105,7 @@ def closest_language(text: str | None, profiles: Profiles, size: int = PROFILE_S
 def language_of(text: Column | str, profiles: Profiles, size: int = PROFILE_SIZE) -> Column:
     """``struct(lang_pred, score)`` of a text column; null texts and texts without letters are ``und``, 0."""
 
+
     @F.pandas_udf("lang_pred string, score double")
     def classify(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([closest_language(t, profiles, size) for t in texts], columns=["lang_pred", "score"])

@@ -16,6 +16,8 @@ import re
 import struct
 from collections.abc import Callable
 
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 # The characters with the Unicode property White_Space; Python's rule also counts four separators.
@@ -30,44 +32,51 @@ REMEMBERED = 1_000_000
 LONGEST = 64
 
 
-def tokenizer_json(name: str, folder: str | None = None) -> str:
-    """The tokenizer file ``name`` of ``folder``, by default the one the variable TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
-        return f.read()
+class Encoder:
+    """Encodes texts as little-endian unsigned 32-bit ids; special tokens' names are ordinary text.
 
+    ``kept`` is a broadcast empty dict: every Python worker has its own copy of
+    it for all tasks it runs, so words stay remembered from task to task.
+    """
 
-class Encoder:
-    """Encodes texts as little-endian unsigned 32-bit ids; special tokens' names are ordinary text."""
+    def __init__(self, tokenizer: str, cut: str, kept: Broadcast | None = None) -> None:
+        self._json, self._cut, self._kept = tokenizer, cut, kept
+        self._memory: dict | None = None
 
-    def __init__(self, tokenizer: str, cut: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks already use all cores
-        self._tokenizer = Tokenizer.from_str(tokenizer)
-        self._tokenizer.encode_special_tokens = True
-        self._words = CUTS[cut]
-        self._known: dict[str, bytes] = {}
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"_memory": None}
+
+    def _open(self) -> dict:
+        memory = {} if self._kept is None else self._kept.value
+        if not memory:
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks already use all cores
+            tokenizer = Tokenizer.from_str(self._json)
+            tokenizer.encode_special_tokens = True
+            memory.update(tokenizer=tokenizer, words={})
+        return memory
 
     def encode(self, text: str | None) -> bytes:
-        words = self._words(text or "")
-        new = list(set(words).difference(self._known))
+        self._memory = self._memory or self._open()
+        known = self._memory["words"]
+        words = CUTS[self._cut](text or "")
+        new = list(set(words).difference(known))
+        if new and len(known) > REMEMBERED:
+            known.clear()
+            new = list(set(words))
         if new:
-            if len(self._known) > REMEMBERED:
-                self._known.clear()
-                new = list(set(words))
-            found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self._known.update((w, struct.pack(f"<{len(e.ids)}I", *e.ids)) for w, e in zip(new, found))
-        ids = b"".join(map(self._known.__getitem__, words))
+            found = self._memory["tokenizer"].encode_batch_fast(new, add_special_tokens=False)
+            known.update((w, struct.pack(f"<{len(e.ids)}I", *e.ids)) for w, e in zip(new, found))
+        ids = b"".join(map(known.__getitem__, words))
         for word in new:
             if len(word) > LONGEST:
-                del self._known[word]
+                del known[word]
         return ids
 
-
-_encoders: dict[tuple[int, str], Encoder] = {}
+    def largest_id(self) -> int:
+        return Tokenizer.from_str(self._json).get_vocab_size() - 1
 
 
-def shared_encoder(tokenizer: str, cut: str) -> Encoder:
-    """One encoder per Python worker, so that later tasks find its words remembered."""
-    key = hash(tokenizer), cut
-    if key not in _encoders:
-        _encoders[key] = Encoder(tokenizer, cut)
-    return _encoders[key]
+def file_encoder(spark: SparkSession, name: str, cut: str, folder: str | None = None) -> Encoder:
+    """An encoder for a job: the tokenizer file ``name`` of ``folder``, by default what TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+        return Encoder(f.read(), cut, spark.sparkContext.broadcast({}))

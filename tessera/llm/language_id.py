@@ -26,6 +26,8 @@ from tessera.sources.tables import table_path
 
 PROFILE_SIZE = 400
 UNKNOWN = "und"
+# A text below this score shares next to nothing with a language; prose scores 0.4 and more.
+LEAST_SCORE = 0.05
 # Counts held per language and task before equal n-grams are merged.
 MERGE_AT = 500_000
 
@@ -120,6 +122,19 @@ def predict_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
             .select(*kept, "_lang.lang_pred", "_lang.score"))
 
 
+def with_known_language(docs: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
+    """The rows of ``docs`` whose text is in one of its labelled languages, with all their columns.
+
+    Texts without letters and texts far from every profile go.  Where no row has a
+    language, there is nothing to compare with and every text with letters stays.
+    """
+    profiles = learn_profiles(docs)
+    if not profiles.languages:
+        return docs.where(F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+    found = docs.withColumn("_lang", language_of("text", profiles))
+    return found.where((F.col("_lang.lang_pred") != UNKNOWN) & (F.col("_lang.score") >= least_score)).select(*docs.columns)
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document; a third of them, by a hash of the id, are never learned from."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))

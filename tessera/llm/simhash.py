@@ -107,6 +107,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
             .select("doc_id", "fp", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")))
 
 
+def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with one row of each group, the one of smallest ``doc_id``; rows without an id stay."""
+    groups = near_duplicates(docs, shingle_words, max_bits)
+    repeats = groups.where("component_id < doc_id").select("doc_id").distinct()
+    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
+
+
 def document_fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its fingerprint in hexadecimal and its group of near duplicates."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.text_codes import fold_table, folded
+from tessera.sources.files import materialize
 from tessera.sources.tables import table_path
 
 Q = 8
@@ -201,7 +202,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_RA
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark passage, with all their columns."""
-    leaked = find_leaks(docs, benchmark).select("doc_id").distinct()
+    # Stored first: a small list of ids then joins without a shuffle of the texts.
+    leaked = materialize(docs.sparkSession, find_leaks(docs, benchmark).select("doc_id").distinct(), "leaked-ids")
     return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -110,7 +110,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one row of each group, the one of smallest ``doc_id``; rows without an id stay."""
     groups = near_duplicates(docs, shingle_words, max_bits)
-    repeats = groups.where("component_id < doc_id").select("doc_id").distinct()
+    # Stored first: a small list of ids then joins without a shuffle of the texts.
+    repeats = materialize(docs.sparkSession, groups.where("component_id < doc_id").select("doc_id").distinct(), "repeated-ids")
     return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
 
 

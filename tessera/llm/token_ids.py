@@ -19,6 +19,7 @@ from collections.abc import Callable
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 # The characters with the Unicode property White_Space; Python's rule also counts four separators.
 WHITE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
@@ -26,8 +27,12 @@ CUTS: dict[str, Callable[[str], list[str]]] = {
     "spaced": re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+").findall,
     "bare": re.compile(f"[^{WHITE}]+").findall,
 }
+# A word of Latin letters with at most a space before and punctuation after it.  Both kinds of vocabulary
+# split it into these two pieces and merge each by itself.
+LETTERS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
+SIMPLE = re.compile(rf"( ?[{LETTERS}]+)([.,;:!?&%*#$]*)")
 # Words remembered per task before the memory starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 1_500_000
 # Longer words are rare and take much memory.
 LONGEST = 64
 
@@ -52,25 +57,42 @@ class Encoder:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks already use all cores
             tokenizer = Tokenizer.from_str(self._json)
             tokenizer.encode_special_tokens = True
-            memory.update(tokenizer=tokenizer, words={})
+            signs = ByteLevel(add_prefix_space=False, use_regex=False)
+            lower = self._cut == "bare"
+            alphabet = {c: signs.pre_tokenize_str(chr(c).lower() if lower else chr(c))[0][0]
+                        for c in range(256) if SIMPLE.fullmatch(chr(c)) or c == 32}
+            memory.update(tokenizer=tokenizer, model=tokenizer.model, alphabet=alphabet, words={})
         return memory
 
+    def _new_word(self, word: str) -> bytes:
+        """Ids of a word not seen before; simple words go straight to the merges, which is much faster."""
+        simple = SIMPLE.fullmatch(word)
+        if simple is None:
+            ids = self._memory["tokenizer"].encode(word, add_special_tokens=False).ids
+        elif simple[2]:
+            return self._word(simple[1]) + self._word(simple[2])
+        else:
+            ids = [t.id for t in self._memory["model"].tokenize(word.translate(self._memory["alphabet"]))]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _word(self, word: str) -> bytes:
+        known = self._memory["words"]
+        ids = known.get(word)
+        if ids is None:
+            ids = self._new_word(word)
+            if len(word) <= LONGEST:
+                known[word] = ids
+        return ids
+
     def encode(self, text: str | None) -> bytes:
         self._memory = self._memory or self._open()
-        known = self._memory["words"]
+        if len(self._memory["words"]) > REMEMBERED:
+            self._memory["words"].clear()
         words = CUTS[self._cut](text or "")
-        new = list(set(words).difference(known))
-        if new and len(known) > REMEMBERED:
-            known.clear()
-            new = list(set(words))
-        if new:
-            found = self._memory["tokenizer"].encode_batch_fast(new, add_special_tokens=False)
-            known.update((w, struct.pack(f"<{len(e.ids)}I", *e.ids)) for w, e in zip(new, found))
-        ids = b"".join(map(known.__getitem__, words))
-        for word in new:
-            if len(word) > LONGEST:
-                del known[word]
-        return ids
+        ids = list(map(self._memory["words"].get, words))
+        if None in ids:
+            ids = [self._word(word) if known is None else known for word, known in zip(words, ids)]
+        return b"".join(ids)
 
     def largest_id(self) -> int:
         return Tokenizer.from_str(self._json).get_vocab_size() - 1

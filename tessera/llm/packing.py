@@ -33,7 +33,7 @@ LENGTH = 1024
 END_ID = 0
 DOCS_PER_SHARD = 2000
 # Terms of a seed that search for neighbours: those of highest BM25 weight.
-QUERY_TERMS = 64
+QUERY_TERMS = 32
 K1, B = 1.2, 0.75
 # Documents tokenized between two results.
 ROWS = 1000
@@ -124,7 +124,8 @@ class Bm25Shard:
     def neighbours(self, seed: int) -> Iterator[int]:
         """Unused documents of the shard by falling score, those that share no term last; ties by order."""
         query = self._query[self._query_at[seed]:self._query_at[seed + 1]]
-        postings = np.concatenate([np.arange(self.first[t], self.last[t]) for t in query] or [np.empty(0, np.int64)])
+        sizes = self.last[query] - self.first[query]
+        postings = np.repeat(self.last[query] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
         scores = np.bincount(self.doc[postings], self.weight[postings], len(self.used))
         scores[self.used] = -1.0
         few = min(16, len(scores))

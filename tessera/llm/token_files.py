@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.token_ids import Encoder, file_encoder
-from tessera.sources.files import scratch_path, write_new
+from tessera.sources.files import materialize, scratch_path, write_new
 from tessera.sources.tables import table_path
 
 END_ID = 2
@@ -163,6 +163,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     parts = shards.select("shard", "part", "n_ids").join(before, "shard")
     starts = parts.select("shard", "part", (F.col("shard_start") - F.col("n_ids") + F.sum("n_ids").over(
         Window.partitionBy("shard").orderBy("part"))).alias("start"))
+    # Stored first: a small table then joins without a shuffle of the payloads.
+    starts = materialize(spark, starts, "token-starts")
 
     def decode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

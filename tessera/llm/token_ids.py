@@ -23,9 +23,17 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 # The characters with the Unicode property White_Space; Python's rule also counts four separators.
 WHITE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+
+
+def _bare_words(text: str) -> list[str]:
+    return _NOT_WHITE(text) if any(c in text for c in SEPARATORS) else text.split()
+
+
+_NOT_WHITE = re.compile(f"[^{WHITE}]+").findall
 CUTS: dict[str, Callable[[str], list[str]]] = {
     "spaced": re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+").findall,
-    "bare": re.compile(f"[^{WHITE}]+").findall,
+    "bare": _bare_words,
 }
 # A word of Latin letters with at most a space before and punctuation after it.  Both kinds of vocabulary
 # split it into these two pieces and merge each by itself.

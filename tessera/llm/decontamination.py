@@ -37,6 +37,8 @@ BLOCK_CHARS = 8_000_000
 # Folded characters of documents searched at once; longer texts are cut with an overlap.
 SEARCH_CHARS = 1_000_000
 FILTER_BITS = 22
+# Rows of an alignment between two looks at its budget.
+CHECK_EVERY = 6
 MATCH = "doc_id long, item_id long, start long, end long, edits int"
 
 
@@ -93,7 +95,9 @@ class PassageIndex:
         posting = np.repeat(self.first[gram] - np.cumsum(n) + n, n) + np.arange(n.sum())
         band = (np.repeat(at, n) - self.position[posting] + PASSAGE) // self.band
         keys = np.concatenate((band, band - 1)) * len(self.passages) + np.tile(self.owner[posting], 2)
-        keys, hits = np.unique(keys, return_counts=True)
+        # A q-gram of the passage counts once in a band, however often the text repeats it.
+        hits = np.sort(keys * PASSAGE + np.tile(self.position[posting], 2))
+        keys, hits = np.unique(hits[np.diff(hits, prepend=-1) != 0] // PASSAGE, return_counts=True)
         keys = keys[hits >= self.least[keys % len(self.passages)]]
         return np.stack((keys % len(self.passages), keys // len(self.passages) * self.band - PASSAGE), axis=1)
 
@@ -103,16 +107,17 @@ class PassageIndex:
             p = self.passages[passage]
             low = max(0, diagonal)
             region = codes[low:diagonal + len(p) + 2 * self.band]
-            edits, end = align_in_band(p, region, 2 * self.band)
+            edits, end = align_in_band(p, region, 2 * self.band, int(self.budget[passage]))
             if edits <= self.budget[passage]:
-                _, back = align_in_band(p[::-1], region[:end][::-1], int(self.budget[passage]) + 1)
+                _, back = align_in_band(p[::-1], region[:end][::-1], int(self.budget[passage]) + 1, edits)
                 yield self.items[passage], low + end - back, low + end, edits
 
 
-def align_in_band(p: np.ndarray, text: np.ndarray, width: int) -> tuple[int, int]:
+def align_in_band(p: np.ndarray, text: np.ndarray, width: int, budget: int) -> tuple[int, int]:
     """Fewest edits that turn ``p`` into a piece of ``text`` starting at 0..width-1, and the piece's end.
 
-    Diagonals beyond the band are not entered.  Of equal results the leftmost end counts.
+    Diagonals beyond the band are not entered, and an alignment that has passed the
+    budget is given up with the edits so far.  Of equal results the leftmost end counts.
     """
     for shift in range(min(width, len(text) - len(p) + 1)):
         if text[shift] == p[0] and np.array_equal(text[shift:shift + len(p)], p):
@@ -124,6 +129,8 @@ def align_in_band(p: np.ndarray, text: np.ndarray, width: int) -> tuple[int, int
         best = cost + (padded[i:i + width] != code)
         best[:-1] = np.minimum(best[:-1], cost[1:] + 1)
         cost = np.minimum.accumulate(best - steps) + steps
+        if i % CHECK_EVERY == 0 and cost.min() > budget:
+            return int(cost.min()), 0
     shift = int(cost.argmin())
     return int(cost[shift]), min(len(p) + shift, len(text))
 

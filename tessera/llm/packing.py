@@ -110,20 +110,17 @@ class Bm25Shard:
         self.terms, self.first = np.unique(term, return_index=True)
         self.last = np.append(self.first[1:], len(term))
         self.used = np.zeros(len(documents), bool)
-        by_doc = np.lexsort((-self.weight, self.doc))
-        rank = np.arange(len(keys)) - np.repeat(*self._runs(self.doc[by_doc]))
-        best = by_doc[rank < QUERY_TERMS]
-        self._query = np.searchsorted(self.terms, term[best])
-        self._query_at = np.searchsorted(self.doc[best], np.arange(len(documents) + 1))
+        self._documents, self._idf = documents, statistics.idf
 
-    @staticmethod
-    def _runs(sorted_values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        _, first, count = np.unique(sorted_values, return_index=True, return_counts=True)
-        return first, count
+    def _query(self, seed: int) -> np.ndarray:
+        """Places in ``terms`` of the seed's terms of highest weight."""
+        ids, n = np.unique(self._documents[seed], return_counts=True)
+        weight = self._idf[ids] * n / (n + K1)
+        return np.searchsorted(self.terms, ids[np.argsort(-weight, kind="stable")[:QUERY_TERMS]])
 
     def neighbours(self, seed: int) -> Iterator[int]:
         """Unused documents of the shard by falling score, those that share no term last; ties by order."""
-        query = self._query[self._query_at[seed]:self._query_at[seed + 1]]
+        query = self._query(seed)
         sizes = self.last[query] - self.first[query]
         postings = np.repeat(self.last[query] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
         scores = np.bincount(self.doc[postings], self.weight[postings], len(self.used))

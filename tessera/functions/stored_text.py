@@ -23,8 +23,9 @@ QUOTED = r"u?'([^'\\]*)'"
 NUMBER = r"[-+]?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
 ENTRY = QUOTED + ": (" + NUMBER + ")"
 
-INDEX_LINE = r"^\(" + QUOTED + r", \{(?:" + ENTRY + r"(?:, " + ENTRY + r")*)?\}\)$"
-SCORE_LINE = r"^\(" + QUOTED + r", (" + NUMBER + r")\)$"
+# The repeat never gives entries back, so a line of any length is matched in constant stack space.
+INDEX_LINE = r"^\(" + QUOTED + r", \{(?:" + ENTRY + r"(?:, " + ENTRY + r")*+)?\}\)\z"
+SCORE_LINE = r"^\(" + QUOTED + r", (" + NUMBER + r")\)\z"
 
 # Characters that cannot appear inside a quoted id of the text form.
 UNWRITABLE_ID = r"['\\\r\n\u000B\u000C\u001C\u001D\u001E\u0085\u2028\u2029]"
@@ -44,7 +45,7 @@ def index_line_term(line: Column | str) -> Column:
 
 def index_line_entries(line: Column | str) -> Column:
     """Array of ``struct(doc_id, weight)`` of a readable index line, in line order."""
-    body = F.regexp_extract(_col(line), r"\{(.*)\}\)$", 1)
+    body = F.regexp_extract(_col(line), r"(?s)\{(.*)\}\)\z", 1)
     ids = F.regexp_extract_all(body, F.lit(ENTRY), F.lit(1))
     nums = F.regexp_extract_all(body, F.lit(ENTRY), F.lit(2))
     return F.zip_with(ids, nums, lambda i, w: F.struct(i.alias("doc_id"), w.cast("double").alias("weight")))

@@ -35,9 +35,6 @@ SQUASH_PIECE = r"[^\t\n\u000B\u000C\r\u001C-\u001F\u0085\p{Zs}\p{Zl}\p{Zp}]+"
 # Characters a squash term keeps after lower-casing.
 SQUASH_DROP = r"[^a-z0-9|]"
 
-# Token arrays up to this length use the direct first-occurrence test.
-SHORT_ARRAY = 1000
-
 # A term made only of digits; such terms never enter a vocabulary.
 ALL_DIGITS = r"^[0-9]+$"
 
@@ -92,11 +89,9 @@ def drop_stop_words(tokens: Column, stop_words: Sequence[str], mode: str = "firs
     array (later repeats stay), ``"all"`` removes every occurrence and ``"none"``
     keeps the tokens as they are.  Stop words match exactly.
 
-    For arrays up to ``SHORT_ARRAY`` tokens the first occurrence is found with
-    ``array_position``; longer arrays (one enormous line) use an O(L log L)
-    plan: tokens are tagged with their position, sorted by (token, position),
-    compared with their sorted predecessor, and the survivors are sorted back
-    into position order.
+    Tokens are tagged with their position, sorted by (token, position), compared
+    with their sorted predecessor, and the survivors sorted back, which stays fast
+    for one enormous line.
     """
     stop = sorted(set(stop_words))
     if mode == "none" or not stop:
@@ -105,7 +100,6 @@ def drop_stop_words(tokens: Column, stop_words: Sequence[str], mode: str = "firs
         return F.filter(tokens, lambda t: ~t.isin(stop))
     if mode != "first":
         raise ValueError(f"unknown stop mode {mode!r}; use 'first', 'all' or 'none'")
-    short = F.filter(tokens, lambda t, i: ~(t.isin(stop) & (F.array_position(tokens, t) == i + 1)))
     tagged = F.transform(tokens, lambda t, i: F.struct(t.alias("t"), i.alias("i")))
     ordered = F.array_sort(tagged)
     blank = F.array(F.struct(F.lit(None).cast("string").alias("t"), F.lit(None).cast("int").alias("i")))
@@ -118,8 +112,7 @@ def drop_stop_words(tokens: Column, stop_words: Sequence[str], mode: str = "firs
             (x["t"].isin(stop) & (p["t"].isNull() | (p["t"] != x["t"]))).alias("drop"),
         ),
     )
-    long = F.transform(F.array_sort(F.filter(flagged, lambda x: ~x["drop"])), lambda x: x["t"])
-    return F.when(F.size(tokens) <= SHORT_ARRAY, short).otherwise(long)
+    return F.transform(F.array_sort(F.filter(flagged, lambda x: ~x["drop"])), lambda x: x["t"])
 
 
 def is_all_digits(term: Column | str) -> Column:

@@ -14,10 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
 
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component, component_size`` for every node; ``edges`` has ``src, dst``.
 
     ``component`` is the smallest node id of the node's component; a node with
@@ -27,7 +25,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
              .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
              .where(F.col("a") != F.col("b")).distinct().checkpoint())
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         from_nbrs = (links.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "nl"), "b")
                      .groupBy("a").agg(F.min("nl").alias("nl")))
         stepped = (labels.join(from_nbrs.withColumnRenamed("a", "node"), "node", "left")
@@ -35,12 +34,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         target = stepped.select(F.col("node").alias("label"), F.col("label").alias("jump"))
         jumped = (stepped.join(target, "label", "left")
                   .select("node", F.least("label", F.coalesce("jump", "label")).alias("label"))).checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
+        changed = not (jumped.join(labels.withColumnRenamed("label", "old"), "node")
+                       .where(F.col("label") != F.col("old")).isEmpty())
         labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "component_size")

@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions import flight_fields as ff
 
-# Approximate distinct counts at or below this estimate are replaced by exact ones.
-EXACT_DISTINCT_BELOW = 1000
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
 # Accuracy of the quantile sketch: the rank error is at most n / accuracy
 # (0.1% of an origin's values, well inside a 1% rank tolerance).
 QUANTILE_ACCURACY = 1000
@@ -126,30 +122,19 @@ def delay_quantiles(lines: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.
     return q.select("origin", "n_values", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def distinct_tails(lines: DataFrame, rsd: float = DISTINCT_RSD,
-                   exact_below: int = EXACT_DISTINCT_BELOW) -> DataFrame:
-    """Approximate distinct tail numbers per origin (``n_flights`` exact).
+def distinct_tails(lines: DataFrame) -> DataFrame:
+    """Distinct tail numbers per origin, empty fields left out, and the number of flights.
 
-    A HyperLogLog++ sketch gives the estimate; origins whose estimate is small
-    get an exact distinct count instead, which only shuffles their own
-    (origin, tail) pairs.
+    Lines are counted per (origin, tail) first, so one scan gives exact numbers
+    and a hub airport is spread over its aircraft.
     """
     f = F.col("_f")
-    valid = (_split(lines.where(ff.line_is_valid("line")))
-             .select(ff.field(f, ff.ORIGIN).alias("origin"), ff.field(f, ff.TAIL_NUM).alias("tail")))
-    tail = F.when(F.col("tail") != F.lit(""), F.col("tail"))
-    est = (valid.groupBy("origin")
-           .agg(F.count(F.lit(1)).alias("n_flights"),
-                F.approx_count_distinct(tail, rsd).alias("approx")))
-    small = est.where(F.col("approx") < exact_below).select("origin")
-    exact = (valid.where(F.col("tail") != F.lit(""))
-             .join(small, "origin", "left_semi")
-             .select("origin", "tail").distinct()
-             .groupBy("origin").agg(F.count(F.lit(1)).alias("exact")))
-    return (est.join(exact, "origin", "left")
-            .select("origin", "n_flights",
-                    F.when(F.col("approx") < exact_below, F.coalesce(F.col("exact"), F.lit(0)))
-                    .otherwise(F.col("approx")).cast("long").alias("approx_tails")))
+    return (_split(lines.where(ff.line_is_valid("line")))
+            .groupBy(ff.field(f, ff.ORIGIN).alias("origin"), ff.field(f, ff.TAIL_NUM).alias("tail"))
+            .agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("origin")
+            .agg(F.sum("n").alias("n_flights"),
+                 F.count(F.when(F.col("tail") != "", F.col("tail"))).alias("approx_tails")))
 
 
 def standin_flights(lineitem: DataFrame, orders: DataFrame, supplier: DataFrame,

@@ -1,52 +1,43 @@
 """Global positions and prefix sums without a single-partition window.
 
 A window with no ``PARTITION BY`` runs in one task.  Instead the rows are
-range-partitioned on the sort key, numbered inside each partition, and each
-partition's offset is added from the (tiny) table of partition sizes.
+sorted into ranges and stored once, so that every later read sees the same
+ranges.  Rows are numbered inside their range, and each range's offset is
+added from the small table of range sizes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from tessera.sources.files import materialize
 
-def _running(weight_col: str | None):
-    def run(batches):
-        total = 0
-        for pdf in batches:
-            w = pdf[weight_col].astype("int64") if weight_col else pd.Series(1, index=pdf.index, dtype="int64")
-            cum = w.cumsum() + total
-            total = int(cum.iloc[-1]) if len(cum) else total
-            yield pdf.assign(_cum=cum.to_numpy())
-    return run
+# monotonically_increasing_id keeps the partition number above this many bits of row number.
+ROW_BITS = 33
 
 
-def with_prefix_sums(df: DataFrame, order: Sequence[Column], weight_col: str | None = None,
-                     n_partitions: int | None = None) -> DataFrame:
+def with_prefix_sums(df: DataFrame, order: Sequence[Column], weight_col: str | None = None) -> DataFrame:
     """Add ``_cum``: the sum of ``weight_col`` (or the row count) up to and including each row.
 
     ``order`` must be a total order (include a tie-break key) for positions to
-    be deterministic.  Rows are range-partitioned on ``order``, sorted within
-    partitions, summed per partition in one pass, and shifted by the sizes of
-    all earlier partitions.
+    be deterministic.  The session's shuffle partitions set the number of ranges.
     """
-    spark = df.sparkSession
-    # One range per core: enough to spread the sort, few enough to keep offsets tiny.
-    parts = n_partitions or spark.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_pid", F.spark_partition_id())
-    schema = T.StructType(tagged.schema.fields + [T.StructField("_cum", T.LongType())])
-    local = tagged.mapInPandas(_running(weight_col), schema)
-    sizes = local.groupBy("_pid").agg(F.max("_cum").alias("_size"))
-    offsets = sizes.select("_pid", (F.sum("_size").over(Window.orderBy("_pid")) - F.col("_size")).alias("_off"))
-    # One row per partition: the broadcast side is bounded by the partition count.
-    return (local.join(F.broadcast(offsets), "_pid")
-            .withColumn("_cum", F.col("_cum") + F.col("_off")).drop("_pid", "_off"))
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id())
+    rows = (materialize(df.sparkSession, ranged, "sorted-ranges")
+            .withColumn("_range", F.shiftright("_row", ROW_BITS)))
+    weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
+    sizes = rows.groupBy("_range").agg(F.sum(weight).alias("_size"))
+    offsets = sizes.select("_range", (F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")).alias("_off"))
+    if weight_col:
+        place = F.sum(weight).over(Window.partitionBy("_range").orderBy("_row"))
+    else:
+        place = F.col("_row").bitwiseAND((1 << ROW_BITS) - 1) + 1
+    # One row per range: the broadcast side is bounded by the number of ranges.
+    return (rows.withColumn("_cum", place).join(F.broadcast(offsets), "_range")
+            .withColumn("_cum", F.col("_cum") + F.col("_off")).drop("_row", "_range", "_off"))
 
 
 def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:

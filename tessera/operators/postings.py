@@ -11,11 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Vocabularies up to this many terms are broadcast to every task.
-MAX_BROADCAST_TERMS = 100_000
-# Entries per stored index record; a term with more postings spans several records.
-MAX_ENTRIES_PER_RECORD = 50_000
-
 
 def tf_postings(counts: DataFrame, vocab_terms: DataFrame) -> DataFrame:
     """Postings of the vocabulary terms: ``term, doc_id, n, doc_len, weight``.
@@ -44,22 +39,6 @@ def inverted_index(postings: DataFrame) -> DataFrame:
     return postings.groupBy("term").agg(F.map_from_entries(entries).alias("postings"))
 
 
-def index_records(postings: DataFrame, max_entries: int = MAX_ENTRIES_PER_RECORD) -> DataFrame:
-    """Stored index records ``term, postings`` with at most about ``max_entries`` per record.
-
-    A term with more postings is split by a hash of the document id into
-    several records, so no record (and no task) has to hold an unbounded list;
-    readers take the union of a term's records.
-    """
-    sizes = postings.groupBy("term").agg(F.count(F.lit(1)).alias("_n"))
-    n_chunks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(max_entries)))
-    chunk = F.pmod(F.xxhash64("doc_id"), n_chunks)
-    entries = F.sort_array(F.collect_list(F.struct("doc_id", "weight")))
-    return (postings.join(sizes, "term").withColumn("_chunk", chunk)
-            .groupBy("term", "_chunk").agg(F.map_from_entries(entries).alias("postings"))
-            .select("term", "postings"))
-
-
 def explode_index(index: DataFrame, term_col: str = "term", map_col: str = "postings") -> DataFrame:
     """``term, doc_id, weight`` rows of a stored index (one per map entry)."""
     return index.select(F.col(term_col).alias("term"), F.explode(map_col).alias("doc_id", "weight"))
@@ -81,9 +60,7 @@ def dense_index(lengths: DataFrame, counts: DataFrame, vocab: DataFrame, len_col
     of a document of length 0.
     """
     v = vocab.count()
-    voc = vocab.select("rank", "term")
-    if v <= MAX_BROADCAST_TERMS:
-        voc = F.broadcast(voc)
+    voc = F.broadcast(vocab.select("rank", "term"))
     cells = (lengths.select("doc_id", F.col(len_col).alias("_len"),
                             F.explode(F.sequence(F.lit(1), F.lit(max(v, 1)))).alias("rank"))
              .where(F.lit(v > 0))

@@ -321,11 +321,13 @@ def dense_similarity(lengths: DataFrame, postings: DataFrame, len_col: str = "le
     return _blocked(entries, "dense", True, docs_per_block)
 
 
-def similarity_rows(dense: DataFrame) -> DataFrame:
-    """One row per document with its scores against every other document, by partner id."""
-    return (dense.groupBy(F.col("doc_a").alias("doc_id"))
+def similarity_rows(dense: DataFrame, docs: DataFrame) -> DataFrame:
+    """One row per ``doc_id`` of ``docs`` with its scores against every other document, by partner id."""
+    rows = (dense.groupBy(F.col("doc_a").alias("doc_id"))
             .agg(F.sort_array(F.collect_list(F.struct("doc_b", "similarity"))).alias("_s"))
             .select("doc_id", F.transform("_s", lambda e: e["similarity"]).alias("scores")))
+    none = F.array().cast("array<double>")
+    return docs.select("doc_id").join(rows, "doc_id", "left").select("doc_id", F.coalesce("scores", none).alias("scores"))
 
 
 def _bipartite_kernel(k: int):

@@ -62,11 +62,11 @@ def doc_clusters_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """k-means clusters of the current documents' term-frequency vectors (stored word list)."""
     post = text_jobs.tf_postings(spark, tables_dir)
     vocab = vo.vocabulary_from_lines(table(spark, tables_dir, "vocab_lines"))
-    return models.kmeans_clusters(models.tf_vectors(post, vocab), k=CLUSTERS)
+    return models.kmeans_clusters(models.tf_vectors(post, vocab, text_jobs.doc_lengths(spark, tables_dir)), k=CLUSTERS)
 
 
 def delay_model_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability of a late departure from month, origin, carrier and scheduled hour, per flight."""
-    flights = models.flight_features(table(spark, tables_dir, "flight_lines")).cache()
+    flights = files.materialize(spark, models.flight_features(table(spark, tables_dir, "flight_lines")), "flight-features")
     model = models.fit_delay_model(flights)
     return models.score_flights(model, flights)

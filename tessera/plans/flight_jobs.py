@@ -81,8 +81,9 @@ WITH f AS (
               ELSE date_diff('day', CAST(o.o_orderdate AS DATE), CAST(l.l_shipdate AS DATE)) END AS dep_delay
   FROM lineitem l JOIN orders o ON l.l_orderkey = o.o_orderkey
   JOIN supplier s ON l.l_suppkey = s.s_suppkey JOIN nation n ON s.s_nationkey = n.n_nationkey)
-SELECT origin, month, count(*)::BIGINT AS n_flights, count_if(dep_delay > 0)::BIGINT AS n_delayed,
-       count_if(dep_delay > 0) / count(*) * 100 AS pct_delayed
+SELECT origin, month, count(*)::BIGINT AS n_flights,
+       coalesce(count_if(dep_delay > 0), 0)::BIGINT AS n_delayed,
+       coalesce(count_if(dep_delay > 0), 0) / count(*) * 100 AS pct_delayed
 FROM f GROUP BY origin, month
 """
 

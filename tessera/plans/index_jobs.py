@@ -87,7 +87,7 @@ def build_index(spark: SparkSession, tables_dir: str, fmt: str, output: str | No
     the stored index: ``term, doc_id, weight``.
     """
     postings = files.materialize(spark, text_jobs.tf_postings(spark, tables_dir), "tf_postings")
-    records = po.index_records(postings)
+    records = po.inverted_index(postings)
     with job_output(spark, f"index_build_{fmt}", output) as out:
         if fmt == "text":
             stored.unwritable_postings(records).write.parquet(out.stage("rejected"))
@@ -148,7 +148,7 @@ def index_text_to_parquet(spark: SparkSession, tables_dir: str, output: str | No
     """
     rows = _summed(index_text_scan(spark, tables_dir))
     with job_output(spark, "index_text_to_parquet", output) as out:
-        stored.write_index(spark, po.index_records(rows), out.stage("index"), "parquet_snappy")
+        stored.write_index(spark, po.inverted_index(rows), out.stage("index"), "parquet_snappy")
     back = spark.read.parquet(out.done("index"))
     return back.select(F.col("_1").alias("term"), F.col("_2").alias("postings"))
 
@@ -169,7 +169,7 @@ def index_merge(spark: SparkSession, tables_dir: str, output: str | None = None)
     """
     merged = merge_index_rows(index_text_scan(spark, tables_dir), index_store_scan(spark, tables_dir))
     with job_output(spark, "index_merge", output) as out:
-        stored.write_index(spark, po.index_records(merged), out.stage("index"), "parquet_snappy")
+        stored.write_index(spark, po.inverted_index(merged), out.stage("index"), "parquet_snappy")
     return stored.read_index_rows(spark, out.done("index"), "parquet_snappy")
 
 

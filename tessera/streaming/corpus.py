@@ -33,7 +33,7 @@ from tessera.operators import tokens as tk
 from tessera.streaming import logs
 
 DELIVERY_SCHEMA = "path string, modified_at timestamp, content string"
-WINNER_SCHEMA = "path string, modified_at timestamp, content string, is_new boolean, n_rows bigint"
+WINNER_SCHEMA = "path string, micros bigint, content string, is_new boolean, n_rows bigint"
 VERSION_SCHEMA = "path string, doc_id string, modified_at timestamp, content string"
 COUNT_SCHEMA = "path string, modified_at timestamp, doc_id string, term string, n bigint"
 POSTING_SCHEMA = "doc_id string, term string, n bigint, doc_len bigint, weight double"
@@ -47,31 +47,33 @@ def delivery_stream(spark: SparkSession, source: str, max_files_per_trigger: int
 
 
 def _keep_newest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    n_rows, best_ts, best_content = 0, None, None
+    n_rows, best, best_content = 0, None, None
     for pdf in batches:
         if len(pdf) == 0:
             continue
         n_rows += len(pdf)
-        i = pdf["modified_at"].idxmax()
-        ts = pdf.at[i, "modified_at"]
-        if best_ts is None or ts > best_ts:
-            best_ts, best_content = ts, pdf.at[i, "content"]
-    if best_ts is None:
+        i = pdf["micros"].idxmax()
+        micros = int(pdf.at[i, "micros"])
+        if best is None or micros > best:
+            best, best_content = micros, pdf.at[i, "content"]
+    if best is None:
         return
-    stored = pd.Timestamp(state.get[0]) if state.exists else None
-    if stored is not None and stored.tzinfo is None and best_ts.tzinfo is not None:
-        stored = stored.tz_localize(best_ts.tzinfo)
-    is_new = stored is None or best_ts > stored
+    stored = state.get[0] if state.exists else None
+    is_new = stored is None or best > stored
     if is_new:
-        state.update((best_ts.to_pydatetime(),))
-    yield pd.DataFrame({"path": [key[0]], "modified_at": [best_ts if is_new else stored],
+        state.update((best,))
+    yield pd.DataFrame({"path": [key[0]], "micros": [best if is_new else stored],
                         "content": [best_content if is_new else ""], "is_new": [is_new], "n_rows": [n_rows]})
 
 
 def newest_versions(deliveries: DataFrame) -> DataFrame:
-    """Streaming: per path and batch, the rows received and whether a newer version arrived."""
-    return deliveries.groupBy("path").applyInPandasWithState(
-        _keep_newest, WINNER_SCHEMA, "modified_at timestamp", "update", GroupStateTimeout.NoTimeout)
+    """Streaming: per path and batch, the rows received and whether a newer version arrived.
+
+    Times are compared as microseconds since 1970, which have no repeated hours.
+    """
+    winners = deliveries.select("path", F.unix_micros("modified_at").alias("micros"), "content").groupBy("path") \
+        .applyInPandasWithState(_keep_newest, WINNER_SCHEMA, "micros bigint", "update", GroupStateTimeout.NoTimeout)
+    return winners.withColumn("modified_at", F.timestamp_micros("micros")).drop("micros")
 
 
 # ---------------------------------------------------------------- readers

@@ -56,7 +56,9 @@ def test_kmeans_recovers_separated_groups(spark):
                 rows.append((f"t{g}_{t}", f"g{g}d{d}", 0.1 + 0.01 * ((d + t) % 3)))
     post = spark.createDataFrame(rows, "term string, doc_id string, weight double")
     vocab = post.select("term").distinct()
-    got = {r.doc_id: r.cluster for r in models.kmeans_clusters(models.tf_vectors(post, vocab), k=3).collect()}
+    docs = post.select("doc_id").union(spark.createDataFrame([("without terms",)], "doc_id string"))
+    got = {r.doc_id: r.cluster for r in models.kmeans_clusters(models.tf_vectors(post, vocab, docs), k=3).collect()}
+    assert got.pop("without terms") is not None
     for g in range(3):
         assert len({got[f"g{g}d{d}"] for d in range(6)}) == 1
     assert len(set(got.values())) == 3
@@ -97,3 +99,17 @@ def test_graph_components_cover_every_document(spark, sf001):
     docs = text_jobs.doc_lengths(spark, sf001)
     assert comps.count() == docs.count()
     assert comps.where(F.col("component") > F.col("doc_id")).count() == 0
+
+
+def test_cancelled_flights_and_repeated_lines_teach_nothing(spark):
+    # Made-up flights: every flight that left was late; the cancelled ones say nothing about delays.
+    def line(delay, month):
+        return ",".join(["2007", str(month), "1", "1", "0", "905", "0", "0", "AA", "1", "N1", "0", "0", "0", "0", delay, "XAA"])
+    rows = [("f", i, line("12" if i % 4 == 0 else "-2" if i % 4 == 1 else "NA", 1)) for i in range(400)]
+    once = models.flight_features(spark.createDataFrame(rows, "source_file string, line_no long, line string"))
+    copies = rows + [r for r in rows if r[1] % 4 == 0] * 3
+    repeated = models.flight_features(spark.createDataFrame(copies, "source_file string, line_no long, line string"))
+    assert once.where("label is null").count() == 200
+    for flights in (once, repeated):
+        scored = models.score_flights(models.fit_delay_model(flights), once)
+        assert abs(scored.first().p_delayed - 0.5) < 0.01

@@ -112,7 +112,8 @@ def test_dense_matrix_properties(spark):
     sparse = {(r.doc_a, r.doc_b): r.similarity for r in si.pair_similarity(post, 2).collect()}
     nonzero = {(a, b): s for (a, b), s in m.items() if s != 0 and a < b}
     assert nonzero == sparse
-    rows_ = {r.doc_id: r.scores for r in si.similarity_rows(si.dense_similarity(lengths, post, docs_per_block=3)).collect()}
+    rows_ = {r.doc_id: r.scores for r in si.similarity_rows(
+        si.dense_similarity(lengths, post, docs_per_block=3), lengths).collect()}
     assert len(rows_) == n and all(len(v) == n - 1 for v in rows_.values())
 
 
@@ -138,11 +139,15 @@ def test_posting_list_lengths_sum_to_shared_terms(fixture_postings):
     assert total_pairs == shared == 3
 
 
-def test_index_records_split_large_terms(spark):
-    rows = [("t", f"d{i}", 0.1, 1, 1.0) for i in range(50)]
-    df = spark.createDataFrame(rows, "term string, doc_id string, n double, doc_len long, weight double")
-    recs = po.index_records(df, max_entries=10).collect()
-    assert len(recs) >= 4 and sum(len(r.postings) for r in recs) == 50
+def test_inverted_index_has_one_row_per_term(spark):
+    df = spark.range(60_000).selectExpr("'t' AS term", "concat('d', id) AS doc_id", "0.1D AS weight")
+    assert [(r.term, r.n) for r in po.inverted_index(df).selectExpr("term", "size(postings) AS n").collect()] == [("t", 60_000)]
+
+
+def test_similarity_rows_of_a_single_document(spark):
+    docs = spark.createDataFrame([("a", 3)], "doc_id string, len_squash long")
+    post = spark.createDataFrame([("t", "a", 3, 3)], "term string, doc_id string, n long, doc_len long")
+    assert [tuple(r) for r in si.similarity_rows(si.dense_similarity(docs, post), docs).collect()] == [("a", [])]
 
 
 def test_pruned_top_pairs_equal_unpruned(spark):

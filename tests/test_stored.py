@@ -149,3 +149,25 @@ def test_similarity_from_stored_index_paths(spark, records, tmp_path, fmt):
     assert got == want and got
     back = stored.read_score_rows(spark, os.path.join(out, "scores"), fmt).collect()
     assert len(back) == len(got)
+
+
+def test_long_index_lines_are_read_and_other_endings_refused(spark):
+    long_line = "(u't', {" + ", ".join(f"u'd{i}': 0.5" for i in range(50_000)) + "})"
+    short = "(u'a', {u'd': 0.5})"
+    lines = spark.createDataFrame([(long_line,), (short,), (short + "\r",), (short + "\u2028",)], "line string")
+    rows = stored.index_lines_to_rows(lines)
+    assert rows.groupBy("term").count().orderBy("term").collect() == [("a", 1), ("t", 50_000)]
+    scores = spark.createDataFrame([("(u'a:b', 0.5)",), ("(u'a:b', 0.5)\r",)], "line string")
+    assert stored.score_lines_to_rows(scores).count() == 1
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_positions_do_not_depend_on_shuffle_reuse(spark, reuse):
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        df = spark.range(5000).select((F.xxhash64("id") % 50).alias("similarity"), F.col("id").alias("pair_key"))
+        got = ordering.with_positions(df, [F.desc("similarity"), F.asc("pair_key")]).collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    expected = sorted(got, key=lambda r: (-r.similarity, r.pair_key))
+    assert [r.position for r in expected] == list(range(1, 5001))

@@ -122,3 +122,23 @@ def test_new_document_matches_against_brute_force(spark, tmp_path):
         for r, (s, b) in enumerate(sorted(cands)[:2]):
             want[(a, r + 1)] = (b, -s)
     assert got == want
+
+
+def test_newest_version_wins_in_the_hour_the_clocks_go_back(spark, tmp_path):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    land = tmp_path / "land"
+    land.mkdir()
+    # Made-up deliveries: 01:30 before the change and 01:10 after it, by local clocks.
+    times = [dt.datetime(2020, 11, 1, 5, 30, tzinfo=dt.timezone.utc), dt.datetime(2020, 11, 1, 6, 10, tzinfo=dt.timezone.utc)]
+    for i, (when, text) in enumerate(zip(times, ("older", "newer"))):
+        pq.write_table(pa.table({"path": ["c/x/a.txt"], "modified_at": pa.array([when], pa.timestamp("us", "UTC")),
+                                 "content": [text]}), str(land / f"{i}.parquet"))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        sc.ingest_corpus(spark, str(land), str(tmp_path / "out"), [], None, max_files_per_trigger=1)
+        assert [r.content for r in sc.current_versions(spark, str(tmp_path / "out")).collect()] == ["newer"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -11,12 +11,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+YEAR = 0
 MONTH = 1
-TAIL_NUM = 10
+DAY = 2
 CRS_DEP_TIME = 5
 CARRIER = 8
+FLIGHT_NUM = 9
+TAIL_NUM = 10
+ARR_DELAY = 14
 DEP_DELAY = 15
 ORIGIN = 16
+DEST = 17
+DISTANCE = 18
+CANCELLED = 21
+# Delay minutes by reported cause.
+CAUSES = {"carrier": 24, "weather": 25, "nas": 26, "security": 27, "late_aircraft": 28}
 MIN_FIELDS = 17
 
 
@@ -80,6 +89,16 @@ def delayed_number(dep_delay: Column) -> Column:
     return F.coalesce(dep_delay > F.lit(0), F.lit(False))
 
 
+def number(text: Column, kind: str = "double", outer: str = " ") -> Column:
+    """A field as ``int`` or ``double``: an optional sign and digits, in a double also a point with digits.
+
+    ``outer`` characters are trimmed first.  Any other text, and a number too large for the type, gives null.
+    """
+    txt = F.btrim(text, F.lit(outer))
+    value = F.when(txt.rlike(r"^[+-]?[0-9]+\z" if kind == "int" else r"^[+-]?[0-9]+(\.[0-9]+)?\z"), txt.try_cast(kind))
+    return value if kind == "int" else F.when(F.abs(value) < F.lit(float("inf")), value)
+
+
 def delay_minutes(dep_delay: Column) -> Column:
     """The delay as a number: outer spaces trimmed, optional sign and fraction allowed.
 

@@ -65,6 +65,12 @@ def delay_rate(flights: DataFrame, by: Sequence[str] = ("origin", "month"),
             .withColumn("pct_delayed", F.col("n_delayed") / F.col("n_flights") * F.lit(100)))
 
 
+def pooled_rates(rates: DataFrame) -> DataFrame:
+    """The rates per origin, added up from those per origin and month."""
+    return (rates.groupBy("origin").agg(F.sum("n_flights").alias("n_flights"), F.sum("n_delayed").alias("n_delayed"))
+            .withColumn("pct_delayed", F.col("n_delayed") / F.col("n_flights") * F.lit(100)))
+
+
 def report_key(origin: str = "origin", month: str = "month"):
     """The report key ``'<origin> month <month>'``."""
     return F.concat(F.col(origin), F.lit(" month "), F.col(month))
@@ -137,6 +143,66 @@ def distinct_tails(lines: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("tail") != "", F.col("tail"))).alias("approx_tails")))
 
 
+def carrier_delays(lines: DataFrame) -> DataFrame:
+    """Per carrier, its delayed flights against those its airports and months let expect.
+
+    A flight's expected value is the delayed share of its (origin, month) over
+    all carriers.  Lines are counted per (origin, month, carrier) first, so the
+    window sees one row per carrier and group.  ``ratio`` is null where no
+    delay is expected.
+    """
+    f = F.col("_f")
+    group = Window.partitionBy("origin", "month")
+    counts = (_split(lines.where(ff.line_is_valid("line")))
+              .groupBy(ff.field(f, ff.ORIGIN).alias("origin"), ff.field(f, ff.MONTH).alias("month"),
+                       ff.field(f, ff.CARRIER).alias("carrier"))
+              .agg(F.count(F.lit(1)).alias("n"), F.count_if(ff.delayed_text(ff.field(f, ff.DEP_DELAY))).alias("d")))
+    expected = F.col("n") * F.sum("d").over(group) / F.sum("n").over(group)
+    return (counts.withColumn("e", expected).groupBy("carrier")
+            .agg(F.sum("n").alias("n_flights"), F.sum("d").alias("n_delayed"), F.sum("e").alias("expected_delayed"))
+            .withColumn("ratio", F.when(F.col("expected_delayed") > 0, F.col("n_delayed") / F.col("expected_delayed"))))
+
+
+def delay_causes(lines: DataFrame) -> DataFrame:
+    """Five rows per origin: the delay minutes of each reported cause and their share of the origin's total.
+
+    ``n_flights`` counts the lines with minutes above 0.  The causes become rows
+    after the aggregation, so no line is multiplied.
+    """
+    f = F.col("_f")
+    minutes = {c: ff.number(ff.field(f, i), outer=" \r") for c, i in ff.CAUSES.items()}
+    values = (_split(lines.where(ff.line_is_valid("line")))
+              .select(ff.field(f, ff.ORIGIN).alias("origin"), *[m.alias(c) for c, m in minutes.items()]))
+    sums = values.groupBy("origin").agg(*[
+        F.struct(F.lit(c).alias("cause"), F.coalesce(F.sum(c), F.lit(0.0)).alias("minutes"),
+                 F.count_if(F.col(c) > 0).alias("n_flights")).alias(c) for c in ff.CAUSES])
+    total = sum((F.col(f"{c}.minutes") for c in ff.CAUSES), F.lit(0.0))
+    return (sums.select("origin", total.alias("_total"), F.explode(F.array(*ff.CAUSES)).alias("_c"))
+            .select("origin", "_c.cause", "_c.n_flights", "_c.minutes",
+                    F.when(F.col("_total") != 0, F.col("_c.minutes") / F.col("_total")).alias("share")))
+
+
+def typed_flights(lines: DataFrame) -> DataFrame:
+    """One typed row per distinct valid line, with the number of lines that gave it (``n_lines``).
+
+    A trailing carriage return is not part of a line.  Fields that hold no
+    number, or one too large for their column, are null.
+    """
+    f = F.col("_f")
+    names = {"year": ff.YEAR, "month": ff.MONTH, "day": ff.DAY, "crs_dep_time": ff.CRS_DEP_TIME}
+    texts = {"carrier": ff.CARRIER, "flight_num": ff.FLIGHT_NUM, "tail_num": ff.TAIL_NUM, "origin": ff.ORIGIN,
+             "dest": ff.DEST}
+    decimals = {"dep_delay": ff.DEP_DELAY, "arr_delay": ff.ARR_DELAY, "distance": ff.DISTANCE}
+    cancelled = ff.field(f, ff.CANCELLED)
+    distinct = (lines.select(F.regexp_replace("line", r"\r\z", "").alias("line")).where(ff.line_is_valid("line"))
+                .groupBy("line").agg(F.count(F.lit(1)).alias("n_lines")))
+    return _split(distinct, "n_lines").select(
+        *[ff.number(ff.field(f, i), "int").alias(c) for c, i in names.items()],
+        *[ff.field(f, i).alias(c) for c, i in texts.items()],
+        *[ff.number(ff.field(f, i)).alias(c) for c, i in decimals.items()],
+        F.when(cancelled == "1", True).when(cancelled == "0", False).alias("cancelled"), "n_lines")
+
+
 def standin_flights(lineitem: DataFrame, orders: DataFrame, supplier: DataFrame,
                     nation: DataFrame) -> DataFrame:
     """Stand-in flights from the order tables: one per line item with its order,

@@ -40,6 +40,8 @@ SEED_DOCS = 1000
 # Terms multiplied per step inside a group, bounding the dense block matrices.
 TERMS_PER_STEP = 2048
 _EXACT_FLOAT = 2.0 ** 53
+# Significant digits kept of a sum of products of stored weights.
+WEIGHT_DIGITS = 13
 
 
 def _ordered_docs(side: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -330,8 +332,13 @@ def similarity_rows(dense: DataFrame, docs: DataFrame) -> DataFrame:
     return docs.select("doc_id").join(rows, "doc_id", "left").select("doc_id", F.coalesce("scores", none).alias("scores"))
 
 
-def _bipartite_kernel(k: int):
-    """Per (query block, candidate block): each query document's ``k`` best earlier candidates."""
+def _bipartite_kernel(k: int, weights: bool = False):
+    """Per (query block, candidate block): each query document's ``k`` best earlier candidates.
+
+    With ``weights`` the values are stored weights: sums are not divided by
+    lengths but rounded to ``WEIGHT_DIGITS`` significant digits, so that sums
+    equal but for rounding error tie.
+    """
 
     def docs_of(side: pd.DataFrame):
         d = side[["doc_id", "doc_len", "arrived"]].drop_duplicates("doc_id").sort_values("doc_id", kind="stable")
@@ -345,9 +352,13 @@ def _bipartite_kernel(k: int):
         empty = pd.DataFrame({"doc_id": ids_l[:0], "match_id": ids_l[:0], "similarity": np.zeros(0)})
         if len(ids_l) == 0 or len(ids_r) == 0:
             return empty
-        dot, shared = _products(left, right, ids_l, ids_r, integer=True)
-        sim = _scores(dot, lens_l, lens_r, True)
-        ok = (shared > 0) & (arr_r[None, :] < arr_l[:, None]) & (ids_l[:, None] != ids_r[None, :])
+        dot, shared = _products(left, right, ids_l, ids_r, integer=not weights)
+        ok = (shared > 0) & (arr_r[None, :] < arr_l[:, None])
+        if weights:
+            sim = _rounded(dot)
+        else:
+            sim = _scores(dot, lens_l, lens_r, True)
+            ok &= ids_l[:, None] != ids_r[None, :]
         masked = np.where(ok, sim, -np.inf)
         # Columns are in id order, so a stable sort on -score breaks ties by the smaller id.
         order = np.argsort(-masked, axis=1, kind="stable")[:, :k]
@@ -361,8 +372,30 @@ def _bipartite_kernel(k: int):
     return run
 
 
+def _rounded(sums: np.ndarray) -> np.ndarray:
+    with np.errstate(divide="ignore"):
+        size = np.floor(np.log10(np.abs(sums)))
+    scale = 10.0 ** (WEIGHT_DIGITS - 1 - np.where(np.isfinite(size), size, 0.0))
+    return np.rint(sums * scale) / scale
+
+
+def best_weighted_matches(queries: DataFrame, candidates: DataFrame, k: int,
+                          docs_per_block: int = DOCS_PER_BLOCK) -> DataFrame:
+    """Each query document's ``k`` most similar candidates by stored weights: ``doc_id, rank, match_id, similarity``.
+
+    Both inputs have ``term, doc_id, weight``; the two sides' ids name different
+    documents even where they are equal.  Null weights are left out and weights
+    of a repeated (term, doc_id) are added.  Ties go to the smaller ``match_id``.
+    """
+    def entries(side: DataFrame, arrived: int) -> DataFrame:
+        return (side.where(F.col("weight").isNotNull()).groupBy("term", "doc_id").agg(F.sum("weight").alias("n"))
+                .select("term", "doc_id", "n", F.lit(1).alias("doc_len"), F.lit(arrived).alias("arrived")))
+
+    return best_earlier_matches(entries(queries, 1), entries(candidates, 0), k, docs_per_block, weights=True)
+
+
 def best_earlier_matches(queries: DataFrame, candidates: DataFrame, k: int,
-                         docs_per_block: int = DOCS_PER_BLOCK) -> DataFrame:
+                         docs_per_block: int = DOCS_PER_BLOCK, weights: bool = False) -> DataFrame:
     """For each query document, its ``k`` most similar candidates that arrived strictly earlier.
 
     Both inputs have ``term, doc_id, n, doc_len, arrived`` (``arrived`` a
@@ -372,6 +405,7 @@ def best_earlier_matches(queries: DataFrame, candidates: DataFrame, k: int,
     document's best ``k``, and a final ranking over at most ``k * Bc``
     proposals per query document picks the overall best.  No term's postings
     are ever expanded into pairs.  Returns ``doc_id, rank, match_id, similarity``.
+    ``weights`` is for :func:`best_weighted_matches`.
     """
     spark = queries.sparkSession
     cols = ["doc_id", "doc_len", "term", F.col("n").cast("double").alias("value"),
@@ -388,7 +422,7 @@ def best_earlier_matches(queries: DataFrame, candidates: DataFrame, k: int,
     grid = q_side.unionByName(c_side)
     schema = T.StructType([T.StructField("doc_id", id_type), T.StructField("match_id", id_type),
                            T.StructField("similarity", T.DoubleType())])
-    props = grid.groupBy("gi", "gj").applyInPandas(_bipartite_kernel(k), schema)
+    props = grid.groupBy("gi", "gj").applyInPandas(_bipartite_kernel(k, weights), schema)
     w = Window.partitionBy("doc_id").orderBy(F.desc("similarity"), F.asc("match_id"))
     return (props.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
             .select("doc_id", "rank", "match_id", "similarity"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import text as tx
@@ -82,3 +82,23 @@ def doc_term_lists(counts: DataFrame) -> DataFrame:
     """Each document's ``(term, n)`` entries as one array sorted by term."""
     return (counts.groupBy("doc_id")
             .agg(F.sort_array(F.collect_list(F.struct("term", "n"))).alias("terms")))
+
+
+def keywords(counts: DataFrame, n_docs: int, stop_words: DataFrame, k: int) -> DataFrame:
+    """Each document's ``k`` terms of highest ``n / length * ln(n_docs / df)``: ``doc_id, rank, term, score``.
+
+    Lengths count all of a document's terms; stop words (column ``word``) and
+    numbers are then left out, as are terms that every document has.  Scores
+    are rounded to 12 decimals and ties go to the smaller term.  ``counts`` is
+    read twice: store it first.
+    """
+    length = F.sum("n").over(Window.partitionBy("doc_id"))
+    rarity = (counts.groupBy("term").agg(F.count(F.lit(1)).alias("df")).where(~F.col("term").rlike(tx.ALL_DIGITS))
+              .join(stop_words.select(F.col("word").alias("term")), "term", "left_anti")
+              .select("term", F.ln(F.lit(n_docs) / F.col("df")).alias("_rarity")))
+    best = Window.partitionBy("doc_id").orderBy(F.desc("score"), F.asc("term"))
+    return (counts.withColumn("_tf", F.col("n") / length).join(rarity, "term")
+            .select("doc_id", "term", F.round(F.col("_tf") * F.col("_rarity"), 12).alias("score"))
+            .where(F.col("score") > 0)
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("doc_id", "rank", "term", "score"))

@@ -7,11 +7,14 @@ of all flights does not make a hot task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import flights as ops
 from tessera.plans.common import job_output, table
+from tessera.sources.text_files import read_splittable_lines
 
 # Reference SQL (DuckDB) for the delay rate per origin and month.
 DELAY_RATE_ORIGIN_MONTH_SQL = """
@@ -107,6 +110,33 @@ SELECT source_file, count(*)::BIGINT AS n_rows, count_if(short)::BIGINT AS n_sho
 FROM flags GROUP BY source_file
 """
 
+# Reference SQL (DuckDB) for delayed flights per carrier against the delayed share of their origin and month.
+CARRIER_DELAY_VS_EXPECTED_SQL = """
+WITH f AS (
+  SELECT p[17] AS origin, p[2] AS month, p[9] AS carrier, (p[16] <> 'NA' AND p[16] > '0')::INT AS late
+  FROM (SELECT string_split(line, ',') AS p FROM flight_lines)
+  WHERE len(p) >= 17 AND NOT (p[2] = 'Month' AND p[17] = 'Origin')),
+e AS (SELECT *, avg(late) OVER (PARTITION BY origin, month) AS expected FROM f)
+SELECT carrier, count(*) AS n_flights, sum(late)::BIGINT AS n_delayed, sum(expected) AS expected_delayed,
+       CASE WHEN sum(expected) > 0 THEN sum(late) / sum(expected) END AS ratio
+FROM e GROUP BY carrier
+"""
+
+# Reference SQL (DuckDB) for delay minutes per origin and reported cause.
+DELAY_MINUTES_BY_CAUSE_SQL = r"""
+WITH f AS (
+  SELECT p[17] AS origin, unnest(['carrier', 'weather', 'nas', 'security', 'late_aircraft']) AS cause,
+         trim(unnest([p[25], p[26], p[27], p[28], p[29]]), E' \r') AS txt
+  FROM (SELECT string_split(line, ',') AS p FROM flight_lines)
+  WHERE len(p) >= 17 AND NOT (p[2] = 'Month' AND p[17] = 'Origin')),
+v AS (SELECT origin, cause,
+             CASE WHEN regexp_full_match(txt, '[+-]?[0-9]+(\.[0-9]+)?') THEN ltrim(txt, '+')::DOUBLE END AS v FROM f),
+s AS (SELECT origin, cause, count(*) FILTER (v > 0) AS n_flights, coalesce(sum(v), 0) AS minutes FROM v GROUP BY ALL)
+SELECT origin, cause, n_flights::BIGINT AS n_flights, minutes,
+       minutes / nullif(sum(minutes) OVER (PARTITION BY origin), 0) AS share
+FROM s
+"""
+
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "flight_lines").select("source_file", "line_no", "line")
@@ -186,3 +216,44 @@ def approx_delay_quantiles_origin(spark: SparkSession, tables_dir: str) -> DataF
 def approx_distinct_tails_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate number of distinct tail numbers departing from each origin."""
     return ops.distinct_tails(_lines(spark, tables_dir))
+
+
+def carrier_delay_vs_expected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which carriers depart late more often than the airports and months they fly from explain."""
+    return ops.carrier_delays(_lines(spark, tables_dir))
+
+
+def delay_minutes_by_cause(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay minutes per origin airport and reported cause, with the cause's share."""
+    return ops.delay_causes(_lines(spark, tables_dir))
+
+
+def flight_table_build(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Load the raw lines into a typed flight table without repeats, stored by year and month.
+
+    The table lies under ``<output>/flights``.  Rows of a month are brought
+    together before the write, large months in several parts, so folders hold
+    few files.
+    """
+    flights = ops.typed_flights(_lines(spark, tables_dir))
+    with job_output(spark, "flight_table_build", output) as out:
+        flights.hint("rebalance", "year", "month").write.partitionBy("year", "month").parquet(out.stage("flights"))
+    return spark.read.schema(flights.schema).parquet(out.done("flights")).select(*flights.columns)
+
+
+def delay_reports_from_folder(spark: SparkSession, paths: str | Sequence[str], output: str | None = None) -> DataFrame:
+    """Both delay reports from a folder of on-time CSV files.
+
+    One scan, in which large files are read by several tasks.  The text reports
+    lie under ``<output>/origin`` and ``<output>/origin_month``; returns their
+    rows as ``report, origin, month, n_flights, n_delayed, pct_delayed``.
+    """
+    with job_output(spark, "delay_reports", output) as out:
+        ops.delay_rate(ops.parse_flights(read_splittable_lines(spark, paths))).write.parquet(out.stage("rates"))
+        by_month = spark.read.parquet(out.stage("rates"))
+        ops.report_lines(by_month, ops.report_key()).write.text(out.stage("origin_month"))
+        ops.report_lines(ops.pooled_rates(by_month), F.col("origin")).write.text(out.stage("origin"))
+    by_month = spark.read.parquet(out.done("rates"))
+    columns = ["report", "origin", "month", "n_flights", "n_delayed", "pct_delayed"]
+    by_origin = ops.pooled_rates(by_month).withColumns({"report": F.lit("origin"), "month": F.lit(None).cast("string")})
+    return by_month.withColumn("report", F.lit("origin_month")).select(columns).unionByName(by_origin.select(columns))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions import stored_text as st
 from tessera.operators import postings as po
 from tessera.operators import similarity as si
-from tessera.plans import text_jobs
+from tessera.plans import text_jobs, text_sql
 from tessera.plans.common import job_output, table
 from tessera.sources import files, stored
 
@@ -223,3 +223,24 @@ def similarity_from_snappy_index(spark: SparkSession, tables_dir: str) -> DataFr
     """Whole similarity job over the stored Snappy Parquet index, scores stored with Snappy."""
     return _similarity_from_store(spark, table(spark, tables_dir, "index_store", spread_small=False),
                                   "parquet_snappy")
+
+
+ARCHIVE_MATCHES = 10
+
+# Reference SQL (DuckDB) for each current document's ten most similar documents of the stored index.
+ARCHIVE_MATCHES_SQL = "WITH post AS (" + text_sql.TF_POSTINGS_SQL + "), stored AS (" + INDEX_STORE_SCAN_SQL + """),
+archive AS (SELECT term, doc_id, sum(weight) AS w FROM stored WHERE weight IS NOT NULL GROUP BY term, doc_id),
+s AS (SELECT p.doc_id, a.doc_id AS archive_id, sum(p.weight * a.w) AS similarity
+      FROM post p JOIN archive a ON p.term = a.term GROUP BY p.doc_id, a.doc_id)
+SELECT doc_id, row_number() OVER (PARTITION BY doc_id ORDER BY round(similarity, 15) DESC, archive_id)::INT AS rank,
+       archive_id, similarity
+FROM s QUALIFY rank <= 10
+"""
+
+
+def archive_matches_per_document(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document of the current corpus, its ten most similar documents of an archive
+    known only by its stored index."""
+    archive = index_store_scan(spark, tables_dir)
+    found = si.best_weighted_matches(text_jobs.tf_postings(spark, tables_dir), archive, ARCHIVE_MATCHES)
+    return found.withColumnRenamed("match_id", "archive_id")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import stop_words as sw
+from tessera.functions import text as tx
 from tessera.operators import corpus as co
 from tessera.operators import ordering
 from tessera.operators import postings as po
@@ -313,3 +314,13 @@ def top_partners_per_document(spark: SparkSession, tables_dir: str) -> DataFrame
     """Each document's three most similar partners (stored word list), ranked; the
     bounded form of a full score row per document."""
     return si.top_partners(_tf_postings(spark, tables_dir), TOP_PARTNERS)
+
+
+KEYWORDS = 10
+
+
+def document_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten terms that most set each document apart from the rest of the corpus."""
+    counts = files.materialize(spark, _split_counts(spark, tables_dir), "split_counts")
+    paths = table(spark, tables_dir, "corpus_files", spread_small=False).select(tx.doc_id_from_path("path").alias("doc_id"))
+    return tk.keywords(counts, paths.distinct().count(), stop_table(spark, tables_dir), KEYWORDS)

@@ -260,3 +260,16 @@ SELECT doc_id, row_number() OVER (PARTITION BY doc_id ORDER BY similarity DESC,
 FROM both_ways
 QUALIFY rank <= 3
 """
+
+# Each document's ten terms of highest term frequency times ln(documents / documents with the term).
+DOCUMENT_KEYWORDS_SQL = "WITH counts AS (" + TERM_COUNTS_SPLIT_SQL + """),
+total AS (SELECT count(DISTINCT regexp_extract(path, '[^/]*$')) AS n_docs FROM corpus_files),
+lengths AS (SELECT doc_id, sum(n) AS len FROM counts GROUP BY doc_id),
+dfs AS (SELECT term, count(*) AS df FROM counts GROUP BY term),
+scored AS (
+  SELECT doc_id, term, round(n / len * ln(n_docs / df), 12) AS score
+  FROM counts JOIN lengths USING (doc_id) JOIN dfs USING (term), total
+  WHERE NOT regexp_full_match(term, '[0-9]+') AND term NOT IN (SELECT word FROM stop_words))
+SELECT doc_id, row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, term)::INT AS rank, term, score
+FROM scored WHERE score > 0 QUALIFY rank <= 10
+"""

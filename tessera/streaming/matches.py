@@ -61,13 +61,15 @@ def run_new_document_matches(spark: SparkSession, source: str, root: str, stop_w
         postings = po.tf_postings(sc.current_counts(spark, root), vocab)
         found = earlier_matches(postings, arrivals(spark, root), touched, k)
         logs.write_batch(spark, found, f"{root}/matches", batch_id)
+        logs.write_batch(spark, touched, f"{root}/scored", batch_id)
 
     sc.ingest_corpus(spark, source, root, stop_words, None, max_files_per_trigger, on_batch)
     return current_matches(spark, root)
 
 
 def current_matches(spark: SparkSession, root: str) -> DataFrame:
-    """Each document's matches from the newest batch that scored it."""
+    """Each document's matches from the newest batch that scored it (none if that batch found none)."""
     log = logs.read_log(spark, f"{root}/matches", MATCH_SCHEMA)
-    newest = log.groupBy("doc_id").agg(F.max("batch").alias("batch"))
+    scored = logs.read_log(spark, f"{root}/scored", "doc_id string")
+    newest = scored.groupBy("doc_id").agg(F.max("batch").alias("batch"))
     return log.join(newest, ["doc_id", "batch"], "left_semi").drop("batch")

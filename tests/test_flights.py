@@ -147,3 +147,65 @@ def test_approx_distinct_tails_within_bounds_on_table(spark, sf001):
     for r in jobs.approx_distinct_tails_origin(spark, sf001).collect():
         e = exact[r.origin]
         assert (r.approx_tails == e) if e < 100 else abs(r.approx_tails - e) <= 0.05 * e
+
+
+def flight(month="1", carrier="AA", delay="5", origin="IAH", causes="", year="2006"):
+    """A made-up on-time line of 29 fields; ``causes`` are the last five."""
+    f = [year, month, "3", "4", "x", "0930", "x", "x", carrier, "12", "N1", "x", "x", "x", "-3.0", delay, origin, "ORD",
+         "925", "x", "x", "0", "x", "x"]
+    return ",".join(f + (causes or "NA,NA,NA,NA,NA").split(","))
+
+
+def as_lines(spark, texts):
+    return spark.createDataFrame([("f.csv", i, t) for i, t in enumerate(texts)],
+                                 "source_file string, line_no long, line string")
+
+
+def test_carriers_against_their_airports_and_months(spark):
+    lines = as_lines(spark, [flight(carrier="AA"), flight(carrier="AA"), flight(carrier="BB", delay="0"),
+                             flight(carrier="BB"), flight(carrier="CC", delay="0", origin="SFO"), "short"])
+    got = {r.carrier: tuple(r)[1:] for r in ops.carrier_delays(lines).collect()}
+    assert got == {"AA": (2, 2, 1.5, 2 / 1.5), "BB": (2, 1, 1.5, 1 / 1.5), "CC": (1, 0, 0.0, None)}
+
+
+def test_delay_minutes_per_cause(spark):
+    lines = as_lines(spark, [flight(causes="+10, 5.5 ,NA,,4\r"), flight(causes="0.5,1e3,-4,x,4"), flight(origin="SFO")])
+    got = {(r.origin, r.cause): (r.n_flights, r.minutes, r.share) for r in ops.delay_causes(lines).collect()}
+    assert len(got) == 10 and got["SFO", "nas"] == (0, 0.0, None)
+    assert got["IAH", "carrier"] == (2, 10.5, 10.5 / 20)
+    assert got["IAH", "weather"] == (1, 5.5, 5.5 / 20)
+    assert got["IAH", "nas"] == (0, -4.0, -4 / 20)
+    assert got["IAH", "late_aircraft"] == (2, 8.0, 8 / 20)
+
+
+def test_flight_table_holds_each_line_once(spark, tmp_path):
+    tables = str(tmp_path / "t")
+    as_lines(spark, [flight(), flight() + "\r", flight(month="x", delay="NA"), flight(year="99999999999"),
+                     LINES[0], "short"]).write.parquet(f"{tables}/flight_lines.parquet")
+    got = sorted((tuple(r) for r in jobs.flight_table_build(spark, tables, str(tmp_path / "o")).collect()), key=repr)
+    rest = (3, 930, "AA", "12", "N1", "IAH", "ORD")
+    assert got == [(2006, 1, *rest, 5.0, -3.0, 925.0, False, 2), (2006, None, *rest, None, -3.0, 925.0, False, 1),
+                   (None, 1, *rest, 5.0, -3.0, 925.0, False, 1)]
+    with pytest.raises(OutputExistsError):
+        jobs.flight_table_build(spark, tables, str(tmp_path / "o"))
+
+
+def test_delay_reports_from_a_folder_read_one_file_in_several_tasks(spark, tmp_path):
+    from tessera.sources.text_files import read_splittable_lines
+
+    folder = tmp_path / "csv" / "a b"
+    folder.mkdir(parents=True)
+    (folder / "1.csv").write_text("\r\n".join([LINES[0]] + [flight(), flight(delay="0")] * 2000))
+    (tmp_path / "csv" / "2.csv").write_text("\n".join([LINES[0], flight(month="2"), flight(origin="SFO", delay="NA")]))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        assert read_splittable_lines(spark, str(folder)).rdd.getNumPartitions() > 2
+        got = jobs.delay_reports_from_folder(spark, str(tmp_path / "csv"), str(tmp_path / "out"))
+        assert {tuple(r) for r in got.collect()} == {
+            ("origin", "IAH", None, 4001, 2001, 2001 / 4001 * 100), ("origin", "SFO", None, 1, 0, 0.0),
+            ("origin_month", "IAH", "1", 4000, 2000, 50.0), ("origin_month", "IAH", "2", 1, 1, 100.0),
+            ("origin_month", "SFO", "1", 1, 0, 0.0)}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert {r.value for r in spark.read.text(str(tmp_path / "out" / "origin_month")).collect()} == {
+        "IAH month 1\t50.0", "IAH month 2\t100.0", "SFO month 1\t0.0"}

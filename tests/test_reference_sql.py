@@ -2,7 +2,7 @@
 
 import pytest
 
-from tessera.plans import index_jobs, text_jobs, text_sql
+from tessera.plans import flight_jobs, index_jobs, text_jobs, text_sql
 from tessera.streaming import jobs as stream_jobs
 
 from conftest import assert_same_rows
@@ -42,6 +42,10 @@ CASES = [
     (text_jobs.top_similar_pairs_squash, text_sql.TOP_SIMILAR_PAIRS_SQUASH_SQL),
     (text_jobs.dense_sorted_scores, text_sql.DENSE_SORTED_SCORES_SQL),
     (text_jobs.top_partners_per_document, text_sql.TOP_PARTNERS_PER_DOCUMENT_SQL),
+    (text_jobs.document_keywords, text_sql.DOCUMENT_KEYWORDS_SQL),
+    (index_jobs.archive_matches_per_document, index_jobs.ARCHIVE_MATCHES_SQL),
+    (flight_jobs.carrier_delay_vs_expected, flight_jobs.CARRIER_DELAY_VS_EXPECTED_SQL),
+    (flight_jobs.delay_minutes_by_cause, flight_jobs.DELAY_MINUTES_BY_CAUSE_SQL),
     (index_jobs.index_line_quarantine, index_jobs.INDEX_LINE_QUARANTINE_SQL),
     (index_jobs.index_text_to_parquet, index_jobs.INDEX_TEXT_TO_PARQUET_SQL),
     (index_jobs.index_merge, index_jobs.INDEX_MERGE_SQL),

@@ -142,3 +142,23 @@ def test_newest_version_wins_in_the_hour_the_clocks_go_back(spark, tmp_path):
         assert [r.content for r in sc.current_versions(spark, str(tmp_path / "out")).collect()] == ["newer"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_a_replaced_document_loses_its_old_match(spark, tmp_path):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    from tessera.streaming import matches as sm
+
+    land = tmp_path / "land"
+    land.mkdir()
+    # Made-up deliveries: b first matches a, then is replaced by text that matches nothing.
+    for i, (name, text) in enumerate([("a", "alpha beta"), ("b", "alpha"), ("b", "omega")]):
+        path = str(land / f"{i}.parquet")
+        pq.write_table(pa.table({"path": [f"c/{name}.txt"], "modified_at": [dt.datetime(2020, 1, 1 + i)],
+                                 "content": [text]}), path)
+        os.utime(path, (1_600_000_000 + 100 * i, 1_600_000_000 + 100 * i))
+        vocab = spark.createDataFrame([("alpha",), ("beta",)], "term string")
+        got = sm.run_new_document_matches(spark, str(land), str(tmp_path / "out"), [], vocab).collect()
+        assert [(r.doc_id, r.match_id) for r in got] == ([("b.txt", "a.txt")] if i == 1 else [])

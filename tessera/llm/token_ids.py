@@ -14,7 +14,6 @@ from __future__ import annotations
 import os
 import re
 import struct
-from collections.abc import Callable
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -24,17 +23,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 # The characters with the Unicode property White_Space; Python's rule also counts four separators.
 WHITE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
 SEPARATORS = "\x1c\x1d\x1e\x1f"
-
-
-def _bare_words(text: str) -> list[str]:
-    return _NOT_WHITE(text) if any(c in text for c in SEPARATORS) else text.split()
-
-
-_NOT_WHITE = re.compile(f"[^{WHITE}]+").findall
-CUTS: dict[str, Callable[[str], list[str]]] = {
-    "spaced": re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+").findall,
-    "bare": _bare_words,
-}
+BARE_WORDS = re.compile(f"[^{WHITE}]+").findall
+SPACED_WORDS = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+").findall
 # A word of Latin letters with at most a space before and punctuation after it.  Both kinds of vocabulary
 # split it into these two pieces and merge each by itself.
 LETTERS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
@@ -45,6 +35,54 @@ REMEMBERED = 1_500_000
 LONGEST = 64
 
 
+class _WideSpace(LookupError):
+    """A single space stands beside other white space, so the text can't be cut there."""
+
+
+class _Words(dict):
+    """Ids per word; a word not seen before is encoded when it is looked up."""
+
+    def __init__(self, tokenizer: Tokenizer, alphabet: dict[int, str]) -> None:
+        super().__init__()
+        self._tokenizer, self._model, self._alphabet = tokenizer, tokenizer.model, alphabet
+
+    def _merged(self, letters: str) -> bytes:
+        """Ids of letters, sent straight to the merges, which is much faster than the whole tokenizer."""
+        ids = [t.id for t in self._model.tokenize(letters.translate(self._alphabet))]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _keep(self, word: str, ids: bytes) -> bytes:
+        if len(word) <= LONGEST:
+            self[word] = ids
+        return ids
+
+    def __missing__(self, word: str) -> bytes:
+        simple = SIMPLE.fullmatch(word)
+        if simple is None:
+            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+            return self._keep(word, struct.pack(f"<{len(ids)}I", *ids))
+        return self._keep(word, self[simple[1]] + self[simple[2]] if simple[2] else self._merged(word))
+
+
+class _WordsAfterSpace(_Words):
+    """Ids per word with the space before it, which the keys leave out."""
+
+    def __init__(self, words: _Words) -> None:
+        super().__init__(words._tokenizer, words._alphabet)
+        self._words = words
+
+    def __missing__(self, word: str) -> bytes:
+        simple = SIMPLE.fullmatch(word)
+        if simple is not None:
+            return self._keep(word, self[simple[1]] + self._words[simple[2]] if simple[2] else self._merged(" " + word))
+        if not word.strip(WHITE) or word[0] in WHITE or word[-1] in WHITE:
+            raise _WideSpace
+        first, *rest = SPACED_WORDS(word)
+        if rest:  # words joined by a line break, seldom the same again
+            return b"".join([self[first], *map(self._words.__getitem__, rest)])
+        return self._keep(word, self._words[" " + word])
+
+
 class Encoder:
     """Encodes texts as little-endian unsigned 32-bit ids; special tokens' names are ordinary text.
 
@@ -53,6 +91,8 @@ class Encoder:
     """
 
     def __init__(self, tokenizer: str, cut: str, kept: Broadcast | None = None) -> None:
+        if cut not in ("spaced", "bare"):
+            raise ValueError(f"unknown cut {cut!r}; use 'spaced' or 'bare'")
         self._json, self._cut, self._kept = tokenizer, cut, kept
         self._memory: dict | None = None
 
@@ -69,38 +109,27 @@ class Encoder:
             lower = self._cut == "bare"
             alphabet = {c: signs.pre_tokenize_str(chr(c).lower() if lower else chr(c))[0][0]
                         for c in range(256) if SIMPLE.fullmatch(chr(c)) or c == 32}
-            memory.update(tokenizer=tokenizer, model=tokenizer.model, alphabet=alphabet, words={})
+            words = _Words(tokenizer, alphabet)
+            memory.update(words=words, after_space=_WordsAfterSpace(words))
         return memory
 
-    def _new_word(self, word: str) -> bytes:
-        """Ids of a word not seen before; simple words go straight to the merges, which is much faster."""
-        simple = SIMPLE.fullmatch(word)
-        if simple is None:
-            ids = self._memory["tokenizer"].encode(word, add_special_tokens=False).ids
-        elif simple[2]:
-            return self._word(simple[1]) + self._word(simple[2])
-        else:
-            ids = [t.id for t in self._memory["model"].tokenize(word.translate(self._memory["alphabet"]))]
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def _word(self, word: str) -> bytes:
-        known = self._memory["words"]
-        ids = known.get(word)
-        if ids is None:
-            ids = self._new_word(word)
-            if len(word) <= LONGEST:
-                known[word] = ids
-        return ids
-
     def encode(self, text: str | None) -> bytes:
         self._memory = self._memory or self._open()
-        if len(self._memory["words"]) > REMEMBERED:
-            self._memory["words"].clear()
-        words = CUTS[self._cut](text or "")
-        ids = list(map(self._memory["words"].get, words))
-        if None in ids:
-            ids = [self._word(word) if known is None else known for word, known in zip(words, ids)]
-        return b"".join(ids)
+        words, after_space = self._memory["words"], self._memory["after_space"]
+        if len(words) + len(after_space) > REMEMBERED:
+            words.clear()
+            after_space.clear()
+        text = text or ""
+        if self._cut == "bare":
+            cut = BARE_WORDS(text) if any(c in text for c in SEPARATORS) else text.split()
+            return b"".join(map(words.__getitem__, cut))
+        first, *rest = text.split(" ")
+        try:
+            if first and first[-1] in WHITE:
+                raise _WideSpace
+            return b"".join([*map(words.__getitem__, SPACED_WORDS(first)), *map(after_space.__getitem__, rest)])
+        except _WideSpace:
+            return b"".join(map(words.__getitem__, SPACED_WORDS(text)))
 
     def largest_id(self) -> int:
         return Tokenizer.from_str(self._json).get_vocab_size() - 1

@@ -78,6 +78,13 @@ def doc_lengths(current: DataFrame, split_counts: DataFrame, squash_counts: Data
                     F.coalesce("len_squash", F.lit(0)).cast("long").alias("len_squash")))
 
 
+def squash_lengths(current: DataFrame, squash_counts: DataFrame) -> DataFrame:
+    """``doc_id, len_squash`` for every document, tokenless ones included."""
+    lengths = squash_counts.groupBy("doc_id").agg(F.sum("n").alias("len_squash"))
+    return (current.select("doc_id").distinct().join(lengths, "doc_id", "left")
+            .select("doc_id", F.coalesce("len_squash", F.lit(0)).cast("long").alias("len_squash")))
+
+
 def doc_term_lists(counts: DataFrame) -> DataFrame:
     """Each document's ``(term, n)`` entries as one array sorted by term."""
     return (counts.groupBy("doc_id")

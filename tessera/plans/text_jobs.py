@@ -83,8 +83,7 @@ def _squash_postings(spark, tables_dir) -> tuple[DataFrame, DataFrame]:
     """
     cur = current_corpus(spark, tables_dir)
     squash = files.materialize(spark, tk.squash_term_counts(cur), "squash_counts")
-    split = tk.split_term_counts(co.corpus_lines(cur), stop_list(spark, tables_dir))
-    lengths = tk.doc_lengths(cur, split, squash)
+    lengths = tk.squash_lengths(cur, squash)
     vocab = vo.top_vocabulary(squash, stop_table(spark, tables_dir), VOCABULARY_SIZE, "max")
     post = po.postings_with_lengths(squash, lengths, "len_squash", F.broadcast(vocab.select("term")))
     return post, lengths
@@ -169,7 +168,7 @@ def vocabulary_file_build(spark: SparkSession, tables_dir: str, output: str | No
         lines.write.parquet(out.stage("ranked"))
         ranked = spark.read.parquet(out.stage("ranked"))
         # At most the vocabulary size (a top-k cut): one ordered text file.
-        ranked.orderBy("rank").select(F.col("line").alias("value")).coalesce(1).write.text(out.stage("words"))
+        ranked.coalesce(1).sortWithinPartitions("rank").select(F.col("line").alias("value")).write.text(out.stage("words"))
     return spark.read.parquet(out.done("ranked"))
 
 
@@ -194,9 +193,8 @@ def dense_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A squash weight for every document and every peak-vocabulary term, zeros included."""
     cur = current_corpus(spark, tables_dir)
     squash = files.materialize(spark, tk.squash_term_counts(cur), "squash_counts")
-    split = tk.split_term_counts(co.corpus_lines(cur), stop_list(spark, tables_dir))
     vocab = vo.top_vocabulary(squash, stop_table(spark, tables_dir), VOCABULARY_SIZE, "max")
-    return po.dense_index(tk.doc_lengths(cur, split, squash), squash, vocab)
+    return po.dense_index(tk.squash_lengths(cur, squash), squash, vocab)
 
 
 # ---------------------------------------------------------------- similarity
@@ -278,8 +276,7 @@ def corpus_similarity_report(spark: SparkSession, tables_dir: str, output: str |
     """
     cur = current_corpus(spark, tables_dir)
     squash = files.materialize(spark, tk.squash_term_counts(cur), "squash_counts")
-    split = tk.split_term_counts(co.corpus_lines(cur), stop_list(spark, tables_dir))
-    lengths = files.materialize(spark, tk.doc_lengths(cur, split, squash), "doc_lengths")
+    lengths = files.materialize(spark, tk.squash_lengths(cur, squash), "doc_lengths")
     vocab = files.materialize(spark, vo.top_vocabulary(squash, stop_table(spark, tables_dir), VOCABULARY_SIZE,
                                                        "max"), "vocabulary")
     post = po.postings_with_lengths(squash, lengths, "len_squash", F.broadcast(vocab.select("term")))

@@ -3,15 +3,22 @@
 Every document's token ids, closed by an end id, are cut into pieces of at
 most ``length`` ids that fill sequences without gaps.  Full windows of long
 documents become sequences of their own.  What is left of each document is
-dealt by a hash over shards; in each shard a BM25 inverted index over the
+dealt over shards by its content; in each shard a BM25 inverted index over the
 token ids returns, for a seed document, the unused neighbours in order of
 score, and these fill the seed's window.  The last neighbour is cut where the
 window ends and its rest seeds the next window, so only the last sequence of a
 shard is padded.
 
-Document frequencies and the mean length are counted over all documents.  A
-shard holds a bounded number of documents, each with fewer than ``length``
-ids, whatever the corpus looks like.
+Shards are ranges of a key made of the document's two first terms in one random
+order of all terms, in which rare terms tend to come early (a weighted min-hash).
+Two documents share the first term with a probability equal to the part of their
+terms, weighted by rarity, that they have in common, however large the corpus
+is.  Where more documents share a term than a shard holds, the second term
+divides them, and after it a hash, so copies of one text fill several shards.
+
+Document frequencies and the mean length are counted over all documents.  The
+ranges are cut from a sample of the keys: a shard holds about ``docs_per_shard``
+documents, each with fewer than ``length`` ids, whatever the corpus looks like.
 """
 
 from __future__ import annotations
@@ -39,6 +46,10 @@ K1, B = 1.2, 0.75
 ROWS = 1000
 ID = np.dtype("<u4")
 SHARD_BITS = 36
+# Bits of each term's place in a shard key; a hash fills the rest.
+PLACE_BITS = 20
+# Keys sampled for each shard to find where it ends.
+KEYS_PER_SHARD = 100
 PIECE = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
          "sequence_id long, offset long")
 
@@ -97,6 +108,24 @@ def term_statistics(tokens: DataFrame) -> TermStatistics:
                           max(1.0, (ids or 0) / ID.itemsize / max(1, docs)))
 
 
+def term_places(idf: np.ndarray) -> np.ndarray:
+    """Every term's place in a fixed random order; a term comes first among others in proportion to its weight."""
+    draws = np.random.Generator(np.random.PCG64(0)).exponential(size=len(idf))
+    places = np.empty(len(idf), np.int64)
+    places[np.argsort(draws / np.maximum(idf, 1e-9), kind="stable")] = np.arange(len(idf))
+    return np.minimum(places, (1 << PLACE_BITS) - 2)
+
+
+def shard_key(ids: np.ndarray, places: np.ndarray, tie: int) -> int:
+    """The places of the document's two first terms, then bits of ``tie``; documents alike in content lie close."""
+    none = (1 << PLACE_BITS) - 1
+    own = places[ids]
+    first = int(own.min(initial=none))
+    second = int(own[own != first].min(initial=none))
+    rest = 63 - 2 * PLACE_BITS
+    return (first << PLACE_BITS | second) << rest | tie & (1 << rest) - 1
+
+
 class Bm25Shard:
     """An inverted index from token id to (document, BM25 weight) over one shard."""
 
@@ -161,7 +190,21 @@ def pack(docs: DataFrame, encoder: Encoder, length: int = LENGTH, end_id: int =
     spark = docs.sparkSession
     tokens = materialize(spark, tokenized(docs, encoder, length, end_id), "packing-tokens")
     statistics = term_statistics(tokens)
-    shards = max(1, -(-tokens.count() // docs_per_shard))
+    count = tokens.count()
+    shards = max(1, -(-count // docs_per_shard))
+    places = term_places(statistics.idf)
+
+    def keys(rests: pd.Series, ties: pd.Series) -> pd.Series:
+        return pd.Series([shard_key(np.frombuffer(r, ID), places, t) for r, t in zip(rests, ties)], dtype="int64")
+
+    tie = F.xxhash64("doc_id", "rest")
+    one_in = max(1, docs_per_shard // KEYS_PER_SHARD)
+    sample = np.sort(np.array([r[0] for r in tokens.where(F.pmod(F.shiftright(tie, 32), F.lit(one_in)) == 0)
+                               .select(F.pandas_udf(keys, "long")("rest", tie)).collect()], np.int64))
+    ends = sample[np.arange(1, shards) * len(sample) // shards] if len(sample) else sample
+
+    def shard_of(rests: pd.Series, ties: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(ends, keys(rests, ties), side="right"), dtype="int64")
 
     def fill(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["doc_id", "doc_tokens"], kind="stable")
@@ -180,8 +223,7 @@ def pack(docs: DataFrame, encoder: Encoder, length: int = LENGTH, end_id: int =
                 windows += 1
         return pd.DataFrame(rows, columns=[c.split()[0] for c in PIECE.split(", ")])
 
-    shard = F.pmod(F.xxhash64("doc_id", "rest"), F.lit(shards))
-    return tokens.withColumn("shard", shard).groupBy("shard").applyInPandas(fill, PIECE)
+    return tokens.withColumn("shard", F.pandas_udf(shard_of, "long")("rest", tie)).groupBy("shard").applyInPandas(fill, PIECE)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

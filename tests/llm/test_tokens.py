@@ -85,6 +85,25 @@ def test_a_seed_is_packed_with_its_most_similar_document():
     assert windows == {0: [0, 2], 1: [1, 3]} or windows == {0: [0, 2], 1: [3, 1]}
 
 
+def test_similar_documents_share_sequences_in_a_corpus_of_many_shards(spark):
+    rng = random.Random(6)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = ["".join(rng.choice(letters) for _ in range(6)) for _ in range(4000)]
+    # 100 subjects with words of their own; eight documents each, which share most of them, and 400 copies of one text.
+    rows = [(i, " ".join(rng.sample(words[i % 100 * 40:i % 100 * 40 + 40], 32))) for i in range(800)]
+    rows += [(i, " ".join(words[:32])) for i in range(1000, 1400)]
+    pieces = packing.pack(spark.createDataFrame(rows, DOCS), file_encoder(spark, "byte_bpe_50k.json", "spaced"),
+                          length=512, docs_per_shard=20).collect()
+    sequences, shards = {}, {}
+    for p in pieces:
+        shards.setdefault(p.sequence_id >> packing.SHARD_BITS, set()).add(p.doc_id)
+        if p.doc_id < 800:
+            sequences.setdefault(p.sequence_id, set()).add(p.doc_id)
+    together = {d for s in sequences.values() for d in s if any(d != e and d % 100 == e % 100 for e in s)}
+    assert len(together) > 400
+    assert len(shards) >= 50 and max(map(len, shards.values())) <= 40
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = [(i, [float(x) for x in rng.normal(0, 0.2, 12).round(1)]) for i in range(300)]

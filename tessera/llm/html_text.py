@@ -7,12 +7,15 @@ are the terminal capacities of a graph; neighbouring blocks, and blocks under
 the same parent, are joined by smoothness edges.  The minimum cut labels all
 blocks at the least total cost, so a short paragraph between long ones stays
 and a wordy notice inside a menu goes.
+
+A form or a class name can also wrap the whole page, and then says nothing about
+the text in it.  Such wrappers are found on a first reading and passed over.
 """
 
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -45,6 +48,8 @@ OTHER_NAMES = re.compile(
     r"notices?|alert|popup|modal|comments?|replies|respond|discussion|disqus|share|sharing|social|related|recommended|"
     r"newsletter|subscribe|signup|login|search|breadcrumbs?|pagination|pager|tags|widget|copyright|legal|toolbar)"
     r"(?:$|[-_\s])")
+# Before such a name stands what the page has or lacks, not what the element is: has-sidebar, no-comments.
+FEATURE_NAMES = re.compile(r"(?:^|(?<=[-_\s]))(?:has|have|no|not|with|without)[-_][^\s]*")
 # Cost units: a telling container, the links' share, and text length; then the two kinds of edges.
 CONTAINER, LINKS, WORDS = 6.0, 4.0, 2.0
 ADJACENT, SIBLING = 0.5, 1.0
@@ -58,12 +63,21 @@ class Block(NamedTuple):
 
 
 class _Reader(HTMLParser):
-    """Collects blocks; the stack holds (tag, container label, element number, hidden)."""
+    """Collects blocks; the stack holds (tag, container label, element number, hidden, possible wrappers).
+
+    Forms and elements with a telling name are possible wrappers, as long as no
+    other boilerplate element is around them.  Those in ``wrappers`` get no label.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
+        self.wrappers = wrappers
         self.blocks: list[Block] = []
-        self.stack: list[tuple[str, int, int, bool]] = [("", 0, 0, False)]
+        # Per block: the possible wrappers around it, None inside other boilerplate.
+        self.around: list[tuple[int, ...] | None] = []
+        self.forms: set[int] = set()
+        self.with_article: set[int] = set()
+        self.stack: list[tuple[str, int, int, bool, tuple[int, ...] | None]] = [("", 0, 0, False, ())]
         self.elements = 0
         self.parts: list[str] = []
         self.link_parts: list[str] = []
@@ -71,7 +85,8 @@ class _Reader(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            label, parent = next((x[1:3] for x in reversed(self.stack) if x[0] not in INLINE))
+            _, label, parent, _, around = next(x for x in reversed(self.stack) if x[0] not in INLINE)
+            self.around.append(around)
             self.blocks.append(Block(text, len(" ".join("".join(self.link_parts).split())) / len(text), label, parent))
         self.parts.clear()
         self.link_parts.clear()
@@ -92,14 +107,23 @@ class _Reader(HTMLParser):
         if tag == "body":  # an unclosed head ends here
             self.stack = [x for x in self.stack if x[0] != "head"]
         self.elements += 1
-        _, label, _, hidden = self.stack[-1]
-        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
+        _, label, _, hidden, around = self.stack[-1]
+        names = "" if tag in ("html", "body") else " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
+        names = FEATURE_NAMES.sub("", names)
         title = tag == "header" and label == 1  # an article's own heading
-        if tag in OTHER_TAGS and not title or OTHER_NAMES.search(names) or any(k == "hidden" for k, _ in attrs):
+        if tag in OTHER_TAGS and tag != "form" and not title or any(k == "hidden" for k, _ in attrs):
+            label, around = -1, None
+        elif (tag == "form" or OTHER_NAMES.search(names)) and self.elements not in self.wrappers:
             label = -1
-        elif label >= 0 and (tag in CONTENT_TAGS or CONTENT_NAMES.search(names)):
-            label = 1
-        self.stack.append((tag, label, self.elements, hidden or tag in HIDDEN))
+            if around is not None:
+                around = *around, self.elements
+            if tag == "form":
+                self.forms.add(self.elements)
+        elif tag in CONTENT_TAGS or CONTENT_NAMES.search(names):
+            label = 1 if label >= 0 else label
+            if tag in CONTENT_TAGS:
+                self.with_article.update(around or ())
+        self.stack.append((tag, label, self.elements, hidden or tag in HIDDEN, around))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -119,13 +143,38 @@ class _Reader(HTMLParser):
                 self.link_parts.append(data)
 
 
-def read_blocks(html: str) -> list[Block]:
-    """The text blocks of a page in order, white space folded; markup errors never fail."""
-    reader = _Reader()
+    def page_wrappers(self) -> frozenset[int]:
+        """The possible wrappers that hold the page's content.
+
+        These are forms around an article; elements around an article where the page
+        has no content and less text outside of boilerplate; and elements around all
+        text that is not in other boilerplate.
+        """
+        inside: Counter[int] = Counter()
+        total = outside = 0
+        for block, around in zip(self.blocks, self.around):
+            if around is not None:
+                total += len(block.text)
+                outside += 0 if around else len(block.text)
+                inside.update(dict.fromkeys(around, len(block.text)))
+        content = any(b.container > 0 for b in self.blocks)
+        return frozenset(e for e, size in inside.items() if size == total or e in self.with_article and (
+            e in self.forms or not content and size > outside))
+
+
+def _read(html: str, wrappers: frozenset[int] = frozenset()) -> _Reader:
+    reader = _Reader(wrappers)
     reader.feed(html)
     reader.close()
     reader.end_block()
-    return reader.blocks
+    return reader
+
+
+def read_blocks(html: str) -> list[Block]:
+    """The text blocks of a page in order, white space folded; markup errors never fail."""
+    reader = _read(html)
+    wrappers = reader.page_wrappers()
+    return _read(html, wrappers).blocks if wrappers else reader.blocks
 
 
 def content_preference(block: Block) -> float:

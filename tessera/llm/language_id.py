@@ -26,8 +26,9 @@ from tessera.sources.tables import table_path
 
 PROFILE_SIZE = 400
 UNKNOWN = "und"
-# A text below this score shares next to nothing with a language; prose scores 0.4 and more.
-LEAST_SCORE = 0.05
+# Texts in a learned language score 0.41 and more; most texts in other languages of the same script, and random
+# letters, stay below 0.3.  A single word of two letters can fall below it in any language.
+LEAST_SCORE = 0.35
 # Counts held per language and task before equal n-grams are merged.
 MERGE_AT = 500_000
 

@@ -1,8 +1,11 @@
 """Benchmark passages inside documents, found by q-gram filtering and banded alignment.
 
 Benchmark items are cut into passages of ``PASSAGE`` folded characters (lower
-case letters and digits, everything else one space) that overlap by half, so a
-leak need not hold a whole item.  A passage of length m with at most k edits
+case letters and digits, everything else one space) that overlap by half, and
+into short ones of ``EXCERPT`` characters that start every ``STRIDE``, so a leak
+need not hold a whole item: any excerpt of ``EXCERPT + STRIDE`` characters holds
+a short passage, wherever it starts.  Short passages may have half as many edits
+for their length, as common phrases come close to them.  A passage of length m with at most k edits
 shares at least ``m - q + 1 - k q`` of its q-grams with the text it was copied
 to, all of them on diagonals (text position minus passage position) at most k
 apart.  The operator
@@ -31,9 +34,10 @@ from tessera.sources.tables import table_path
 
 Q = 8
 PASSAGE = 120
+EXCERPT, STRIDE = 60, 15
 MIN_PASSAGE = 32
 EDIT_RATE = 0.1
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 3_000_000
 # Folded characters of documents searched at once; longer texts are cut with an overlap.
 SEARCH_CHARS = 1_000_000
 FILTER_BITS = 22
@@ -63,14 +67,18 @@ class PassageIndex:
         self.table = fold_table(True)
         self.items: list[int] = []
         self.passages: list[np.ndarray] = []
+        rates: list[float] = []
         for item_id, text in items:
             codes, _ = folded(text or "", self.table)
-            last = max(0, len(codes) - PASSAGE)
-            for start in sorted({*range(0, last, PASSAGE // 2), last}) if len(codes) >= MIN_PASSAGE else []:
-                self.items.append(item_id)
-                self.passages.append(codes[start:start + PASSAGE])
+            for size, stride, least, rate in ((PASSAGE, PASSAGE // 2, MIN_PASSAGE, edit_rate),
+                                              (EXCERPT, STRIDE, EXCERPT + 1, edit_rate / 2)):
+                last = max(0, len(codes) - size)
+                for start in sorted({*range(0, last, stride), last}) if len(codes) >= least else []:
+                    self.items.append(item_id)
+                    self.passages.append(codes[start:start + size])
+                    rates.append(rate)
         lengths = np.array([len(p) for p in self.passages], np.int64)
-        self.budget = np.minimum((lengths * edit_rate).astype(np.int64), (lengths - Q) // Q)
+        self.budget = np.minimum((lengths * np.array(rates)).astype(np.int64), (lengths - Q) // Q)
         self.least = lengths - Q + 1 - self.budget * Q
         self.band = int(self.budget.max(initial=0)) + 1
         hashes = np.concatenate([gram_hashes(p) for p in self.passages] or [np.empty(0, np.uint64)])
@@ -190,7 +198,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_RA
     """One row per document and benchmark item that it holds a passage of.
 
     ``start`` and ``end`` (code points, end exclusive) cover all passages found of
-    the item, ``edits`` is the count of the closest one.  Null and empty texts match
+    the item, ``edits`` is the count of the closest one.  Every verbatim excerpt of
+    ``EXCERPT + STRIDE`` folded characters is found.  Null and empty texts match
     nothing; items under ``MIN_PASSAGE`` folded characters are too short to tell a
     leak and are left out; repeated rows give repeated results.
     """

@@ -87,11 +87,36 @@ def _named(kind: int, spans: Column) -> Column:
     return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(kind).alias("kind"), s["end"].alias("end")))
 
 
+def _random_strings(text: Column) -> Column:
+    """Spans of the random part of every candidate in the text that has one."""
+    runs = F.zip_with(positions(gaps(text, CANDIDATE), matches(text, CANDIDATE)), matches(text, CANDIDATE),
+                      lambda s, m: F.struct(s["start"].alias("start"), random_part(m).alias("part")))
+    return F.transform(F.filter(runs, lambda r: r["part"]["first"].isNotNull()), lambda r: F.struct(
+        (r["start"] + r["part"]["first"]).alias("start"), F.lit(len(KINDS)).alias("kind"),
+        (r["start"] + r["part"]["last"] + WINDOW).alias("end")))
+
+
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of the spans, which are sorted by start."""
+    def blank(acc: Column, s: Column) -> Column:
+        start, end = F.greatest(acc["at"], s["start"]), F.greatest(acc["at"], s["end"])
+        return F.struct(end.alias("at"), F.concat(acc["text"], F.substring(text, acc["at"] + 1, start - acc["at"]),
+                                                  F.repeat(F.lit(" "), end - start)).alias("text"))
+
+    return F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), blank, lambda acc: F.concat(
+        acc["text"], F.substring(text, acc["at"] + 1, F.char_length(text))))
+
+
+def _touches(spans: str, r: Column) -> Column:
+    return F.exists(spans, lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"]))
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with ``base`` and ``spans``: arrays of ``struct(start, kind, end)`` in text order.
 
     ``kind`` numbers the three patterns from 0, and 3 is a random string outside
-    of them.  ``base`` holds the patterns' matches only.  Null and empty texts have
+    of them: where one runs into a pattern's match, what lies beside the match is
+    judged by itself.  ``base`` holds the patterns' matches only.  Null and empty texts have
     empty arrays.
     """
     none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
@@ -105,13 +130,11 @@ def find_secrets(docs: DataFrame) -> DataFrame:
             found = F.filter(sized, lambda s: s["size"] >= SHORTEST_VALUE)
         out = out.withColumn(f"_{name}", F.when(text.rlike(SIGNS[name]), _named(kind, found)).otherwise(none))
     out = out.withColumn("base", F.array_sort(F.concat(*(f"_{k[0]}" for k in KINDS))))
-    runs = F.zip_with(positions(gaps(text, CANDIDATE), matches(text, CANDIDATE)), matches(text, CANDIDATE),
-                      lambda s, m: F.struct(s["start"].alias("start"), random_part(m).alias("part")))
-    random = F.transform(F.filter(runs, lambda r: r["part"]["first"].isNotNull()), lambda r: F.struct(
-        (r["start"] + r["part"]["first"]).alias("start"), F.lit(len(KINDS)).alias("kind"),
-        (r["start"] + r["part"]["last"] + WINDOW).alias("end")))
-    out = out.withColumn("_random", F.when(text.rlike(CANDIDATE), random).otherwise(none))
-    new = F.filter("_random", lambda r: ~F.exists("base", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
+    out = out.withColumn("_random", F.when(text.rlike(CANDIDATE), _random_strings(text)).otherwise(none))
+    out = out.withColumn("_mixed", F.filter("_random", lambda r: _touches("base", r)))
+    out = out.withColumn("_beside", F.when(F.size("_mixed") > 0, _blanked(text, F.col("base"))))
+    beside = F.filter(_random_strings(F.col("_beside")), lambda r: _touches("_mixed", r))
+    new = F.concat(F.filter("_random", lambda r: ~_touches("base", r)), F.when(F.size("_mixed") > 0, beside).otherwise(none))
     return (out.withColumn("spans", F.array_sort(F.concat("base", new)))
             .select(*docs.columns, "base", "spans"))
 

@@ -32,11 +32,23 @@ DATES = ((r"[0-9]{4}-[0-9]{2}-[0-9]{2}", "yyyy-MM-dd"), (r"[0-9]{4}/[0-9]{2}/[0-
          (r"[0-9]{2}\.[0-9]{2}\.[0-9]{4}", "dd.MM.yyyy"), (r"[0-9]{2}/[0-9]{2}/[0-9]{4}", "MM/dd/yyyy"))
 SOCIAL = r"[0-9]{3}-[0-9]{2}-[0-9]{4}"
 CARD = r"[0-9](?:[ -]?[0-9]){12,18}"
-PHONE = (r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,5}(?:[ .-]?[0-9]{2,5}){1,4}"
-         r"|\([0-9]{3}\)[ .-]?[0-9]{3}[ .-][0-9]{4}|[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}")
+# Usual groupings of cards: none, four by four, and 4-6-5 or 4-6-4.
+PLAIN_CARD, FOURS = "[0-9]{13,19}", "[0-9]{4}(?:[ -][0-9]{4}){3}"
+GROUPED_CARD = rf"(?:{PLAIN_CARD}|{FOURS}|[0-9]{{4}}[ -][0-9]{{6}}[ -][0-9]{{4,5}})(?![0-9])"
+LOCAL_PHONE = r"[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}"
+# Values that end a card or phone number before them.
+NEXT = rf"(?:{ADDRESS}|{'|'.join(p for p, _ in DATES)}|{SOCIAL}|{PLAIN_CARD})(?![0-9])"
+NEXT_OR_PHONE = rf"(?:{NEXT}|{LOCAL_PHONE}(?![0-9]))"
+# Digits in groups that may hold cards among other numbers.
+CARD_RUN = rf"[0-9](?:(?![ -]{NEXT_OR_PHONE})[ -]?[0-9]){{12,75}}"
+CARDS = rf"{PLAIN_CARD}(?![0-9])|{FOURS}(?=(?:[ -]{FOURS})*(?![ -]?[0-9]))|{CARD_RUN}"
+PHONE = (r"\+1[ .-]?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"
+         rf"|\+[0-9]{{1,3}}[ .-]?(?:\([0-9]{{1,4}}\)[ .-]?)?[0-9]{{2,5}}(?![ .-]{NEXT})[ .-]?[0-9]{{2,5}}"
+         rf"(?:(?![ .-]{NEXT_OR_PHONE})[ .-]?[0-9]{{2,5}}){{0,3}}"
+         rf"|\([0-9]{{3}}\)[ .-]?[0-9]{{3}}[ .-][0-9]{{4}}|{LOCAL_PHONE}")
 # Any value, not inside a longer run of its characters.
 VALUE = (rf"{EMAIL}|(?<![0-9.])(?:{ADDRESS})(?![0-9]|\.[0-9])"
-         rf"|(?<![0-9])(?:{'|'.join(p for p, _ in DATES)}|{SOCIAL}|{CARD}|{PHONE})(?![0-9])")
+         rf"|(?<![0-9])(?:{'|'.join(p for p, _ in DATES)}|{SOCIAL}|{CARDS}|{PHONE})(?![0-9])")
 FIRST_DAY = "1900-01-01"
 # The days of two centuries as a product, the sizes of the network's two halves.
 DAY_HALVES = (229, 319)
@@ -118,6 +130,22 @@ def _card(value: Column, key: str) -> Column:
     return F.when(check_sum(digits) % 10 == 0, F.transform(whole, lambda w: _into_places(w, value))[0])
 
 
+def _cards(run: Column, key: str) -> Column:
+    """The run with every valid card in it replaced: its longest start, or a usual grouping from any group on."""
+    def step(acc: Column, at: Column) -> Column:
+        rest = F.substring(run, at, F.length(run))
+        begins = (at == 1) | ~F.substring(run, at - 1, F.lit(1)).rlike("[0-9]")
+        tried = F.array(F.when(at == 1, F.regexp_extract(rest, f"^{CARD}(?![0-9])", 0)),
+                        F.regexp_extract(rest, f"^{GROUPED_CARD}", 0))
+        new = F.get(F.filter(F.transform(tried, lambda c: F.when(c != "", _card(c, key))), lambda c: c.isNotNull()), F.lit(0))
+        part = F.transform(F.array(F.when(begins, new)), lambda n: F.coalesce(n, F.substring(run, at, F.lit(1))))
+        grown = F.transform(part, lambda p: F.struct((at + F.length(p)).alias("next"), F.concat(acc["out"], p).alias("out")))[0]
+        return F.when(at < acc["next"], acc).otherwise(grown)
+
+    return F.aggregate(F.sequence(F.lit(1), F.length(run)), F.struct(F.lit(1).alias("next"), F.lit("").alias("out")),
+                       step, lambda acc: acc["out"])
+
+
 def _address(value: Column, key: str) -> Column:
     octets = F.transform(F.split(value, r"\."), lambda o: o.cast("long"))
     number = F.aggregate(octets, F.lit(0).cast("long"), lambda a, o: a * 256 + o)
@@ -150,7 +178,7 @@ def pseudonym(value: Column, key: str) -> Column:
              (only(ADDRESS), _address(value, key)),
              *((only(p), _date(value, form, key)) for p, form in DATES),
              (only(SOCIAL), _into_places(permute_text(F.regexp_replace(value, "-", ""), f"{key}|social"), value)),
-             (only(CARD), _card(value, key)), (only(PHONE), _phone(value, key))]
+             (only("[0-9](?:[ -]?[0-9]){12,75}"), _cards(value, key)), (only(PHONE), _phone(value, key))]
     new = reduce(lambda rest, rule: F.when(rule[0], rule[1]).otherwise(rest), reversed(rules), F.lit(None).cast("string"))
     return F.coalesce(new, value)
 

@@ -88,11 +88,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, shard_vectors: int = S
     """``query_id, rank, vec_id, score``: the k best other vectors of every query, ranked from 1.
 
     Both inputs have ``vec_id, weights``.  Rows without an id or weights take no
-    part, and missing trailing components count as 0.  Vectors and queries are
+    part, and missing trailing components count as 0.  An id that occurs more than
+    once is one result: its score is the best over all its vectors, on both sides.  Vectors and queries are
     dealt by hash into shards and blocks of bounded size, and each pair of them
     is searched by itself.
     """
-    vectors, queries = (d.where("vec_id is not null and weights is not null").select("vec_id", "weights")
+    vectors, queries = (d.where("vec_id is not null and weights is not null").select("vec_id", "weights").distinct()
                         for d in (vectors, queries))
     shards = max(1, -(-vectors.count() // shard_vectors))
     blocks = max(1, -(-queries.count() // query_block))
@@ -106,8 +107,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, shard_vectors: int = S
         if len(candidates) and len(asked):
             width = max(candidates["weights"].map(len).max(), asked["weights"].map(len).max(), 1)
             shard = IndexShard(candidates["vec_id"].to_numpy(), _matrix(candidates["weights"], width))
+            # One more, as the query's own id may be among them, and room for ids with several vectors.
+            most = k + 1 + len(candidates) - candidates["vec_id"].nunique()
             for query_id, query in zip(asked["vec_id"], _matrix(asked["weights"], width)):
-                ids, scores = shard.best(query, k + 1)  # one more, as the query's own row may be among them
+                ids, scores = shard.best(query, most)
                 others = ids != query_id
                 found.append(np.stack((np.full(others.sum(), query_id), ids[others], scores[others].astype(np.int64))))
         return pd.DataFrame(np.concatenate(found, axis=1).T, columns=["query_id", "vec_id", "score"])
@@ -115,6 +118,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, shard_vectors: int = S
     found = (cells(vectors, "shard", shards, "block", blocks).groupBy("shard", "block")
              .cogroup(cells(queries, "block", blocks, "shard", shards).groupBy("shard", "block"))
              .applyInPandas(search, FOUND))
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

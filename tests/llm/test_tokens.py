@@ -120,3 +120,11 @@ def test_top_k_equals_brute_force(spark):
         expected |= {(q, n + 1, int(i), int(scores[i])) for n, i in enumerate(best)}
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
     assert vector_search.top_k(rows.limit(0), rows, 5).count() == 0
+
+
+def test_repeated_ids_take_one_rank_each(spark):
+    weights = {1: [[5.0, 0.0]], 2: [[4.0, 1.0]] * 3, 3: [[3.0, 0.0], [1.0, 9.0], [2.0, 0.0]], 4: [[1.0, 1.0]], 5: [[0.0, 1.0]]}
+    rows = spark.createDataFrame([(i, w) for i, ws in weights.items() for w in ws], "vec_id long, weights array<double>")
+    found = vector_search.top_k(rows, rows.where("vec_id in (2, 3)"), 3)
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (2, 1, 1, 20), (2, 2, 3, 13), (2, 3, 4, 5), (3, 1, 1, 15), (3, 2, 2, 13), (3, 3, 4, 10)]

@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Records that a term's postings are dealt over in a bucketed index.
+DOC_BUCKETS = 256
+
 
 def tf_postings(counts: DataFrame, vocab_terms: DataFrame) -> DataFrame:
     """Postings of the vocabulary terms: ``term, doc_id, n, doc_len, weight``.
@@ -39,6 +42,13 @@ def inverted_index(postings: DataFrame) -> DataFrame:
     return postings.groupBy("term").agg(F.map_from_entries(entries).alias("postings"))
 
 
+def bucketed_index(postings: DataFrame, buckets: int = DOC_BUCKETS) -> DataFrame:
+    """``term, postings`` rows, one per term and hash bucket of doc_id, so common terms fill no single row."""
+    entries = F.sort_array(F.collect_list(F.struct("doc_id", "weight")))
+    return (postings.groupBy("term", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).alias("_bucket"))
+            .agg(F.map_from_entries(entries).alias("postings")).drop("_bucket"))
+
+
 def explode_index(index: DataFrame, term_col: str = "term", map_col: str = "postings") -> DataFrame:
     """``term, doc_id, weight`` rows of a stored index (one per map entry)."""
     return index.select(F.col(term_col).alias("term"), F.explode(map_col).alias("doc_id", "weight"))

@@ -165,11 +165,11 @@ def merge_index_rows(old: DataFrame, new: DataFrame) -> DataFrame:
 def index_merge(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Upsert the stored columnar index into the stored text index; store as Snappy Parquet.
 
-    Returns the merged postings ``term, doc_id, weight`` read back from the store.
+    A term has one stored record per hash bucket of its document ids.  Returns the merged postings ``term, doc_id, weight`` read back from the store.
     """
     merged = merge_index_rows(index_text_scan(spark, tables_dir), index_store_scan(spark, tables_dir))
     with job_output(spark, "index_merge", output) as out:
-        stored.write_index(spark, po.inverted_index(merged), out.stage("index"), "parquet_snappy")
+        stored.write_index(spark, po.bucketed_index(merged), out.stage("index"), "parquet_snappy")
     return stored.read_index_rows(spark, out.done("index"), "parquet_snappy")
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import ordering
+from tessera.operators import postings as po
 from tessera.plans import index_jobs, score_jobs
 from tessera.sources import files, stored
 
@@ -103,6 +104,13 @@ def test_odd_score_lines(spark, odd_dir):
     assert_same_rows(score_jobs.sorted_scores(spark, odd_dir), score_jobs.SORTED_SCORES_SQL, odd_dir)
 
 
+def test_bucketed_index_divides_a_common_term(spark):
+    rows = spark.range(5000).selectExpr("'the' AS term", "string(id) AS doc_id", "double(id) AS weight")
+    index = po.bucketed_index(rows, 50)
+    assert index.count() == 50 and index.where("size(postings) > 200").isEmpty()
+    assert po.explode_index(index).exceptAll(rows).isEmpty() and po.explode_index(index).count() == 5000
+
+
 def test_index_merge_prefers_new_side(spark):
     old = spark.createDataFrame([("t", "a", 1.0), ("t", "a", 2.0), ("t", "b", 5.0)], "term string, doc_id string, weight double")
     new = spark.createDataFrame([("t", "a", None), ("u", "c", 4.0)], "term string, doc_id string, weight double")

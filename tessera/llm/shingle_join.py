@@ -72,7 +72,7 @@ def _cells(tokens: np.ndarray) -> np.ndarray:
 def prefix(tokens: np.ndarray, commonness: np.ndarray, order: int, least_percent: int = LEAST_PERCENT) -> np.ndarray:
     """The first tokens of a set under a global order; similar enough sets have one in common."""
     length = len(tokens) - -(-least_percent * len(tokens) // 100) + 1
-    own = _mixed(tokens ^ (_MULTIPLIER * np.uint64(order + 1)))
+    own = _mixed(tokens ^ np.multiply(_MULTIPLIER, np.full(1, order + 1, np.uint64)))
     return tokens[np.lexsort((own, commonness[_cells(tokens)]))[:length]]
 
 

@@ -7,10 +7,10 @@ way, so every order is a further test: a pair is verified only if its prefixes
 meet under all of them.
 
 1. One pass counts all tokens in a table of fixed size, which tells common ones.
-2. The first order's prefixes are the postings of an inverted index.  Texts that
-   share a posting get the smallest id among them as their leader; all texts of
-   one leader form a group, so texts with many postings in common meet once, not
-   once a posting.
+2. The first order's prefixes are the postings of an inverted index.  Texts of
+   similar size that share a posting get the smallest id among them as their
+   leader; all texts of one leader form a group, so texts with many postings in
+   common meet once, not once a posting.
 3. Groups above ``GROUP_TEXTS`` are cut into parts, and each pair of parts is a
    cell by itself.  Within a cell the pairs that pass every order are verified
    exactly, and a spanning set of their links is returned.
@@ -159,15 +159,27 @@ def _candidate_cells(texts: DataFrame, commonness: np.ndarray, shingle_words: in
 
     def postings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [prefix(s, commonness, 0, least_percent) if len(s := shingle_set(t, shingle_words)) else s for t in batch["text"]]
+            sets = [shingle_set(t, shingle_words) for t in batch["text"]]
+            found = [prefix(s, commonness, 0, least_percent) if len(s) else s for s in sets]
+            sizes = np.log([max(len(s), 1) for s in sets]) / step
+            times = [len(f) for f in found]
             yield pd.DataFrame({"token": np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64),
-                                "node": np.repeat(batch["doc_id"].to_numpy(), [len(f) for f in found])})
-
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    index = materialize(texts.sparkSession, texts.mapInPandas(postings, f"token long, node {kind}"), "shingle-postings")
-    shared = (index.groupBy("token").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-              .where("leader < last").drop("last"))
-    members = materialize(texts.sparkSession, index.join(shared, "token").select("leader", "node").distinct(), "shingle-groups")
+                                "size": np.repeat(sizes.astype(np.int32), times), "node": np.repeat(batch["doc_id"].to_numpy(), times)})
+
+    def shared(rows: DataFrame) -> DataFrame:
+        leaders = (rows.groupBy("token").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
+                   .where("leader < last").drop("last"))
+        return rows.join(leaders, "token")
+
+    spark, kind = texts.sparkSession, texts.schema["doc_id"].dataType.simpleString()
+    # Linked sets differ by at most one step in size; a little more allows for rounding.
+    step = np.log(100 / least_percent) * 1.0001 if least_percent < 100 else 1.0
+    index = materialize(spark, texts.mapInPandas(postings, f"token long, size int, node {kind}"), "shingle-postings")
+    met = materialize(spark, shared(index).select("token", "size", "node"), "shared-postings")
+    # Under its own size and the next, a text meets all of its own size and of the sizes beside it.
+    sized = met.select(F.explode(F.array("size", F.col("size") + 1)).alias("size"), "token", "node")
+    members = shared(sized.select(F.xxhash64("token", "size").alias("token"), "node")).select("leader", "node").distinct()
+    members = materialize(spark, members, "shingle-groups")
     parts = members.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / group_texts).cast("int").alias("parts"))
     part, other = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"), F.col("other")
     return (members.join(parts, "leader")

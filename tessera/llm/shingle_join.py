@@ -12,8 +12,10 @@ meet under all of them.
    leader; all texts of one leader form a group, so texts with many postings in
    common meet once, not once a posting.
 3. Groups above ``GROUP_TEXTS`` are cut into parts, and each pair of parts is a
-   cell by itself.  Within a cell the pairs that pass every order are verified
-   exactly, and a spanning set of their links is returned.
+   cell by itself.  Each cell first gets the other orders' prefixes alone, and
+   drops texts that share one with no text of the cell under each order.
+4. The texts that remain are verified exactly, all pairs of a cell, and a
+   spanning set of their links is returned.
 
 Texts with equal sets are merged first and never compared.
 """
@@ -21,7 +23,7 @@ Texts with equal sets are merged first and never compared.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import repeat
 
 import numpy as np
@@ -43,6 +45,7 @@ COUNT_CELLS = 1 << 20
 GROUP_TEXTS = 512
 # Tokens compared at once within a cell.
 TOKEN_STEP = 4096
+CELL = ("leader", "part_a", "part_b")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -95,22 +98,19 @@ def shared_counts(sets: Sequence[np.ndarray]) -> np.ndarray:
     return out
 
 
-def linked_sets(sets: Sequence[np.ndarray], commonness: np.ndarray, least_percent: int = LEAST_PERCENT,
-                orders: int = ORDERS) -> np.ndarray:
-    """Which sets are similar enough, as a symmetric matrix."""
-    sizes = np.array([len(s) for s in sets], np.int64)
-    small, large = np.minimum(sizes[:, None], sizes), np.maximum(sizes[:, None], sizes)
-    competitive = 100 * small >= least_percent * large
-    for order in range(orders):
-        competitive &= shared_counts([prefix(s, commonness, order, least_percent) for s in sets]) > 0
-    np.fill_diagonal(competitive, False)
-    at = np.flatnonzero(competitive.any(axis=1))
-    links = np.zeros_like(competitive)
-    if len(at):
-        common = shared_counts([sets[i] for i in at]).astype(np.int64)
-        union = sizes[at][:, None] + sizes[at] - common
-        links[np.ix_(at, at)] = competitive[np.ix_(at, at)] & (100 * common >= least_percent * union)
-    return links
+def competitive(sizes: np.ndarray, prefixes: Sequence[Sequence[np.ndarray]], least_percent: int = LEAST_PERCENT) -> np.ndarray:
+    """Which pairs of sets have similar sizes and a common prefix token under every order."""
+    found = 100 * np.minimum(sizes[:, None], sizes) >= least_percent * np.maximum(sizes[:, None], sizes)
+    np.fill_diagonal(found, False)
+    for sets in prefixes:
+        found &= shared_counts(sets) > 0
+    return found
+
+
+def linked_sets(sets: Sequence[np.ndarray], least_percent: int = LEAST_PERCENT) -> np.ndarray:
+    """Which sets share enough of their union, as a symmetric matrix."""
+    sizes, common = np.array([len(s) for s in sets], np.int64), shared_counts(sets).astype(np.int64)
+    return (common > 0) & (100 * common >= least_percent * (sizes[:, None] + sizes - common))
 
 
 def _spanning(links: np.ndarray) -> np.ndarray:
@@ -154,32 +154,38 @@ def _counted_sets(docs: DataFrame, shingle_words: int) -> tuple[DataFrame, np.nd
     return stored.where("counts is null").drop("counts"), commonness
 
 
-def _candidate_cells(texts: DataFrame, commonness: np.ndarray, shingle_words: int, least_percent: int, group_texts: int) -> DataFrame:
-    """``leader, part_a, part_b, node``: the cells that each text is compared in."""
+def _prefixes(texts: DataFrame, commonness: np.ndarray, shingle_words: int, least_percent: int, orders: int) -> DataFrame:
+    """``node, size, tokens, others``: set size, first order's prefix, and the further orders' prefixes as 32-bit numbers."""
 
-    def postings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingle_set(t, shingle_words) for t in batch["text"]]
-            found = [prefix(s, commonness, 0, least_percent) if len(s) else s for s in sets]
-            sizes = np.log([max(len(s), 1) for s in sets]) / step
-            times = [len(f) for f in found]
-            yield pd.DataFrame({"token": np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64),
-                                "size": np.repeat(sizes.astype(np.int32), times), "node": np.repeat(batch["doc_id"].to_numpy(), times)})
+            kept = [(d, s) for d, s in zip(batch["doc_id"], (shingle_set(t, shingle_words) for t in batch["text"])) if len(s)]
+            found = [[prefix(s, commonness, order, least_percent) for order in range(orders)] for _, s in kept]
+            if kept:
+                yield pd.DataFrame({"node": [d for d, _ in kept], "size": [len(s) for _, s in kept], "tokens": [f[0].view(np.int64) for f in found],
+                                    "others": [[(p >> np.uint64(32)).astype(np.uint32).tobytes() for p in f[1:]] for f in found]})
+
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return materialize(texts.sparkSession, texts.mapInPandas(
+        measure, f"node {kind}, size long, tokens array<long>, others array<binary>"), "shingle-prefixes")
+
+
+def _cells_of_groups(prefixes: DataFrame, least_percent: int, group_texts: int) -> DataFrame:
+    """``leader, part_a, part_b, node``: the cells that each text is compared in."""
 
     def shared(rows: DataFrame) -> DataFrame:
         leaders = (rows.groupBy("token").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
                    .where("leader < last").drop("last"))
         return rows.join(leaders, "token")
 
-    spark, kind = texts.sparkSession, texts.schema["doc_id"].dataType.simpleString()
     # Linked sets differ by at most one step in size; a little more allows for rounding.
     step = np.log(100 / least_percent) * 1.0001 if least_percent < 100 else 1.0
-    index = materialize(spark, texts.mapInPandas(postings, f"token long, size int, node {kind}"), "shingle-postings")
-    met = materialize(spark, shared(index).select("token", "size", "node"), "shared-postings")
+    index = prefixes.select(F.explode("tokens").alias("token"), F.floor(F.ln("size") / step).cast("int").alias("size"), "node")
+    met = materialize(prefixes.sparkSession, shared(index).select("token", "size", "node"), "shared-postings")
     # Under its own size and the next, a text meets all of its own size and of the sizes beside it.
     sized = met.select(F.explode(F.array("size", F.col("size") + 1)).alias("size"), "token", "node")
     members = shared(sized.select(F.xxhash64("token", "size").alias("token"), "node")).select("leader", "node").distinct()
-    members = materialize(spark, members, "shingle-groups")
+    members = materialize(prefixes.sparkSession, members, "shingle-groups")
     parts = members.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / group_texts).cast("int").alias("parts"))
     part, other = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"), F.col("other")
     return (members.join(parts, "leader")
@@ -189,33 +195,48 @@ def _candidate_cells(texts: DataFrame, commonness: np.ndarray, shingle_words: in
             .select("leader", F.least("part", other).alias("part_a"), F.greatest("part", other).alias("part_b"), "node"))
 
 
-def _links(cells: DataFrame, texts: DataFrame, commonness: np.ndarray, shingle_words: int, least_percent: int, orders: int) -> DataFrame:
-    """``src, dst`` rows that join all linked texts of every cell."""
-    key = ["leader", "part_a", "part_b"]
-
-    def compare(nodes: list, sets: list[np.ndarray]) -> pd.DataFrame:
-        first = _spanning(linked_sets(sets, commonness, least_percent, orders))
-        at = np.flatnonzero(first != np.arange(len(first)))
-        return pd.DataFrame({"src": [nodes[i] for i in first[at]], "dst": [nodes[i] for i in at]})
+def _by_cell(rows: DataFrame, compare: Callable[[tuple, list[tuple]], pd.DataFrame], schema: str) -> DataFrame:
+    """Apply ``compare(cell, rows of the cell)`` to every cell of two rows or more, one cell in memory at a time."""
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Rows come sorted by cell; only the current cell's sets are held.
-        current, nodes, sets = None, [], []
+        current, held = None, []
         for batch in batches:
-            for *cell, node, text in batch.itertuples(index=False, name=None):
-                if cell != current:
-                    if len(nodes) > 1:
-                        yield compare(nodes, sets)
-                    current, nodes, sets = cell, [], []
-                nodes.append(node)
-                sets.append(shingle_set(text, shingle_words))
-        if len(nodes) > 1:
-            yield compare(nodes, sets)
+            for row in batch.itertuples(index=False, name=None):
+                if row[:len(CELL)] != current:
+                    if len(held) > 1:
+                        yield compare(current, held)
+                    current, held = row[:len(CELL)], []
+                held.append(row[len(CELL):])
+        if len(held) > 1:
+            yield compare(current, held)
+
+    return rows.repartition(*CELL).sortWithinPartitions(*CELL).mapInPandas(search, schema)
+
+
+def _competitive_cells(cells: DataFrame, prefixes: DataFrame, least_percent: int) -> DataFrame:
+    """The rows of ``cells`` whose text passes every order with another text of the cell."""
+
+    def compare(cell: tuple, rows: list[tuple]) -> pd.DataFrame:
+        orders = zip(*([np.frombuffer(p, np.uint32) for p in others] for _, _, others in rows))
+        passed = competitive(np.array([size for _, size, _ in rows]), list(orders), least_percent).any(axis=1)
+        nodes = [row[0] for row, ok in zip(rows, passed) if ok]
+        return pd.DataFrame({name: [value] * len(nodes) for name, value in zip(CELL, cell)} | {"node": nodes})
+
+    rows = cells.join(prefixes.select("node", "size", "others"), "node").select(*CELL, "node", "size", "others")
+    return _by_cell(rows, compare, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in cells.select(*CELL, "node").schema))
+
+
+def _links(cells: DataFrame, texts: DataFrame, shingle_words: int, least_percent: int) -> DataFrame:
+    """``src, dst`` rows that join all linked texts of every cell."""
+
+    def compare(cell: tuple, rows: list[tuple]) -> pd.DataFrame:
+        first = _spanning(linked_sets([shingle_set(text, shingle_words) for _, text in rows], least_percent))
+        at = np.flatnonzero(first != np.arange(len(first)))
+        return pd.DataFrame({"src": [rows[i][0] for i in first[at]], "dst": [rows[i][0] for i in at]})
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    rows = cells.join(texts.withColumnRenamed("doc_id", "node"), "node").select(*key, "node", "text")
-    return (rows.repartition(*key).sortWithinPartitions(*key)
-            .mapInPandas(search, f"src {kind}, dst {kind}").distinct())
+    rows = cells.join(texts.withColumnRenamed("doc_id", "node"), "node").select(*CELL, "node", "text")
+    return _by_cell(rows, compare, f"src {kind}, dst {kind}").distinct()
 
 
 def shingle_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, least_percent: int = LEAST_PERCENT, orders: int = ORDERS,
@@ -236,8 +257,9 @@ def shingle_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, least_pe
     copies = materialize(spark, marked.join(classes, "set_key").where("doc_id <> node").select("doc_id").distinct()
                          .join(classes.select(F.col("node").alias("doc_id")), "doc_id", "left_anti"), "shingle-copies")
     texts = docs.where("doc_id is not null").select("doc_id", "text").join(copies, "doc_id", "left_anti")
-    cells = materialize(spark, _candidate_cells(texts, commonness, shingle_words, least_percent, group_texts), "shingle-cells")
-    links = materialize(spark, _links(cells, texts, commonness, shingle_words, least_percent, orders), "shingle-links")
+    prefixes = _prefixes(texts, commonness, shingle_words, least_percent, orders)
+    cells = _competitive_cells(_cells_of_groups(prefixes, least_percent, group_texts), prefixes, least_percent)
+    links = materialize(spark, _links(materialize(spark, cells, "shingle-cells"), texts, shingle_words, least_percent), "shingle-links")
     linked = links.select(F.col("src").alias("node")).union(links.select("dst")).distinct()
     groups = connected_components(linked, links).select("node", "component")
     resolved = (classes.join(groups, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id")))

@@ -14,8 +14,8 @@ meet under all of them.
 3. Groups above ``GROUP_TEXTS`` are cut into parts, and each pair of parts is a
    cell by itself.  Each cell first gets the other orders' prefixes alone, and
    drops texts that share one with no text of the cell under each order.
-4. The texts that remain are verified exactly, all pairs of a cell, and a
-   spanning set of their links is returned.
+4. Groups that overlap in the texts that remain are merged.  All pairs of a cell
+   are then verified exactly, and a spanning set of their links is returned.
 
 Texts with equal sets are merged first and never compared.
 """
@@ -170,8 +170,8 @@ def _prefixes(texts: DataFrame, commonness: np.ndarray, shingle_words: int, leas
         measure, f"node {kind}, size long, tokens array<long>, others array<binary>"), "shingle-prefixes")
 
 
-def _cells_of_groups(prefixes: DataFrame, least_percent: int, group_texts: int) -> DataFrame:
-    """``leader, part_a, part_b, node``: the cells that each text is compared in."""
+def _groups(prefixes: DataFrame, least_percent: int) -> DataFrame:
+    """``leader, node``: groups that hold every two texts of similar size with a common prefix token."""
 
     def shared(rows: DataFrame) -> DataFrame:
         leaders = (rows.groupBy("token").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
@@ -185,7 +185,18 @@ def _cells_of_groups(prefixes: DataFrame, least_percent: int, group_texts: int)
     # Under its own size and the next, a text meets all of its own size and of the sizes beside it.
     sized = met.select(F.explode(F.array("size", F.col("size") + 1)).alias("size"), "token", "node")
     members = shared(sized.select(F.xxhash64("token", "size").alias("token"), "node")).select("leader", "node").distinct()
-    members = materialize(prefixes.sparkSession, members, "shingle-groups")
+    return materialize(prefixes.sparkSession, members, "shingle-groups")
+
+
+def _merged(members: DataFrame) -> DataFrame:
+    """The groups put together where members lead to the same smallest leader, so that fewer texts are in several."""
+    homes = members.groupBy("node").agg(F.min("leader").alias("home"))
+    leaders = members.join(homes, "node").groupBy("leader").agg(F.min("home").alias("home"))
+    return members.join(leaders, "leader").select(F.col("home").alias("leader"), "node").distinct()
+
+
+def _cells_of_groups(members: DataFrame, group_texts: int) -> DataFrame:
+    """``leader, part_a, part_b, node``: the cells that each text of ``leader, node`` is compared in."""
     parts = members.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / group_texts).cast("int").alias("parts"))
     part, other = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"), F.col("other")
     return (members.join(parts, "leader")
@@ -258,8 +269,10 @@ def shingle_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, least_pe
                          .join(classes.select(F.col("node").alias("doc_id")), "doc_id", "left_anti"), "shingle-copies")
     texts = docs.where("doc_id is not null").select("doc_id", "text").join(copies, "doc_id", "left_anti")
     prefixes = _prefixes(texts, commonness, shingle_words, least_percent, orders)
-    cells = _competitive_cells(_cells_of_groups(prefixes, least_percent, group_texts), prefixes, least_percent)
-    links = materialize(spark, _links(materialize(spark, cells, "shingle-cells"), texts, shingle_words, least_percent), "shingle-links")
+    passed = _competitive_cells(_cells_of_groups(_groups(prefixes, least_percent), group_texts), prefixes, least_percent)
+    members = materialize(spark, passed.select("leader", "node").distinct(), "competitive-groups")
+    cells = materialize(spark, _cells_of_groups(materialize(spark, _merged(members), "merged-groups"), group_texts), "shingle-cells")
+    links = materialize(spark, _links(cells, texts, shingle_words, least_percent), "shingle-links")
     linked = links.select(F.col("src").alias("node")).union(links.select("dst")).distinct()
     groups = connected_components(linked, links).select("node", "component")
     resolved = (classes.join(groups, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id")))

@@ -45,7 +45,7 @@ def index_line_term(line: Column | str) -> Column:
 
 def index_line_entries(line: Column | str) -> Column:
     """Array of ``struct(doc_id, weight)`` of a readable index line, in line order."""
-    body = F.regexp_extract(_col(line), r"(?s)\{(.*)\}\)\z", 1)
+    body = F.regexp_extract(_col(line), r"(?s)^\(" + QUOTED + r", \{(.*)\}\)\z", 2)
     ids = F.regexp_extract_all(body, F.lit(ENTRY), F.lit(1))
     nums = F.regexp_extract_all(body, F.lit(ENTRY), F.lit(2))
     return F.zip_with(ids, nums, lambda i, w: F.struct(i.alias("doc_id"), w.cast("double").alias("weight")))

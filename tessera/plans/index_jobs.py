@@ -11,12 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions import stop_words as sw
 from tessera.functions import stored_text as st
+from tessera.operators import corpus as co
 from tessera.operators import postings as po
 from tessera.operators import similarity as si
+from tessera.operators import tokens as tk
+from tessera.operators import vocabulary as vo
 from tessera.plans import text_jobs, text_sql
 from tessera.plans.common import job_output, table
-from tessera.sources import files, stored
+from tessera.sources import files, stored, text_files
 
 # A readable stored index line, as a DuckDB (RE2) pattern matched against the whole line.
 _INDEX_LINE_RE = (r"\(u?''([^''\\]*)'', \{(?:u?''([^''\\]*)'': ([-+]?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)"
@@ -95,6 +99,25 @@ def build_index(spark: SparkSession, tables_dir: str, fmt: str, output: str | No
     return stored.read_index_rows(spark, out.done("index"), fmt)
 
 
+def build_index_from_folder(spark: SparkSession, corpus: str, word_list: str, stop_words: str, output: str,
+                            fmt: str = "parquet") -> DataFrame:
+    """Build the term-frequency index of a folder of text files and store it under ``output``.
+
+    ``corpus`` is a corpus folder (:func:`tessera.sources.text_files.read_corpus_folder`),
+    ``word_list`` a stored word-list file and ``stop_words`` a file of one stop word a
+    line.  ``output`` must not exist.  A term has one record for each hash bucket of
+    its documents, so no record grows with the corpus.  Returns the stored postings
+    as read back: ``term, doc_id, weight``.
+    """
+    if files.path_exists(spark, output):
+        raise files.OutputExistsError(f"output path already exists: {output}")
+    lines = co.corpus_lines(text_files.read_corpus_folder(spark, corpus))
+    vocabulary = vo.vocabulary_from_lines(spark.read.text(word_list).withColumnRenamed("value", "line"))
+    counts = tk.split_term_counts(lines, sw.stop_word_list(spark.read.text(stop_words), "value"))
+    stored.write_index(spark, po.bucketed_index(po.tf_postings(counts, vocabulary)), output, fmt)
+    return stored.read_index_rows(spark, output, fmt)
+
+
 def index_build_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole index job stored as text lines ``(u'term', {u'doc': weight, ...})``."""
     return build_index(spark, tables_dir, "text")

@@ -19,7 +19,7 @@ from tessera.operators import similarity as si
 from tessera.operators import tokens as tk
 from tessera.operators import vocabulary as vo
 from tessera.plans.common import job_output, table
-from tessera.sources import files
+from tessera.sources import files, text_files
 
 VOCABULARY_SIZE = 1000
 TOP_PAIRS = 10
@@ -96,6 +96,11 @@ def corpus_latest_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_corpus(spark, tables_dir)
 
 
+def corpus_file_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file of a corpus folder with its path, document id and whole text."""
+    return text_files.read_corpus_folder(spark, folder)
+
+
 def base_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Document ids (file base names) that two or more current files map to."""
     return co.base_name_collisions(current_corpus(spark, tables_dir))

@@ -90,6 +90,8 @@ CORPUS_LATEST_VERSIONS_SQL = _with(_CURRENT) + """
 SELECT path, doc_id, timezone('UTC', modified_at) AS modified_at, content, n_deliveries::BIGINT AS n_deliveries FROM cur
 """
 
+CORPUS_FILE_SCAN_SQL = _with(_CURRENT) + "SELECT path, doc_id, content FROM cur"
+
 BASE_NAME_COLLISIONS_SQL = _with(_CURRENT) + """
 SELECT doc_id, count(*)::BIGINT AS n_paths, list_sort(list(path)) AS paths FROM cur
 GROUP BY doc_id HAVING count(*) >= 2

@@ -57,6 +57,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The path within its file system, from the root on, without a final ``/``."""
+    fs, hpath = _fs(spark, path)
+    return fs.makeQualified(hpath).toUri().getPath().rstrip("/")
+
+
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())

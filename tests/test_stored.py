@@ -179,3 +179,9 @@ def test_positions_do_not_depend_on_shuffle_reuse(spark, reuse):
         spark.conf.unset("spark.sql.exchange.reuse")
     expected = sorted(got, key=lambda r: (-r.similarity, r.pair_key))
     assert [r.position for r in expected] == list(range(1, 5001))
+
+
+def test_a_brace_inside_a_term_starts_no_entries(spark):
+    lines = spark.createDataFrame([("(u'a{b', {u': 5': 0.25})",), ("(u'{', {u'x{': 1, 'y}': 2e-1})",)], "line string")
+    rows = stored.index_lines_to_rows(lines).collect()
+    assert sorted(map(tuple, rows)) == [("a{b", ": 5", 0.25), ("{", "x{", 1.0), ("{", "y}", 0.2)]

@@ -50,6 +50,9 @@ OTHER_NAMES = re.compile(
     r"(?:$|[-_\s])")
 # Before such a name stands what the page has or lacks, not what the element is: has-sidebar, no-comments.
 FEATURE_NAMES = re.compile(r"(?:^|(?<=[-_\s]))(?:has|have|no|not|with|without)[-_][^\s]*")
+# The ids of an article's sections name their subjects; only these mark what readers or the site add to it.
+ADDED_NAMES = re.compile(r"(?:^|[-_\s])(?:comments?|replies|respond|discussion|disqus|share|sharing|related|recommended|newsletter|"
+                         r"subscribe|ads?|sponsor\w*|promo\w*)(?:$|[-_\s])")
 # Cost units: a telling container, the links' share, and text length; then the two kinds of edges.
 CONTAINER, LINKS, WORDS = 6.0, 4.0, 2.0
 ADJACENT, SIBLING = 0.5, 1.0
@@ -63,25 +66,32 @@ class Block(NamedTuple):
 
 
 class _Reader(HTMLParser):
-    """Collects blocks; the stack holds (tag, container label, element number, hidden, possible wrappers).
+    """Collects blocks; the stack holds (tag, container label, element number, hidden, wrapper).
 
     Forms and elements with a telling name are possible wrappers, as long as no
     other boilerplate element is around them.  Those in ``wrappers`` get no label.
+    An element's place among them is the innermost around it: 0 if there is none,
+    None inside other boilerplate.
     """
 
     def __init__(self, wrappers: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
         self.wrappers = wrappers
         self.blocks: list[Block] = []
-        # Per block: the possible wrappers around it, None inside other boilerplate.
-        self.around: list[tuple[int, ...] | None] = []
+        # The possible wrapper around each block, and around each possible wrapper.
+        self.around: list[int | None] = []
+        self.outer: dict[int, int] = {}
         self.forms: set[int] = set()
         self.with_article: set[int] = set()
-        self.stack: list[tuple[str, int, int, bool, tuple[int, ...] | None]] = [("", 0, 0, False, ())]
-        self.elements = 0
+        self.stack: list[tuple[str, int, int, bool, int | None]] = [("", 0, 0, False, 0)]
+        self.elements = self.open_links = 0
         self.parts: list[str] = []
         self.link_parts: list[str] = []
 
+    def close_from(self, depth: int) -> None:
+        self.open_links -= sum(x[0] == "a" for x in self.stack[depth:])
+        del self.stack[depth:]
+
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
@@ -96,9 +106,8 @@ class _Reader(HTMLParser):
             self.end_block()
             for depth in range(len(self.stack) - 1, 0, -1):
                 if tag in ENDED_BY.get(self.stack[depth][0], ()):
-                    del self.stack[depth:]
-                    break
-                if self.stack[depth][0] not in INLINE:
+                    self.close_from(depth)
+                elif self.stack[depth][0] not in INLINE:
                     break
         if tag == "br":
             self.parts.append("\n")
@@ -108,7 +117,8 @@ class _Reader(HTMLParser):
             self.stack = [x for x in self.stack if x[0] != "head"]
         self.elements += 1
         _, label, _, hidden, around = self.stack[-1]
-        names = "" if tag in ("html", "body") else " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
+        telling = [(k, (v or "").lower()) for k, v in attrs if k in ("class", "id", "role") and tag not in ("html", "body")]
+        names = " ".join(v for k, v in telling if k != "id" or label < 1 or ADDED_NAMES.search(v))
         names = FEATURE_NAMES.sub("", names)
         title = tag == "header" and label == 1  # an article's own heading
         if tag in OTHER_TAGS and tag != "form" and not title or any(k == "hidden" for k, _ in attrs):
@@ -116,13 +126,15 @@ class _Reader(HTMLParser):
         elif (tag == "form" or OTHER_NAMES.search(names)) and self.elements not in self.wrappers:
             label = -1
             if around is not None:
-                around = *around, self.elements
+                self.outer[self.elements] = around
+                around = self.elements
             if tag == "form":
                 self.forms.add(self.elements)
         elif tag in CONTENT_TAGS or CONTENT_NAMES.search(names):
             label = 1 if label >= 0 else label
             if tag in CONTENT_TAGS:
-                self.with_article.update(around or ())
+                self.with_article.add(around or 0)
+        self.open_links += tag == "a"
         self.stack.append((tag, label, self.elements, hidden or tag in HIDDEN, around))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -133,13 +145,13 @@ class _Reader(HTMLParser):
             self.end_block()
         for depth in range(len(self.stack) - 1, 0, -1):
             if self.stack[depth][0] == tag:
-                del self.stack[depth:]
+                self.close_from(depth)
                 break
 
     def handle_data(self, data: str) -> None:
         if not self.stack[-1][3]:
             self.parts.append(data)
-            if any(x[0] == "a" for x in self.stack):
+            if self.open_links:
                 self.link_parts.append(data)
 
 
@@ -151,15 +163,19 @@ class _Reader(HTMLParser):
         text that is not in other boilerplate.
         """
         inside: Counter[int] = Counter()
-        total = outside = 0
         for block, around in zip(self.blocks, self.around):
             if around is not None:
-                total += len(block.text)
-                outside += 0 if around else len(block.text)
-                inside.update(dict.fromkeys(around, len(block.text)))
+                inside[around] += len(block.text)
+        outside, total = inside[0], inside.total()
+        with_article = set(self.with_article)
+        # Elements are numbered as they open, so those within come after those around them.
+        for element in sorted(self.outer, reverse=True):
+            inside[self.outer[element]] += inside[element]
+            if element in with_article:
+                with_article.add(self.outer[element])
         content = any(b.container > 0 for b in self.blocks)
-        return frozenset(e for e, size in inside.items() if size == total or e in self.with_article and (
-            e in self.forms or not content and size > outside))
+        return frozenset(e for e in self.outer if inside[e] and (inside[e] == total or e in with_article and (
+            e in self.forms or not content and inside[e] > outside)))
 
 
 def _read(html: str, wrappers: frozenset[int] = frozenset()) -> _Reader:
@@ -180,7 +196,7 @@ def read_blocks(html: str) -> list[Block]:
 def content_preference(block: Block) -> float:
     """Cost of calling the block boilerplate minus the cost of calling it content."""
     return (CONTAINER * block.container - LINKS * (block.links > 0.5)
-            + WORDS * min(1.0, len(block.text) / 80) - WORDS / 2)
+            + (WORDS * (1 + min(1.0, len(block.text) / 80)) / 2 if any(map(str.isalnum, block.text)) else -WORDS / 2))
 
 
 def minimum_cut(preferences: list[float], edges: dict[tuple[int, int], float]) -> list[bool]:
@@ -188,37 +204,49 @@ def minimum_cut(preferences: list[float], edges: dict[tuple[int, int], float]) -
 
     ``preferences`` are capacities from the source where positive and to the sink
     where negative; ``edges`` join two nodes with one capacity in both directions.
-    Augments along shortest paths until none is left.
+    Each source in turn sends its flow along shortest paths.  Where no path is left,
+    none can ever lead through the nodes it still reaches, so they are not searched
+    again.
     """
     left = list(preferences)
     room: list[dict[int, float]] = [{} for _ in left]
     for (a, b), capacity in edges.items():
         room[a][b] = room[b][a] = room[a].get(b, 0.0) + capacity
-    while True:
-        came = {n: n for n, c in enumerate(left) if c > 0}
-        queue = deque(came)
-        sink = None
-        while queue and sink is None:
-            n = queue.popleft()
-            for m, capacity in room[n].items():
-                if capacity > 1e-9 and m not in came:
-                    came[m] = n
-                    queue.append(m)
-                    if left[m] < -1e-9:
-                        sink = m
-                        break
-        if sink is None:
-            return [n in came for n in range(len(left))]
-        path = [sink]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        steps = list(zip(path[1:], path))
-        flow = min(left[path[-1]], -left[sink], *(room[a][b] for a, b in steps))
-        left[path[-1]] -= flow
-        left[sink] += flow
-        for a, b in steps:
-            room[a][b] -= flow
-            room[b][a] += flow
+    closed: set[int] = set()
+    for source in range(len(left)):
+        while left[source] > 1e-9 and source not in closed:
+            came, queue, sink = {source: source}, deque([source]), None
+            while queue and sink is None:
+                n = queue.popleft()
+                for m, capacity in room[n].items():
+                    if capacity > 1e-9 and m not in came and m not in closed:
+                        came[m] = n
+                        queue.append(m)
+                        if left[m] < -1e-9:
+                            sink = m
+                            break
+            if sink is None:
+                closed.update(came)
+                break
+            path = [sink]
+            while came[path[-1]] != path[-1]:
+                path.append(came[path[-1]])
+            steps = list(zip(path[1:], path))
+            flow = min(left[source], -left[sink], *(room[a][b] for a, b in steps))
+            left[source] -= flow
+            left[sink] += flow
+            for a, b in steps:
+                room[a][b] -= flow
+                room[b][a] += flow
+    # Everything that a source with flow to spare still reaches is on its side.
+    side = [c > 1e-9 for c in left]
+    queue = deque(n for n, c in enumerate(side) if c)
+    while queue:
+        for m, capacity in room[queue.popleft()].items():
+            if capacity > 1e-9 and not side[m]:
+                side[m] = True
+                queue.append(m)
+    return side
 
 
 def main_text(html: str | None) -> str:

@@ -25,7 +25,9 @@ from tessera.sources.tables import table_path
 ROUNDS = 8
 KEY_SETTING = "spark.tessera.pseudonymKey"
 
-EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+# Starts where its run of characters does, or right after the value before it.  No domain has more labels.
+EMAIL = (r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@"
+         r"[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,125}\.[A-Za-z]{2,63}(?![A-Za-z])")
 ADDRESS = r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"
 # Notation and format of dates.
 DATES = ((r"[0-9]{4}-[0-9]{2}-[0-9]{2}", "yyyy-MM-dd"), (r"[0-9]{4}/[0-9]{2}/[0-9]{2}", "yyyy/MM/dd"),
@@ -40,7 +42,9 @@ LOCAL_PHONE = r"[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}"
 NEXT = rf"(?:{ADDRESS}|{'|'.join(p for p, _ in DATES)}|{SOCIAL}|{PLAIN_CARD})(?![0-9])"
 NEXT_OR_PHONE = rf"(?:{NEXT}|{LOCAL_PHONE}(?![0-9]))"
 # Digits in groups that may hold cards among other numbers.
-CARD_RUN = rf"[0-9](?:(?![ -]{NEXT_OR_PHONE})[ -]?[0-9]){{12,75}}"
+CARD_RUN = rf"[0-9](?:(?![ -]{NEXT_OR_PHONE})[ -]?[0-9]){{12,}}+"
+# Longest card with its separators, and the character after it.
+CARD_REACH = 38
 CARDS = rf"{PLAIN_CARD}(?![0-9])|{FOURS}(?=(?:[ -]{FOURS})*(?![ -]?[0-9]))|{CARD_RUN}"
 PHONE = (r"\+1[ .-]?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"
          rf"|\+[0-9]{{1,3}}[ .-]?(?:\([0-9]{{1,4}}\)[ .-]?)?[0-9]{{2,5}}(?![ .-]{NEXT})[ .-]?[0-9]{{2,5}}"
@@ -132,18 +136,28 @@ def _card(value: Column, key: str) -> Column:
 
 def _cards(run: Column, key: str) -> Column:
     """The run with every valid card in it replaced: its longest start, or a usual grouping from any group on."""
-    def step(acc: Column, at: Column) -> Column:
-        rest = F.substring(run, at, F.length(run))
-        begins = (at == 1) | ~F.substring(run, at - 1, F.lit(1)).rlike("[0-9]")
+    sizes = F.transform(F.split(run, "[ -]"), lambda group: F.length(group))
+
+    def step(acc: Column, size: Column) -> Column:
+        at = acc["at"]
+        rest = F.substring(run, at, F.lit(CARD_REACH))
         tried = F.array(F.when(at == 1, F.regexp_extract(rest, f"^{CARD}(?![0-9])", 0)),
                         F.regexp_extract(rest, f"^{GROUPED_CARD}", 0))
         new = F.get(F.filter(F.transform(tried, lambda c: F.when(c != "", _card(c, key))), lambda c: c.isNotNull()), F.lit(0))
-        part = F.transform(F.array(F.when(begins, new)), lambda n: F.coalesce(n, F.substring(run, at, F.lit(1))))
-        grown = F.transform(part, lambda p: F.struct((at + F.length(p)).alias("next"), F.concat(acc["out"], p).alias("out")))[0]
-        return F.when(at < acc["next"], acc).otherwise(grown)
+        new = F.transform(F.array(F.when(at >= acc["next"], new)), lambda n: F.struct(
+            (at + size + 1).alias("at"), F.coalesce(at + F.length(n), acc["next"]).alias("next"),
+            F.when(n.isNull(), acc["found"]).otherwise(F.concat(acc["found"], F.array(F.struct(at.alias("at"), n.alias("new"))))).alias("found")))
+        return new[0]
+
+    none = F.array().cast("array<struct<at:int,new:string>>")
+    found = F.aggregate(sizes, F.struct(F.lit(1).alias("at"), F.lit(1).alias("next"), none.alias("found")), step, lambda acc: acc["found"])
+
+    def put(acc: Column, card: Column) -> Column:
+        return F.struct((card["at"] + F.length(card["new"])).alias("at"),
+                        F.concat(acc["out"], F.substring(run, acc["at"], card["at"] - acc["at"]), card["new"]).alias("out"))
 
-    return F.aggregate(F.sequence(F.lit(1), F.length(run)), F.struct(F.lit(1).alias("next"), F.lit("").alias("out")),
-                       step, lambda acc: acc["out"])
+    return F.aggregate(found, F.struct(F.lit(1).alias("at"), F.lit("").alias("out")), put,
+                       lambda acc: F.concat(acc["out"], F.substring(run, acc["at"], F.length(run))))
 
 
 def _address(value: Column, key: str) -> Column:
@@ -178,7 +192,7 @@ def pseudonym(value: Column, key: str) -> Column:
              (only(ADDRESS), _address(value, key)),
              *((only(p), _date(value, form, key)) for p, form in DATES),
              (only(SOCIAL), _into_places(permute_text(F.regexp_replace(value, "-", ""), f"{key}|social"), value)),
-             (only("[0-9](?:[ -]?[0-9]){12,75}"), _cards(value, key)), (only(PHONE), _phone(value, key))]
+             (only("[0-9](?:[ -]?[0-9]){12,}+"), _cards(value, key)), (only(PHONE), _phone(value, key))]
     new = reduce(lambda rest, rule: F.when(rule[0], rule[1]).otherwise(rest), reversed(rules), F.lit(None).cast("string"))
     return F.coalesce(new, value)
 

@@ -40,6 +40,8 @@ ALLOWED = (
     r"^/?[a-z0-9_-]+(/[a-z0-9_-]+)+/?$",  # path
     r"(?i)0123456789|abcdefghij",
 )
+# Words that say nothing of what stands beside them when they are a part of their own, as in a path.
+PLACEHOLDERS = ("example", "sample", "placeholder", "changeme")
 REDACTED = "[SECRET]"
 
 
@@ -51,6 +53,8 @@ def _weight(n: Column) -> Column:
 
 def random_part(candidate: Column) -> Column:
     """``struct(first, last)``: offsets of the first and last random window's start, null if there is none."""
+    for word in PLACEHOLDERS:
+        candidate = F.regexp_replace(candidate, f"(?i)(?<![A-Za-z0-9+]){word}(?![A-Za-z0-9+])", "_" * len(word))
     least = reduce(lambda rest, c: F.when(candidate.rlike(c[0]), F.lit(c[1])).otherwise(rest), reversed(CLASSES),
                    F.lit(math.inf))
     none = F.lit(None).cast("int")

@@ -196,12 +196,15 @@ def _blocked(entries: DataFrame, mode: str, normalize: bool, docs_per_block: int
         schema = T.StructType([T.StructField("doc_a", id_type), T.StructField("doc_b", id_type),
                                T.StructField("similarity", T.DoubleType())])
     else:
-        schema = T.StructType([T.StructField("doc_a", id_type), T.StructField("doc_b", id_type),
-                               T.StructField("n_shared", T.LongType()),
-                               T.StructField("similarity", T.DoubleType())])
+        schema = _pair_schema(id_type)
     return fanned.groupBy("bi", "bj").applyInPandas(_kernel(mode, normalize, top_k, min_similarity), schema)
 
 
+def _pair_schema(id_type: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField("doc_a", id_type), T.StructField("doc_b", id_type),
+                         T.StructField("n_shared", T.LongType()), T.StructField("similarity", T.DoubleType())])
+
+
 def _count_entries(postings: DataFrame) -> DataFrame:
     return postings.select("doc_id", "doc_len", "term", F.col("n").alias("value"))
 
@@ -246,34 +249,60 @@ def weighted_pair_similarity(weights: DataFrame, docs_per_block: int = DOCS_PER_
     return _blocked(_weight_entries(merged), "sparse", False, docs_per_block).drop("n_shared")
 
 
-def top_pairs(postings: DataFrame, k: int = 10, docs_per_block: int = DOCS_PER_BLOCK,
-              prune: bool = True) -> DataFrame:
+def top_pairs(postings: DataFrame, k: int = 10, docs_per_block: int = DOCS_PER_BLOCK) -> DataFrame:
     """The ``k`` most similar pairs, ranked by similarity, then doc_a, then doc_b.
 
-    Each block pair returns only its own first ``k`` pairs before the final
-    top-k, which is exact because every pair belongs to exactly one block pair.
-
-    With ``prune`` (exact as well) documents that cannot reach the top are left
-    out first.  With ``w = n / doc_len``, ``peak`` a document's largest weight
-    and ``mass`` its summed weight, ``s(a, b) <= peak_a * mass_b <= peak_a * M``
-    where ``M`` is the largest mass.  The ``k`` best pairs among the (at most
-    ``SEED_DOCS``) documents of highest peak give a floor ``tau`` (their
-    ``k``-th score is a real score, so the global ``k``-th is at least
-    ``tau``); only documents with ``peak * M >= tau`` can be in a top pair.
+    Exact.  The ``k`` best pairs among (at most ``SEED_DOCS``) documents of highest
+    peak weight give a floor that the overall ``k``-th score cannot be below.
+    Only postings that a pair above the floor needs are then compared
+    (:func:`_meeting_documents`), each group returning its own first ``k`` pairs.
     """
     spark = postings.sparkSession
     entries = files.materialize(spark, _count_entries(postings), "similarity_input")
-    n_docs = None
-    if prune:
-        peaks = files.materialize(spark, _peaks(entries), "similarity_peaks")
-        floor = _score_floor(entries, peaks, k, min(docs_per_block, SEED_DOCS))
-        if floor > 0.0:
-            mass = peaks.agg(F.max("mass")).first()[0] or 0.0
-            keep = peaks.where(F.col("peak") * F.lit(mass) >= F.lit(floor * (1.0 - 1e-9))).select("doc_id")
-            n_docs = keep.count()
-            entries = entries.join(keep, "doc_id", "left_semi")
-    cands = _blocked(entries, "sparse", True, docs_per_block, top_k=k, stored=True, n_docs=n_docs)
-    return rank_top(cands, k)
+    peaks = files.materialize(spark, _peaks(entries), "similarity_peaks")
+    floor = _score_floor(entries, peaks, k, min(docs_per_block, SEED_DOCS))
+    if floor <= 0.0:
+        return rank_top(_blocked(entries, "sparse", True, docs_per_block, top_k=k, stored=True), k)
+    groups = files.materialize(spark, _meeting_documents(entries, floor, docs_per_block), "similarity_groups")
+    rows = groups.join(entries.withColumn("doc_len", F.col("doc_len").cast("long")), "doc_id")
+    found = (rows.groupBy("lead", "bi", "bj")
+             .applyInPandas(_kernel("sparse", True, k), _pair_schema(entries.schema["doc_id"].dataType)))
+    return rank_top(found.distinct(), k)
+
+
+def _meeting_documents(entries: DataFrame, floor: float, docs_per_block: int) -> DataFrame:
+    """``lead, bi, bj, blk, doc_id``: groups in which every pair scoring ``floor`` or more meets.
+
+    A prefix filter.  All terms have one order, rare ones first, and no term can
+    add more to a score than the document's weight times the term's largest
+    weight.  A document's last terms that cannot reach the floor together are
+    left out; the first term that a pair above the floor shares is then kept in
+    both documents, and names the group (``lead``) they meet in.  A document goes
+    only to the groups of its kept terms, however large the corpus.
+
+    Where scores are flat, documents keep most terms and would meet in many groups:
+    overlapping groups are merged first.  Groups above ``docs_per_block`` are
+    compared in pairs of blocks.
+    """
+    weight = F.col("value") / F.col("doc_len")
+    terms = entries.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.max(weight).alias("most")).where("df > 1")
+    later = (Window.partitionBy("doc_id").orderBy(F.desc("df"), F.desc("term"))
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    kept = (entries.select("doc_id", "term", weight.alias("weight")).join(terms, "term")
+            .withColumn("reach", F.sum(F.col("weight") * F.col("most")).over(later))
+            .where(F.col("reach") >= floor * (1.0 - 1e-9)).select(F.col("term").alias("lead"), "doc_id"))
+    kept = files.materialize(entries.sparkSession, kept, "similarity_prefixes")
+    for _ in range(2):
+        homes = kept.groupBy("doc_id").agg(F.min("lead").alias("home"))
+        leads = kept.join(homes, "doc_id").groupBy("lead").agg(F.min("home").alias("home"))
+        kept = files.materialize(entries.sparkSession, kept.join(leads, "lead").select(F.col("home").alias("lead"), "doc_id").distinct(),
+                                 "similarity_prefixes")
+    sizes = kept.groupBy("lead").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    blocks = F.ceil(F.col("n") / docs_per_block).cast("int")
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    return (kept.join(sizes, "lead").select("lead", "doc_id", blocks.alias("blocks"))
+            .select("lead", "doc_id", own.alias("blk"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+            .select("lead", F.least("blk", "other").alias("bi"), F.greatest("blk", "other").alias("bj"), "blk", "doc_id"))
 
 
 def _peaks(entries: DataFrame) -> DataFrame:

@@ -159,8 +159,8 @@ def test_pruned_top_pairs_equal_unpruned(spark):
             rows.append((f"t{t}", d, rng.randint(1, 4), length))
     df = spark.createDataFrame(rows, "term string, doc_id long, n long, doc_len long")
     for k in (1, 10, 50):
-        a = [tuple(r) for r in si.top_pairs(df, k, docs_per_block=40, prune=True).collect()]
-        b = [tuple(r) for r in si.top_pairs(df, k, docs_per_block=40, prune=False).collect()]
+        a = [tuple(r) for r in si.top_pairs(df, k, docs_per_block=40).collect()]
+        b = [tuple(r) for r in si.rank_top(si.pair_similarity(df), k).collect()]
         assert a == b and len(a) == k
 
 

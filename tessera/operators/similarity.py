@@ -263,8 +263,7 @@ def top_pairs(postings: DataFrame, k: int = 10, docs_per_block: int = DOCS_PER_B
     floor = _score_floor(entries, peaks, k, min(docs_per_block, SEED_DOCS))
     if floor <= 0.0:
         return rank_top(_blocked(entries, "sparse", True, docs_per_block, top_k=k, stored=True), k)
-    groups = files.materialize(spark, _meeting_documents(entries, floor, docs_per_block), "similarity_groups")
-    rows = groups.join(entries.withColumn("doc_len", F.col("doc_len").cast("long")), "doc_id")
+    rows = _meeting_documents(entries, floor, docs_per_block).join(entries.withColumn("doc_len", F.col("doc_len").cast("long")), "doc_id")
     found = (rows.groupBy("lead", "bi", "bj")
              .applyInPandas(_kernel("sparse", True, k), _pair_schema(entries.schema["doc_id"].dataType)))
     return rank_top(found.distinct(), k)
@@ -292,11 +291,9 @@ def _meeting_documents(entries: DataFrame, floor: float, docs_per_block: int) ->
             .withColumn("reach", F.sum(F.col("weight") * F.col("most")).over(later))
             .where(F.col("reach") >= floor * (1.0 - 1e-9)).select(F.col("term").alias("lead"), "doc_id"))
     kept = files.materialize(entries.sparkSession, kept, "similarity_prefixes")
-    for _ in range(2):
-        homes = kept.groupBy("doc_id").agg(F.min("lead").alias("home"))
-        leads = kept.join(homes, "doc_id").groupBy("lead").agg(F.min("home").alias("home"))
-        kept = files.materialize(entries.sparkSession, kept.join(leads, "lead").select(F.col("home").alias("lead"), "doc_id").distinct(),
-                                 "similarity_prefixes")
+    homes = kept.groupBy("doc_id").agg(F.min("lead").alias("home"))
+    leads = kept.join(homes, "doc_id").groupBy("lead").agg(F.min("home").alias("home"))
+    kept = kept.join(leads, "lead").select(F.col("home").alias("lead"), "doc_id").distinct()
     sizes = kept.groupBy("lead").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / docs_per_block).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")

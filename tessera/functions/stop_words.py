@@ -8,7 +8,9 @@ run without a Spark ML call see the same words.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Spark's default English stop list, 181 words, in Spark's order.
@@ -27,17 +29,19 @@ ENGLISH = (
     "when's where's who's why's would"
 ).split()
 
-# Stop lists larger than this are not inlined into expressions.
-MAX_INLINE_STOP_WORDS = 100_000
+# Stop lists up to this size may be written into an expression; longer ones are joined.
+MAX_INLINE_STOP_WORDS = 10_000
+
 
+def word_table(spark: SparkSession, stop_words: DataFrame | Sequence[str]) -> DataFrame:
+    """The distinct stop words of a list, or of a table's first column, as a ``word`` column."""
+    if not isinstance(stop_words, DataFrame):
+        stop_words = spark.createDataFrame([(w,) for w in stop_words], "word string")
+    word = F.col(stop_words.columns[0]).alias("word")
+    return stop_words.select(word).where(F.col("word").isNotNull()).distinct()
 
-def stop_word_list(stop_words: DataFrame, column: str = "word") -> list[str]:
-    """The distinct words of a stop-word table, matched exactly later on.
 
-    The list is inlined into per-row expressions, so its size is checked first.
-    """
-    rows = (stop_words.select(F.col(column).alias("w")).where(F.col("w").isNotNull()).distinct()
-            .limit(MAX_INLINE_STOP_WORDS + 1).collect())
-    if len(rows) > MAX_INLINE_STOP_WORDS:
-        raise ValueError(f"stop list has more than {MAX_INLINE_STOP_WORDS} words")
-    return sorted(r.w for r in rows)
+def inline_words(words: DataFrame, most: int = MAX_INLINE_STOP_WORDS) -> list[str] | None:
+    """The words of a :func:`word_table` for use in an expression, or None if there are more than ``most``."""
+    rows = words.limit(most + 1).collect()
+    return sorted(r.word for r in rows) if len(rows) <= most else None

@@ -8,7 +8,7 @@ vocabulary filter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Records that a term's postings are dealt over in a bucketed index.
@@ -18,14 +18,17 @@ DOC_BUCKETS = 256
 def tf_postings(counts: DataFrame, vocab_terms: DataFrame) -> DataFrame:
     """Postings of the vocabulary terms: ``term, doc_id, n, doc_len, weight``.
 
-    ``doc_len`` is the document's total count, taken with a window on
-    ``doc_id`` over all its terms before the vocabulary semi-join.  A document
-    with no vocabulary term has no postings.
+    ``doc_len`` is the document's total count over all its terms, in the
+    vocabulary or not.  Counts are packed by document before the shuffle: its
+    vocabulary terms as one list, all others as part of the total alone.  A
+    document with no vocabulary term has no postings.
     """
-    with_len = counts.withColumn("doc_len", F.sum("n").over(Window.partitionBy("doc_id")).cast("long"))
-    terms = vocab_terms.select("term").distinct()
-    return (with_len.join(terms, "term", "left_semi")
-            .select("term", "doc_id", "n", "doc_len", (F.col("n") / F.col("doc_len")).alias("weight")))
+    known = vocab_terms.select("term").distinct().withColumn("_known", F.lit(True))
+    entry = F.when(F.col("_known"), F.struct("term", "n"))
+    return (counts.join(known, "term", "left")
+            .groupBy("doc_id").agg(F.sum("n").cast("long").alias("doc_len"), F.collect_list(entry).alias("_e"))
+            .select("doc_id", "doc_len", F.explode("_e").alias("_e"))
+            .select("_e.term", "doc_id", "_e.n", "doc_len", (F.col("_e.n") / F.col("doc_len")).alias("weight")))
 
 
 def postings_with_lengths(counts: DataFrame, lengths: DataFrame, len_col: str, vocab_terms: DataFrame) -> DataFrame:
@@ -64,17 +67,28 @@ def posting_list_lengths(postings: DataFrame) -> DataFrame:
 def dense_index(lengths: DataFrame, counts: DataFrame, vocab: DataFrame, len_col: str = "len_squash") -> DataFrame:
     """A weight for every document and every vocabulary term: ``doc_id, term, rank, weight``.
 
-    Each document row is expanded to the ranks ``1..V`` and joined to the
-    vocabulary on rank (broadcast; ``V`` is bounded by the vocabulary cut) and
-    to the counts on ``(doc_id, term)``.  Absent terms weigh 0, as do all terms
-    of a document of length 0.
+    Each document's counts of vocabulary terms become one list in rank order,
+    whose gaps are filled with zeros in place, so no cell of the table is
+    shuffled.  The vocabulary (``V`` terms of ranks ``1..V``, bounded by its cut;
+    read three times) is broadcast.  Absent terms weigh 0, as do all terms of a
+    document of length 0.
     """
     v = vocab.count()
-    voc = F.broadcast(vocab.select("rank", "term"))
-    cells = (lengths.select("doc_id", F.col(len_col).alias("_len"),
-                            F.explode(F.sequence(F.lit(1), F.lit(max(v, 1)))).alias("rank"))
-             .where(F.lit(v > 0))
-             .join(voc, "rank")
-             .join(counts.select("doc_id", "term", "n"), ["doc_id", "term"], "left"))
-    weight = F.when((F.col("n") > 0) & (F.col("_len") > 0), F.col("n") / F.col("_len")).otherwise(F.lit(0.0))
-    return cells.select("doc_id", "term", F.col("rank").cast("int").alias("rank"), weight.alias("weight"))
+    words = F.broadcast(vocab.select(F.col("rank").cast("int").alias("rank"), "term"))
+    lists = (counts.join(words, "term").groupBy("doc_id")
+             .agg(F.sort_array(F.collect_list(F.struct("rank", F.col("n").cast("long").alias("n")))).alias("_e")))
+    # One entry past the last rank fills the gap at the end.
+    end = F.array(F.struct(F.lit(v + 1).alias("rank"), F.lit(0).cast("long").alias("n")))
+    docs = (lengths.select("doc_id", F.col(len_col).alias("_len")).join(lists, "doc_id", "left")
+            .select("doc_id", "_len", F.when(F.col("_e").isNull(), end).otherwise(F.concat("_e", end)).alias("_e")))
+    e_ = F.col("_e")
+
+    def with_gap(entry: Column, i: Column) -> Column:
+        before = F.when(i > 0, F.get(e_, i - 1)["rank"]).otherwise(0)
+        return F.transform(F.sequence(before + 1, entry["rank"]), lambda rank: F.struct(
+            rank.alias("rank"), F.when(rank == entry["rank"], entry["n"]).otherwise(0).alias("n")))
+
+    cells = docs.select("doc_id", "_len", F.explode(F.flatten(F.transform(e_, with_gap))).alias("_c"))
+    weight = F.when((F.col("_c.n") > 0) & (F.col("_len") > 0), F.col("_c.n") / F.col("_len")).otherwise(F.lit(0.0))
+    return (cells.select("doc_id", F.col("_c.rank").alias("rank"), weight.alias("weight"))
+            .join(words, "rank").select("doc_id", "term", "rank", "weight"))

@@ -13,45 +13,62 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions import stop_words as sw
 from tessera.functions import text as tx
 from tessera.operators import corpus as co
 
 
-def split_token_rows(lines: DataFrame, stop_words: Sequence[str], stop_mode: str = "first",
-                     id_cols: tuple[str, ...] = ("path", "doc_id", "line_no")) -> DataFrame:
-    """One row per remaining token: ``*id_cols, token_no, token`` (token_no is 1-based per line)."""
-    toks = tx.drop_stop_words(F.col("_t"), stop_words, stop_mode)
-    return (lines.select(*id_cols, tx.split_tokens("line").alias("_t"))
-            .select(*id_cols, F.posexplode(toks).alias("_p", "token"))
-            .select(*id_cols, (F.col("_p") + 1).alias("token_no"), "token"))
+def split_token_rows(lines: DataFrame, stop_words: DataFrame | Sequence[str],
+                     id_cols: tuple[str, ...] = ("path", "doc_id", "line_no"),
+                     most_inline: int = sw.MAX_INLINE_STOP_WORDS) -> DataFrame:
+    """One row per remaining token: ``*id_cols, token_no, token`` (token_no is 1-based per line).
 
-
-def split_term_counts(lines: DataFrame, stop_words: Sequence[str], stop_mode: str = "first",
+    Each line loses the first occurrence of every stop word it holds.  A list of
+    up to ``most_inline`` words is tested inside each line's row; a longer one is
+    joined to the tokens, which are then numbered again per line (``id_cols``
+    must tell lines apart).
+    """
+    words = sw.word_table(lines.sparkSession, stop_words)
+    inline = sw.inline_words(words, most_inline)
+    tokens = lines.select(*id_cols, tx.split_tokens("line").alias("_t"))
+    if inline is not None:
+        return (tokens.select(*id_cols, F.posexplode(tx.drop_stop_words(F.col("_t"), inline)).alias("_p", "token"))
+                .select(*id_cols, (F.col("_p") + 1).alias("token_no"), "token"))
+    line = Window.partitionBy(*id_cols)
+    return (tokens.select(*id_cols, F.posexplode("_t").alias("_p", "token"))
+            .join(words.select(F.col("word").alias("token"), F.lit(True).alias("_stop")), "token", "left")
+            .withColumn("_nth", F.row_number().over(Window.partitionBy(*id_cols, "token").orderBy("_p")))
+            .where(F.col("_stop").isNull() | (F.col("_nth") > 1))
+            .select(*id_cols, F.row_number().over(line.orderBy("_p")).alias("token_no"), "token"))
+
+
+def split_term_counts(lines: DataFrame, stop_words: DataFrame | Sequence[str], stop_mode: str = "first",
                       doc_col: str = "doc_id") -> DataFrame:
     """``doc_id, term, n`` under the split tokenizer; files sharing a doc id add up.
 
-    With ``stop_mode="first"`` each line loses exactly one occurrence of every
-    stop word it contains, so a count is the raw count minus the number of lines
-    holding the word.  Both parts come from one signed explode per line (raw
-    tokens +1, the line's distinct stop words -1) and a single aggregation, with
-    no per-token sorting.
+    ``stop_mode="first"`` takes one occurrence of every stop word from each line
+    that holds it, ``"all"`` takes every occurrence and ``"none"`` takes nothing.
+    A term's lines are counted along with its occurrences (each line's tokens are
+    sorted, so its first one of a kind is known), and the stop words are joined to
+    the finished counts: a stop list of any size works, and only counts meet it.
     """
-    toks = tx.split_tokens("line")
-    stop = sorted(set(stop_words))
-    if stop_mode == "first" and stop:
-        t_ = F.col("_t")
-        plus = F.transform(t_, lambda t: F.struct(t.alias("term"), F.lit(1).alias("w")))
-        minus = F.transform(F.filter(F.array_distinct(t_), lambda t: t.isin(stop)),
-                            lambda t: F.struct(t.alias("term"), F.lit(-1).alias("w")))
-        return (lines.select(F.col(doc_col).alias("doc_id"), toks.alias("_t"))
-                .select("doc_id", F.explode(F.concat(plus, minus)).alias("_e"))
-                .groupBy("doc_id", F.col("_e.term").alias("term"))
-                .agg(F.sum("_e.w").cast("long").alias("n"))
-                .where(F.col("n") > 0))
-    kept = tx.drop_stop_words(F.col("_t"), stop, stop_mode)
-    return (lines.select(F.col(doc_col).alias("doc_id"), toks.alias("_t"))
-            .select("doc_id", F.explode(kept).alias("term"))
-            .groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("n")))
+    if stop_mode not in ("first", "all", "none"):
+        raise ValueError(f"unknown stop mode {stop_mode!r}; use 'first', 'all' or 'none'")
+    t_ = F.col("_t")
+    marked = F.transform(t_, lambda t, i: F.struct(
+        t.alias("term"), F.when((i > 0) & (F.get(t_, i - 1) == t), 0).otherwise(1).alias("first")))
+    counts = (lines.select(F.col(doc_col).alias("doc_id"), F.sort_array(tx.split_tokens("line")).alias("_t"))
+              .select("doc_id", F.explode(marked).alias("_e"))
+              .groupBy("doc_id", F.col("_e.term").alias("term"))
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("_e.first").alias("_lines")))
+    if stop_mode == "none":
+        return counts.drop("_lines")
+    stop = sw.word_table(lines.sparkSession, stop_words).withColumnRenamed("word", "term")
+    if stop_mode == "all":
+        return counts.drop("_lines").join(stop, "term", "left_anti").select("doc_id", "term", "n")
+    taken = F.when(F.col("_stop"), F.col("_lines")).otherwise(0)
+    return (counts.join(stop.withColumn("_stop", F.lit(True)), "term", "left")
+            .select("doc_id", "term", (F.col("n") - taken).alias("n")).where(F.col("n") > 0))
 
 
 def squash_term_counts(current: DataFrame, doc_col: str = "doc_id", text_col: str = "content") -> DataFrame:

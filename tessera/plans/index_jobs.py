@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions import stop_words as sw
 from tessera.functions import stored_text as st
 from tessera.operators import corpus as co
 from tessera.operators import postings as po
@@ -113,7 +112,7 @@ def build_index_from_folder(spark: SparkSession, corpus: str, word_list: str, st
         raise files.OutputExistsError(f"output path already exists: {output}")
     lines = co.corpus_lines(text_files.read_corpus_folder(spark, corpus))
     vocabulary = vo.vocabulary_from_lines(spark.read.text(word_list).withColumnRenamed("value", "line"))
-    counts = tk.split_term_counts(lines, sw.stop_word_list(spark.read.text(stop_words), "value"))
+    counts = tk.split_term_counts(lines, spark.read.text(stop_words))
     stored.write_index(spark, po.bucketed_index(po.tf_postings(counts, vocabulary)), output, fmt)
     return stored.read_index_rows(spark, output, fmt)
 

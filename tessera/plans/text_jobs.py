@@ -38,17 +38,12 @@ def stop_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "stop_words").select("word")
 
 
-def stop_list(spark: SparkSession, tables_dir: str) -> list[str]:
-    """Input helper: the distinct stop words (size-checked before they are inlined)."""
-    return sw.stop_word_list(stop_table(spark, tables_dir))
-
-
 def _lines(spark, tables_dir) -> DataFrame:
     return co.corpus_lines(current_corpus(spark, tables_dir))
 
 
 def _split_counts(spark, tables_dir, mode="first") -> DataFrame:
-    return tk.split_term_counts(_lines(spark, tables_dir), stop_list(spark, tables_dir), mode)
+    return tk.split_term_counts(_lines(spark, tables_dir), stop_table(spark, tables_dir), mode)
 
 
 def _squash_counts(spark, tables_dir) -> DataFrame:
@@ -57,7 +52,7 @@ def _squash_counts(spark, tables_dir) -> DataFrame:
 
 def _lengths(spark, tables_dir) -> DataFrame:
     cur = current_corpus(spark, tables_dir)
-    split = tk.split_term_counts(co.corpus_lines(cur), stop_list(spark, tables_dir))
+    split = tk.split_term_counts(co.corpus_lines(cur), stop_table(spark, tables_dir))
     return tk.doc_lengths(cur, split, tk.squash_term_counts(cur))
 
 
@@ -113,7 +108,7 @@ def corpus_line_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tokens_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split tokens per line, with the first occurrence of each stop word removed."""
-    return tk.split_token_rows(_lines(spark, tables_dir), stop_list(spark, tables_dir))
+    return tk.split_token_rows(_lines(spark, tables_dir), stop_table(spark, tables_dir))
 
 
 def term_counts_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,7 +193,8 @@ def dense_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A squash weight for every document and every peak-vocabulary term, zeros included."""
     cur = current_corpus(spark, tables_dir)
     squash = files.materialize(spark, tk.squash_term_counts(cur), "squash_counts")
-    vocab = vo.top_vocabulary(squash, stop_table(spark, tables_dir), VOCABULARY_SIZE, "max")
+    vocab = files.materialize(spark, vo.top_vocabulary(squash, stop_table(spark, tables_dir), VOCABULARY_SIZE, "max"),
+                              "vocabulary")
     return po.dense_index(tk.squash_lengths(cur, squash), squash, vocab)
 
 

@@ -118,7 +118,7 @@ def current_index(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ingestion
 
-def ingest_corpus(spark: SparkSession, source: str, root: str, stop_words: Sequence[str],
+def ingest_corpus(spark: SparkSession, source: str, root: str, stop_words: DataFrame | Sequence[str],
                   vocab_terms: DataFrame | None = None, max_files_per_trigger: int | None = None,
                   on_batch=None, with_counts: bool = True) -> None:
     """Run the delivery stream under ``source`` into the logs under ``root`` until caught up.
@@ -129,7 +129,6 @@ def ingest_corpus(spark: SparkSession, source: str, root: str, stop_words: Seque
     """
     if vocab_terms is not None and not with_counts:
         raise ValueError("the index log needs the count log")
-    stop = sorted(set(stop_words))
     vocab = vocab_terms.select("term").distinct() if vocab_terms is not None else None
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -142,7 +141,7 @@ def ingest_corpus(spark: SparkSession, source: str, root: str, stop_words: Seque
             if with_counts:
                 lines = co.corpus_lines(winners, id_cols=("path", "modified_at", "doc_id"))
                 counts = (tk.split_term_counts(lines.withColumn("_key", F.struct("path", "modified_at", "doc_id")),
-                                               stop, doc_col="_key")
+                                               stop_words, doc_col="_key")
                           .select("doc_id.path", "doc_id.modified_at", F.col("doc_id.doc_id").alias("doc_id"),
                                   "term", "n"))
                 logs.write_batch(spark, counts, f"{root}/counts", batch_id, bucket_key="doc_id")

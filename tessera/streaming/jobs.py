@@ -54,7 +54,7 @@ def _ingest(spark: SparkSession, tables_dir: str, label: str, output: str | None
             with_counts: bool = True) -> str:
     out = _output(spark, label, output)
     vocab = vo.vocabulary_from_lines(table(spark, tables_dir, "vocab_lines")) if with_index else None
-    stop = text_jobs.stop_list(spark, tables_dir) if with_counts else []
+    stop = text_jobs.stop_table(spark, tables_dir) if with_counts else []
     sc.ingest_corpus(spark, table_stream_source(spark, tables_dir, "corpus_files"), out, stop, vocab,
                      with_counts=with_counts)
     return out
@@ -80,4 +80,4 @@ def stream_new_document_matches(spark: SparkSession, tables_dir: str, output: st
     out = _output(spark, "new_document_matches", output)
     vocab = vo.vocabulary_from_lines(table(spark, tables_dir, "vocab_lines"))
     return sm.run_new_document_matches(spark, table_stream_source(spark, tables_dir, "corpus_files"), out,
-                                       text_jobs.stop_list(spark, tables_dir), vocab)
+                                       text_jobs.stop_table(spark, tables_dir), vocab)

@@ -50,7 +50,7 @@ def arrivals(spark: SparkSession, root: str) -> DataFrame:
     return versions.groupBy("doc_id").agg(F.max("modified_at").alias("arrived_at"))
 
 
-def run_new_document_matches(spark: SparkSession, source: str, root: str, stop_words: Sequence[str],
+def run_new_document_matches(spark: SparkSession, source: str, root: str, stop_words: DataFrame | Sequence[str],
                              vocab_terms: DataFrame, k: int = TOP_MATCHES,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the deliveries under ``source``; log each batch's matches; return the latest per document."""

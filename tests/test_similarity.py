@@ -236,3 +236,19 @@ def test_top_partners_against_brute_force(spark):
         for r, (s, b) in enumerate(cands[:2]):
             want[(a, r + 1)] = (b, -s)
     assert got == want
+
+
+def test_dense_index_fills_every_gap(spark):
+    rng = random.Random(3)
+    vocab = [(f"t{r}", r) for r in range(1, 12)]
+    counts = [(d, f"t{t}", rng.randint(1, 5)) for d in range(6) for t in rng.sample(range(15), rng.randint(0, 9))]
+    lengths = [(d, sum(n for e, _, n in counts if e == d)) for d in range(8)]
+    cells = po.dense_index(spark.createDataFrame(lengths, "doc_id long, len_squash long"),
+                           spark.createDataFrame(counts, "doc_id long, term string, n long"),
+                           spark.createDataFrame(vocab, "term string, rank int"))
+    n = {(d, t): k for d, t, k in counts}
+    assert sorted(map(tuple, cells.collect())) == sorted(
+        (d, t, r, n.get((d, t), 0) / size if size else 0.0) for d, size in lengths for t, r in vocab)
+    none = spark.createDataFrame([], "term string, rank int")
+    assert po.dense_index(spark.createDataFrame(lengths, "doc_id long, len_squash long"),
+                          spark.createDataFrame(counts, "doc_id long, term string, n long"), none).count() == 0

@@ -59,7 +59,7 @@ def corpus_run(spark, sf001, tmp_path_factory):
     land = str(tmp / "land")
     _split_table(os.path.join(sf001, "corpus_files.parquet"), land, 5, shuffle_seed=11)
     vocab = vo.vocabulary_from_lines(spark.read.parquet(os.path.join(sf001, "vocab_lines.parquet")))
-    stop = text_jobs.stop_list(spark, sf001)
+    stop = text_jobs.stop_table(spark, sf001)
     root = str(tmp / "out")
     sc.ingest_corpus(spark, land, root, stop, vocab, max_files_per_trigger=1)
     return root

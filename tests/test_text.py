@@ -137,3 +137,22 @@ def test_first_occurrence_removal_on_very_long_lines(spark):
     got = {r.i: r.k for r in toks.select("i", tx.drop_stop_words(F.col("t"), stop).alias("k")).collect()}
     for i, l in enumerate(lines):
         assert got[i] == _first_removed(l.split(), set(stop))
+
+
+def test_long_stop_lists_are_joined(spark):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(40)]
+    lines = [" ".join(rng.choice(words) for _ in range(rng.randint(0, 30))) for _ in range(60)]
+    df = spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "i long, line string")
+    stop = spark.range(200_000).select(F.concat(F.lit("w"), F.col("id") * 2).alias("word"))
+    left = {i: _first_removed(l.split(), {w for w in words if int(w[1:]) % 2 == 0}) for i, l in enumerate(lines)}
+    rows = tk.split_token_rows(df, stop, ("i",)).collect()
+    assert sorted((r.i, r.token_no, r.token) for r in rows) == sorted(
+        (i, k, t) for i, kept in left.items() for k, t in enumerate(kept, 1))
+    counts = tk.split_term_counts(df, stop, doc_col="i").collect()
+    assert {(r.doc_id, r.term): r.n for r in counts} == {(i, t): kept.count(t) for i, kept in left.items() for t in kept}
+
+
+def test_unknown_stop_mode_is_refused(docs):
+    with pytest.raises(ValueError):
+        tk.split_term_counts(co.corpus_lines(docs), STOP, "last")

@@ -15,8 +15,10 @@ apart.  The operator
 3. keeps the bands that reach the bound, and
 4. verifies each by an alignment limited to the band.
 
-The benchmark is taken in blocks of bounded size, each broadcast in turn and
-held against all documents.
+The benchmark is taken in blocks of bounded size.  Each is broadcast in turn, held
+against all documents and its matches stored before the next one is built, so
+neither the driver nor a worker ever holds more than one.  A passage that many
+items share is searched for once.
 """
 
 from __future__ import annotations
@@ -37,7 +39,7 @@ PASSAGE = 120
 EXCERPT, STRIDE = 60, 15
 MIN_PASSAGE = 32
 EDIT_RATE = 0.1
-BLOCK_CHARS = 3_000_000
+BLOCK_CHARS = 1_000_000
 # Folded characters of documents searched at once; longer texts are cut with an overlap.
 SEARCH_CHARS = 1_000_000
 FILTER_BITS = 22
@@ -65,18 +67,24 @@ class PassageIndex:
 
     def __init__(self, items: list[tuple[int, str | None]], edit_rate: float = EDIT_RATE) -> None:
         self.table = fold_table(True)
-        self.items: list[int] = []
+        self.items: list[list[int]] = []
         self.passages: list[np.ndarray] = []
         rates: list[float] = []
+        places: dict[tuple[bytes, float], int] = {}
         for item_id, text in items:
             codes, _ = folded(text or "", self.table)
             for size, stride, least, rate in ((PASSAGE, PASSAGE // 2, MIN_PASSAGE, edit_rate),
                                               (EXCERPT, STRIDE, EXCERPT + 1, edit_rate / 2)):
                 last = max(0, len(codes) - size)
                 for start in sorted({*range(0, last, stride), last}) if len(codes) >= least else []:
-                    self.items.append(item_id)
-                    self.passages.append(codes[start:start + size])
-                    rates.append(rate)
+                    passage = codes[start:start + size]
+                    place = places.setdefault((passage.tobytes(), rate), len(self.passages))
+                    if place == len(self.passages):
+                        self.items.append([])
+                        self.passages.append(passage)
+                        rates.append(rate)
+                    if item_id not in self.items[place][-1:]:
+                        self.items[place].append(item_id)
         lengths = np.array([len(p) for p in self.passages], np.int64)
         self.budget = np.minimum((lengths * np.array(rates)).astype(np.int64), (lengths - Q) // Q)
         self.least = lengths - Q + 1 - self.budget * Q
@@ -84,9 +92,10 @@ class PassageIndex:
         hashes = np.concatenate([gram_hashes(p) for p in self.passages] or [np.empty(0, np.uint64)])
         order = np.argsort(hashes, kind="stable")
         grams = lengths - Q + 1
-        self.owner = np.repeat(np.arange(len(lengths)), grams)[order]
-        self.position = (np.arange(len(hashes)) - np.repeat(np.cumsum(grams) - grams, grams))[order]
-        self.grams, self.first, self.count = np.unique(hashes[order], return_index=True, return_counts=True)
+        self.owner = np.repeat(np.arange(len(lengths), dtype=np.int32), grams)[order]
+        self.position = (np.arange(len(hashes)) - np.repeat(np.cumsum(grams) - grams, grams))[order].astype(np.uint8)
+        self.grams, first, count = np.unique(hashes[order], return_index=True, return_counts=True)
+        self.first, self.count = first.astype(np.int32), count.astype(np.int32)
         self.maybe = np.zeros(1 << FILTER_BITS, bool)
         self.maybe[_slot(self.grams)] = True
 
@@ -118,7 +127,8 @@ class PassageIndex:
             edits, end = align_in_band(p, region, 2 * self.band, int(self.budget[passage]))
             if edits <= self.budget[passage]:
                 _, back = align_in_band(p[::-1], region[:end][::-1], int(self.budget[passage]) + 1, edits)
-                yield self.items[passage], low + end - back, low + end, edits
+                for item in self.items[passage]:
+                    yield item, low + end - back, low + end, edits
 
 
 def align_in_band(p: np.ndarray, text: np.ndarray, width: int, budget: int) -> tuple[int, int]:
@@ -212,7 +222,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_RA
             for frame in frames:
                 yield _search(frame, index)
 
-        leaks = leaks.unionByName(docs.select("doc_id", "text").mapInPandas(search, MATCH))
+        found = docs.select("doc_id", "text").mapInPandas(search, MATCH)
+        leaks = leaks.unionByName(materialize(spark, found, "leaks"))
     return leaks
 
 

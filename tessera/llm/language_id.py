@@ -119,8 +119,8 @@ def language_of(text: Column | str, profiles: Profiles, size: int = PROFILE_SIZE
 def predict_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` for every row, whatever its other columns hold."""
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    return (docs.select(*kept, language_of("text", profiles).alias("_lang"))
-            .select(*kept, "_lang.lang_pred", "_lang.score"))
+    return (docs.select(F.struct(*kept).alias("row"), language_of("text", profiles).alias("found"))
+            .select("row.*", "found.lang_pred", "found.score"))
 
 
 def with_known_language(docs: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
@@ -132,8 +132,8 @@ def with_known_language(docs: DataFrame, least_score: float = LEAST_SCORE) -> Da
     profiles = learn_profiles(docs)
     if not profiles.languages:
         return docs.where(F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
-    found = docs.withColumn("_lang", language_of("text", profiles))
-    return found.where((F.col("_lang.lang_pred") != UNKNOWN) & (F.col("_lang.score") >= least_score)).select(*docs.columns)
+    found = docs.select(F.struct("*").alias("row"), language_of("text", profiles).alias("found"))
+    return found.where((F.col("found.lang_pred") != UNKNOWN) & (F.col("found.score") >= least_score)).select("row.*")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.token_ids import Encoder, file_encoder
+from tessera.operators.ordering import with_positions
 from tessera.sources.files import materialize
 from tessera.sources.tables import table_path
 
@@ -126,6 +127,21 @@ def shard_key(ids: np.ndarray, places: np.ndarray, tie: int) -> int:
     return (first << PLACE_BITS | second) << rest | tie & (1 << rest) - 1
 
 
+def shard_ends(sample: DataFrame, shards: int) -> np.ndarray:
+    """The keys that cut a sample's ``key`` column into ``shards`` equal parts.
+
+    Keys are sorted in the cluster: one number for each shard reaches the driver.
+    """
+    if shards == 1:
+        return np.empty(0, np.int64)
+    placed = with_positions(sample, [F.asc("key")])
+    count = F.lit(placed.count()).cast("long")
+    before = (F.col("position") - 1) * shards
+    cut = F.greatest(F.lit(1), F.ceil(before / count))
+    chosen = placed.where((cut < shards) & (cut * count < before + shards)).select("key")
+    return np.sort(np.array([r["key"] for r in chosen.collect()], np.int64))
+
+
 class Bm25Shard:
     """An inverted index from token id to (document, BM25 weight) over one shard."""
 
@@ -199,9 +215,9 @@ def pack(docs: DataFrame, encoder: Encoder, length: int = LENGTH, end_id: int =
 
     tie = F.xxhash64("doc_id", "rest")
     one_in = max(1, docs_per_shard // KEYS_PER_SHARD)
-    sample = np.sort(np.array([r[0] for r in tokens.where(F.pmod(F.shiftright(tie, 32), F.lit(one_in)) == 0)
-                               .select(F.pandas_udf(keys, "long")("rest", tie)).collect()], np.int64))
-    ends = sample[np.arange(1, shards) * len(sample) // shards] if len(sample) else sample
+    sample = (tokens.where(F.pmod(F.shiftright(tie, 32), F.lit(one_in)) == 0)
+              .select(F.pandas_udf(keys, "long")("rest", tie).alias("key")))
+    ends = shard_ends(sample, shards)
 
     def shard_of(rests: pd.Series, ties: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(ends, keys(rests, ties), side="right"), dtype="int64")

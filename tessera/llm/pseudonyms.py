@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.spans import gaps, matches
+from tessera.llm.spans import gaps, matches, whole_rows
 from tessera.sources.tables import table_path
 
 ROUNDS = 8
@@ -204,12 +204,13 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     in every run.
     """
     text = F.col("text")
-    found = docs.withColumn("_found", F.when(text.rlike("[0-9@]"), matches(text, VALUE)))
+    found = whole_rows(docs).withColumn("_found", F.when(text.rlike("[0-9@]"), matches(text, VALUE)))
     new = found.withColumn("_new", F.transform("_found", lambda v: pseudonym(v, key)))
     joined = F.array_join(F.zip_with(gaps(text, VALUE), "_new", lambda gap, v: F.concat(gap, F.coalesce(v, F.lit("")))), "")
     changed = F.filter(F.zip_with("_found", "_new", lambda a, b: a != b), lambda c: c)
     kept = [c for c in docs.columns if c != "n_replaced"]
-    return new.select(*(F.when(F.size("_found") > 0, joined).otherwise(text).alias("text") if c == "text" else c for c in kept),
+    return new.select(*(F.when(F.size("_found") > 0, joined).otherwise(text).alias("text") if c == "text"
+                        else F.col("row")[c].alias(c) for c in kept),
                       F.when(F.size("_found") > 0, F.size(changed)).otherwise(0).cast("long").alias("n_replaced"))
 
 

@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.spans import gaps, matches, positions
+from tessera.llm.spans import gaps, matches, positions, whole_rows
 from tessera.sources.tables import table_path
 
 ASSIGNMENT = (r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?"
@@ -145,7 +145,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 def redact(docs: DataFrame, mark: str = REDACTED) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark`` and ``n_chars``, if there, counted anew."""
-    found = find_secrets(docs)
+    found = find_secrets(whole_rows(docs))
     state = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
     def cut(acc: Column, s: Column) -> Column:
@@ -155,11 +155,11 @@ def redact(docs: DataFrame, mark: str = REDACTED) -> DataFrame:
 
     clean = F.aggregate("spans", state, cut, lambda acc: F.concat(
         acc["text"], F.substring(F.col("text"), acc["at"] + 1, F.char_length("text"))))
-    out = found.withColumn("text", F.when(F.size("spans") > 0, clean).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.size("spans") > 0, F.char_length("text").cast("long"))
-                             .otherwise(F.col("n_chars")))
-    return out.select(*docs.columns)
+    changed = F.size("spans") > 0
+    new = found.select("row", changed.alias("changed"), F.when(changed, clean).otherwise(F.col("text")).alias("text"))
+    replaced = {"text": F.col("text"),
+                "n_chars": F.when(F.col("changed"), F.char_length("text").cast("long")).otherwise(F.col("row.n_chars"))}
+    return new.select(*(replaced[c].alias(c) if c in replaced else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def span_text(spans: Column | str) -> Column:

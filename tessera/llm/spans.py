@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -29,3 +29,8 @@ def positions(between: Column, found: Column) -> Column:
         return F.struct((start + s["size"]).alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
 
     return F.aggregate(F.slice(sizes, 1, F.size(found)), state, step, lambda acc: acc["spans"])
+
+
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """``row, text``: every row of ``docs`` as one value, so that columns added later replace none of its own."""
+    return docs.select(F.struct("*").alias("row"), "text")

@@ -83,9 +83,12 @@ def _describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def fit(toxic: np.ndarray, rows: list[np.ndarray], swaps: Counter) -> Classifier:
-    """Train on feature sets and labels (0 or 1); ``swaps`` counts sentences per (term, other term)."""
+    """Train on feature sets and labels (0 or 1); ``swaps`` counts sentences per (term, other term).
+
+    Without any labelled row nothing can be told toxic: every text scores (nearly) 0.
+    """
     if not len(rows):
-        return Classifier({}, 0.0)
+        return Classifier({}, -30.0)
     sizes = np.array([len(r) for r in rows])
     every = np.concatenate(rows)
     label = np.repeat(toxic, sizes)

@@ -128,3 +128,11 @@ def test_repeated_ids_take_one_rank_each(spark):
     found = vector_search.top_k(rows, rows.where("vec_id in (2, 3)"), 3)
     assert sorted(tuple(r) for r in found.collect()) == [
         (2, 1, 1, 20), (2, 2, 3, 13), (2, 3, 4, 5), (3, 1, 1, 15), (3, 2, 2, 13), (3, 3, 4, 10)]
+
+
+@pytest.mark.parametrize(("size", "shards"), [(500, 7), (40, 40), (3, 8), (0, 4), (9, 1)])
+def test_shard_ends_cut_the_keys_evenly(spark, size, shards):
+    rng = np.random.default_rng(size)
+    keys = np.sort(rng.integers(-2**62, 2**62, size))
+    ends = packing.shard_ends(spark.createDataFrame([(int(k),) for k in keys], "key long"), shards)
+    assert sorted(ends) == sorted({int(keys[i * size // shards]) for i in range(1, shards)} if size else [])

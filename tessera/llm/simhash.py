@@ -4,14 +4,17 @@ A fingerprint has one bit per bit of the shingles' 64-bit hashes, set where
 more than half of the shingles have it set.  Two documents are linked when
 their fingerprints differ in at most ``max_bits`` (0 to 2) bits.
 
-The index splits a fingerprint into two 32-bit segments.  For each segment it
-enumerates the Hamming ball of radius one, with the other segment unchanged,
-and files the fingerprint under each of these values.  Fingerprints two bits
-apart meet under the value half way between them, wherever the two bits lie,
-so every link is found.  At most 65 distinct fingerprints fit under one value,
-which bounds every group however many near copies a corpus holds; each is
-compared in full with the smallest of its group.  Equal fingerprints are
-merged before the search, so exact copies add nothing to it.
+A fingerprint has two 32-bit segments, and each segment has a table keyed by its
+value.  Of two fingerprints at most two bits apart, one segment differs in at
+most one bit.  So every fingerprint looks up the small Hamming ball around each
+of its segments, and whole fingerprints are compared with what the tables hold
+there.
+
+Many near copies can share a segment.  Buckets above ``BUCKET_PRINTS`` are
+therefore divided by the ball around the other segment: linked fingerprints meet
+under a value one bit from both, where no more than 65 distinct ones fit, and
+are compared with the first of them.  Equal fingerprints are merged before the
+search, so exact copies add nothing to it.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ MAX_BITS = 2
 HASH_SEED = 42
 # Shingles whose bits are counted at once.
 COUNT_BLOCK = 1 << 16
+# Fingerprints that share a segment and are compared without the other segment's help.
+BUCKET_PRINTS = 64
 
 
 def fingerprint_bits(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -62,29 +67,48 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
     return of(text)
 
 
-def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def _ball(segment: Column) -> Column:
+    """A 32-bit segment and all values one bit from it."""
+    one = F.lit(1).cast("long")
+    return F.concat(F.array(segment), F.transform(
+        F.sequence(F.lit(0), F.lit(31)), lambda bit: segment.bitwiseXOR(F.call_function("shiftleft", one, bit))))
+
+
+def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, bucket_prints: int = BUCKET_PRINTS) -> DataFrame:
     """Links ``src, dst`` that join all ``fp, node`` rows (distinct ``fp``) within ``max_bits`` bits.
 
-    Fingerprints linked through others get a path rather than every pair.
+    Fingerprints linked through others may get a path rather than every pair.
+    ``prints`` is read several times: store it first.
     """
     if not 0 <= max_bits <= 2:
         raise ValueError(f"max_bits must be 0, 1 or 2, not {max_bits}")
     if max_bits == 0:
         return prints.select(F.col("node").alias("src"), F.col("node").alias("dst")).limit(0)
-    segments = [F.transform(F.sequence(F.lit(32 * s), F.lit(32 * s + 31)),
-                            lambda bit: F.col("fp").bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit)))
-                for s in range(2)]
-    entry = F.struct("fp", "node")
-    filed = prints.select(F.explode(F.concat(F.array("fp"), *segments)).alias("value"), entry.alias("entry"))
-    if max_bits == 1:
-        # One bit apart: one fingerprint is the value the other is filed under.
-        matches = filed.join(prints.select(F.col("fp").alias("value"), entry.alias("first")), "value")
-        pairs = matches.select("first", "entry")
-    else:
-        groups = filed.groupBy("value").agg(F.sort_array(F.collect_list("entry")).alias("group")).where("size(group) > 1")
-        pairs = groups.select(F.col("group")[0].alias("first"), F.explode(F.slice("group", 2, 64)).alias("entry"))
+    low, high = F.col("fp").bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned("fp", 32)
+    sides = [F.struct(F.lit(i).alias("segment"), own.alias("own"), rest.alias("rest"))
+             for i, (own, rest) in enumerate([(low, high), (high, low)])]
+    tables = prints.select(F.struct("fp", "node").alias("entry"), F.explode(F.array(*sides)).alias("side")).select("entry", "side.*")
+    bucket = ["segment", "value"]
+    large = materialize(prints.sparkSession, tables.groupBy("segment", F.col("own").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+                        .where(F.col("n") > bucket_prints).select(*bucket), "large-buckets")
+    # Of two segments one bit apart, the one that has the bit looks up the other.
+    ball = F.filter(_ball(F.col("own")), lambda value: value <= F.col("own")) if max_bits == 2 else F.array("own")
+    lookups = tables.withColumn("value", F.explode(ball))
+
+    filed = tables.select("segment", F.col("own").alias("value"), F.col("entry").alias("first")).join(large, bucket, "left_anti")
+    matches = (lookups.join(filed, bucket).where((F.col("own") > F.col("value")) | (F.col("entry.fp") > F.col("first.fp")))
+               .select("first", "entry"))
+
+    centres = F.when(F.col("own") == F.col("value"), _ball(F.col("rest"))).otherwise(F.array("rest"))
+    divided = lookups.join(large, bucket).withColumn("centre", F.explode(centres))
+    # The fingerprint at the centre itself comes first: it is one bit from all others.
+    off_centre = (F.col("own") != F.col("value")) | (F.col("rest") != F.col("centre"))
+    groups = (divided.groupBy(*bucket, "centre")
+              .agg(F.sort_array(F.collect_list(F.struct(off_centre.alias("off"), "entry"))).alias("group")).where("size(group) > 1"))
+    near = groups.select(F.col("group")[0]["entry"].alias("first"), F.explode(F.slice("group", 2, 64)["entry"]).alias("entry"))
+
     differing = F.bit_count(F.col("first.fp").bitwiseXOR(F.col("entry.fp")))
-    return (pairs.where(differing.between(1, max_bits))
+    return (matches.unionByName(near).where(differing <= max_bits)
             .select(F.col("first.node").alias("src"), F.col("entry.node").alias("dst")).distinct())
 
 
@@ -97,7 +121,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     """
     spark = docs.sparkSession
     marked = materialize(spark, docs.select("doc_id", fingerprint("text", shingle_words).alias("fp")), "fingerprints")
-    prints = marked.where("doc_id is not null").groupBy("fp").agg(F.min("doc_id").alias("node"))
+    prints = materialize(spark, marked.where("doc_id is not null").groupBy("fp").agg(F.min("doc_id").alias("node")),
+                         "distinct-fingerprints")
     links = materialize(spark, fingerprint_links(prints, max_bits), "fingerprint-links")
     linked = links.select(F.col("src").alias("node")).union(links.select("dst")).distinct()
     groups = connected_components(linked, links).select("node", "component")

@@ -12,8 +12,10 @@ meet under all of them.
    leader; all texts of one leader form a group, so texts with many postings in
    common meet once, not once a posting.
 3. Groups above ``GROUP_TEXTS`` are cut into parts, and each pair of parts is a
-   cell by itself.  Each cell first gets the other orders' prefixes alone, and
-   drops texts that share one with no text of the cell under each order.
+   cell by itself.  Each cell first gets the other orders' prefixes alone.  A
+   prefix holds all of a set's tokens up to its last one, so two prefixes also
+   tell tokens that one set surely lacks.  Texts stay only if they share a prefix
+   token with some text of the cell under each order, and lack few enough.
 4. Groups that overlap in the texts that remain are merged.  All pairs of a cell
    are then verified exactly, and a spanning set of their links is returned.
 
@@ -72,11 +74,22 @@ def _cells(tokens: np.ndarray) -> np.ndarray:
     return (tokens % np.uint64(COUNT_CELLS)).astype(np.int64)
 
 
+def places(tokens: np.ndarray, commonness: np.ndarray, order: int) -> np.ndarray:
+    """Where tokens stand in a global order: common ones (a level below 32) last, the others shuffled."""
+    own = _mixed(tokens ^ np.multiply(_MULTIPLIER, np.full(1, order + 1, np.uint64)))
+    return (commonness[_cells(tokens)].astype(np.uint64) << np.uint64(59)) | (own >> np.uint64(5))
+
+
 def prefix(tokens: np.ndarray, commonness: np.ndarray, order: int, least_percent: int = LEAST_PERCENT) -> np.ndarray:
     """The first tokens of a set under a global order; similar enough sets have one in common."""
     length = len(tokens) - -(-least_percent * len(tokens) // 100) + 1
-    own = _mixed(tokens ^ np.multiply(_MULTIPLIER, np.full(1, order + 1, np.uint64)))
-    return tokens[np.lexsort((own, commonness[_cells(tokens)]))[:length]]
+    return tokens[np.argsort(places(tokens, commonness, order))[:length]]
+
+
+def prefix_places(tokens: np.ndarray, commonness: np.ndarray, order: int, least_percent: int = LEAST_PERCENT) -> np.ndarray:
+    """The places of a set's prefix, shortened to 32 bits, in ascending order."""
+    kept = places(prefix(tokens, commonness, order, least_percent), commonness, order)
+    return np.unique((kept >> np.uint64(32)).astype(np.uint32))
 
 
 def shared_counts(sets: Sequence[np.ndarray]) -> np.ndarray:
@@ -99,12 +112,18 @@ def shared_counts(sets: Sequence[np.ndarray]) -> np.ndarray:
 
 
 def competitive(sizes: np.ndarray, prefixes: Sequence[Sequence[np.ndarray]], least_percent: int = LEAST_PERCENT) -> np.ndarray:
-    """Which pairs of sets have similar sizes and a common prefix token under every order."""
-    found = 100 * np.minimum(sizes[:, None], sizes) >= least_percent * np.maximum(sizes[:, None], sizes)
+    """Which pairs of sets may be linked, judged by their sizes and by their :func:`prefix_places` under every order."""
+    least_common = -(-least_percent * (sizes[:, None] + sizes) // (100 + least_percent))
+    # Tokens of the row's set that the column's set may lack.
+    spare = sizes[:, None] - least_common
+    found = spare >= 0
     np.fill_diagonal(found, False)
     for sets in prefixes:
-        found &= shared_counts(sets) > 0
-    return found
+        shared = shared_counts(sets)
+        last = np.array([s[-1] for s in sets])
+        before_last = np.array([np.searchsorted(s, last) for s in sets])
+        found &= (shared > 0) & (before_last - shared <= spare)
+    return found & found.T
 
 
 def linked_sets(sets: Sequence[np.ndarray], least_percent: int = LEAST_PERCENT) -> np.ndarray:
@@ -155,15 +174,16 @@ def _counted_sets(docs: DataFrame, shingle_words: int) -> tuple[DataFrame, np.nd
 
 
 def _prefixes(texts: DataFrame, commonness: np.ndarray, shingle_words: int, least_percent: int, orders: int) -> DataFrame:
-    """``node, size, tokens, others``: set size, first order's prefix, and the further orders' prefixes as 32-bit numbers."""
+    """``node, size, tokens, others``: set size, first order's prefix, and the places of the further orders' prefixes."""
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             kept = [(d, s) for d, s in zip(batch["doc_id"], (shingle_set(t, shingle_words) for t in batch["text"])) if len(s)]
-            found = [[prefix(s, commonness, order, least_percent) for order in range(orders)] for _, s in kept]
             if kept:
-                yield pd.DataFrame({"node": [d for d, _ in kept], "size": [len(s) for _, s in kept], "tokens": [f[0].view(np.int64) for f in found],
-                                    "others": [[(p >> np.uint64(32)).astype(np.uint32).tobytes() for p in f[1:]] for f in found]})
+                yield pd.DataFrame({"node": [d for d, _ in kept], "size": [len(s) for _, s in kept],
+                                    "tokens": [prefix(s, commonness, 0, least_percent).view(np.int64) for _, s in kept],
+                                    "others": [[prefix_places(s, commonness, order, least_percent).tobytes() for order in range(1, orders)]
+                                               for _, s in kept]})
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     return materialize(texts.sparkSession, texts.mapInPandas(

@@ -71,3 +71,23 @@ def test_similar_sets_share_a_prefix_token_under_every_order():
             a = np.unique(rng.integers(0, 2 ** 63, size).astype(np.uint64))
             b = rng.permutation(a)[: -(-85 * len(a) // 100)]
             assert all(len(np.intersect1d(*(shingle_join.prefix(s, common, order) for s in (a, b)))) for order in range(5))
+
+
+def test_only_pairs_that_may_be_linked_are_competitive():
+    rng = np.random.default_rng(5)
+    common = rng.integers(0, 4, shingle_join.COUNT_CELLS).astype(np.uint8)
+    sets = []
+    for size in (1, 3, 20, 400):
+        passage = rng.integers(0, 2 ** 63, size // 5).astype(np.uint64)
+        for _ in range(6):  # a text with the passage, and edits of it around the limit
+            own = np.concatenate([passage, rng.integers(0, 2 ** 63, size - len(passage)).astype(np.uint64)])
+            sets += [np.unique(np.concatenate([own[n:], rng.integers(0, 2 ** 63, n).astype(np.uint64)]))
+                     for n in (0, size // 30, size // 13, size // 12, size // 3)]
+    orders = [[shingle_join.prefix_places(s, common, order) for s in sets] for order in (1, 2)]
+    passed = shingle_join.competitive(np.array([len(s) for s in sets]), orders)
+    linked = shingle_join.linked_sets(sets)
+    np.fill_diagonal(linked, False)
+    assert linked.any() and passed[linked].all()
+    # Long texts that share no more than a passage are told apart.
+    long = np.arange(len(sets) - 30, len(sets))
+    assert not any(passed[a, b] for a in long for b in long if (a - long[0]) // 5 != (b - long[0]) // 5)

@@ -12,7 +12,8 @@ meet under all of them.
    leader; all texts of one leader form a group, so texts with many postings in
    common meet once, not once a posting.
 3. Groups above ``GROUP_TEXTS`` are cut into parts, and each pair of parts is a
-   cell by itself.  Each cell first gets the other orders' prefixes alone.  A
+   cell by itself.  Each cell first gets the other orders' prefixes alone, one
+   order after the other, so the later ones go to few texts.  A
    prefix holds all of a set's tokens up to its last one, so two prefixes also
    tell tokens that one set surely lacks.  Texts stay only if they share a prefix
    token with some text of the cell under each order, and lack few enough.
@@ -244,16 +245,17 @@ def _by_cell(rows: DataFrame, compare: Callable[[tuple, list[tuple]], pd.DataFra
     return rows.repartition(*CELL).sortWithinPartitions(*CELL).mapInPandas(search, schema)
 
 
-def _competitive_cells(cells: DataFrame, prefixes: DataFrame, least_percent: int) -> DataFrame:
-    """The rows of ``cells`` whose text passes every order with another text of the cell."""
+def _competitive_cells(cells: DataFrame, prefixes: DataFrame, other: int, least_percent: int) -> DataFrame:
+    """The rows of ``cells`` whose text passes one of the further orders with another text of the cell."""
 
     def compare(cell: tuple, rows: list[tuple]) -> pd.DataFrame:
-        orders = zip(*([np.frombuffer(p, np.uint32) for p in others] for _, _, others in rows))
-        passed = competitive(np.array([size for _, size, _ in rows]), list(orders), least_percent).any(axis=1)
+        places = [np.frombuffer(p, np.uint32) for _, _, p in rows]
+        passed = competitive(np.array([size for _, size, _ in rows]), [places], least_percent).any(axis=1)
         nodes = [row[0] for row, ok in zip(rows, passed) if ok]
         return pd.DataFrame({name: [value] * len(nodes) for name, value in zip(CELL, cell)} | {"node": nodes})
 
-    rows = cells.join(prefixes.select("node", "size", "others"), "node").select(*CELL, "node", "size", "others")
+    kept = prefixes.select("node", "size", F.col("others")[other].alias("places"))
+    rows = cells.join(kept, "node").select(*CELL, "node", "size", "places")
     return _by_cell(rows, compare, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in cells.select(*CELL, "node").schema))
 
 
@@ -289,7 +291,9 @@ def shingle_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, least_pe
                          .join(classes.select(F.col("node").alias("doc_id")), "doc_id", "left_anti"), "shingle-copies")
     texts = docs.where("doc_id is not null").select("doc_id", "text").join(copies, "doc_id", "left_anti")
     prefixes = _prefixes(texts, commonness, shingle_words, least_percent, orders)
-    passed = _competitive_cells(_cells_of_groups(_groups(prefixes, least_percent), group_texts), prefixes, least_percent)
+    passed = _cells_of_groups(_groups(prefixes, least_percent), group_texts)
+    for other in range(orders - 1):
+        passed = _competitive_cells(passed, prefixes, other, least_percent)
     members = materialize(spark, passed.select("leader", "node").distinct(), "competitive-groups")
     cells = materialize(spark, _cells_of_groups(materialize(spark, _merged(members), "merged-groups"), group_texts), "shingle-cells")
     links = materialize(spark, _links(cells, texts, shingle_words, least_percent), "shingle-links")

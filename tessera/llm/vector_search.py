@@ -13,7 +13,7 @@ bound what the term can add to a query's score.  For one query and shard:
    sum can still reach the threshold, which rises as sums become complete.
 
 The best of every shard are merged per query.  Sums are exact: weights are
-integers held as doubles.
+integers held as doubles, and sums too large for doubles are taken as integers.
 """
 
 from __future__ import annotations
@@ -45,6 +45,11 @@ class IndexShard:
     def best(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the k best documents, ties to the smaller id."""
         ends = np.stack((query * self.low, query * self.high))
+        if np.abs(ends).max(axis=0).sum() >= 2 ** 53:
+            # Doubles would round such sums: score every document in whole numbers.
+            sums = query.astype(np.int64) @ self.postings.astype(np.int64)
+            top = np.lexsort((self.ids, -sums))[:k]
+            return self.ids[top], sums[top]
         floor, reach = ends.min(axis=0), np.abs(ends[0] - ends[1])
         threshold = -np.inf
         if len(self.ids) > k:
@@ -99,7 +104,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, shard_vectors: int = S
     blocks = max(1, -(-queries.count() // query_block))
 
     def cells(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-        return (rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)))
+        # Both sides' keys need one type: equal numbers of different types hash to different tasks.
+        return (rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)))))
 
     def search(candidates: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm import hard_negatives, whitening
+from tessera.llm import hard_negatives, vector_search, whitening
 from tessera.llm.vector_search import integer_weights
 
 VECTORS = "vec_id long, label int, weights array<double>"
@@ -52,6 +52,32 @@ def test_components_of_odd_tables(spark):
     assert sorted(abs(round(r.whitened, 9)) for r in got) == [0.707106781, 0.707106781, 1.414213562]
 
 
+@pytest.fixture
+def many_tasks(spark):
+    """Shuffles keep their partitions, as on tables too large to merge them."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "23"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("size", [30, 10 ** 8])
+def test_nearest_vectors_are_found_over_many_tasks(spark, many_tasks, size):
+    rng = random.Random(size)
+    rows = {i: [rng.randint(-size, size) for _ in range(5)] for i in range(120)}
+    vectors = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in rows.items()], "vec_id long, weights array<double>")
+    expected = set()
+    for q in range(0, 120, 20):
+        scores = {i: sum(a * b for a, b in zip(rows[q], v)) for i, v in rows.items() if i != q}
+        best = sorted(scores, key=lambda i: (-scores[i], i))[:4]
+        expected |= {(q, rank, i, scores[i]) for rank, i in enumerate(best, 1)}
+    got = vector_search.top_k(vectors, vectors.where("vec_id % 20 = 0"), 4, shard_vectors=50, query_block=3)
+    assert {tuple(r) for r in got.collect()} == expected
+
+
 def plain_negatives(rows, anchors, positives, negatives):
     found = set()
     rows = {i: (label, w) for i, label, w in rows}

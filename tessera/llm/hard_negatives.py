@@ -180,7 +180,8 @@ def hard_negatives(vectors: DataFrame, anchor: str, positives: int = 5, negative
     shards, blocks = max(1, -(-n // shard_rows)), max(1, -(-asked.count() // anchor_block))
 
     def cells(side: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-        return (side.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)))
+        # Both sides' keys need one type: equal numbers of different types hash to different tasks.
+        return (side.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))).groupBy("shard", "block")
 
     def search(of: DataFrame, kernel, schema: str) -> DataFrame:

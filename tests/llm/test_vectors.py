@@ -104,6 +104,13 @@ def test_hard_negatives_match_a_plain_version(spark, spread):
     assert hard_negatives.hard_negatives(vectors.limit(0), "vec_id % 10 = 0").collect() == []
 
 
+def test_hard_negatives_are_found_over_many_tasks(spark, many_tasks):
+    rng = random.Random(3)
+    rows = [(i, i % 3, [float(rng.randint(0, 30)) for _ in range(4)]) for i in range(90)]
+    got = hard_negatives.hard_negatives(spark.createDataFrame(rows, VECTORS), "vec_id % 10 = 0", shard_rows=40, anchor_block=4)
+    assert {tuple(r) for r in got.collect()} == plain_negatives(rows, range(0, 90, 10), 5, 3)
+
+
 def test_bounds_hold_every_score():
     rng = np.random.default_rng(1)
     a, b = np.floor(rng.standard_normal((50, 8)) * 40), np.floor(rng.standard_normal((300, 8)) * 40)

@@ -1,6 +1,7 @@
 import random
 from fractions import Fraction
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -252,3 +253,15 @@ def test_dense_index_fills_every_gap(spark):
     none = spark.createDataFrame([], "term string, rank int")
     assert po.dense_index(spark.createDataFrame(lengths, "doc_id long, len_squash long"),
                           spark.createDataFrame(counts, "doc_id long, term string, n long"), none).count() == 0
+
+
+def _group(n_docs):
+    rows = pd.DataFrame({"bi": 0, "bj": 1, "doc_id": [f"d{i}" for i in range(n_docs)], "doc_len": 4, "term": "t", "value": 2.0})
+    return rows.assign(blk=[i % 2 for i in range(n_docs)])
+
+
+@pytest.mark.parametrize(("mode", "per_pair"), [("dense", 2), ("sparse", 1)])
+def test_a_group_returns_its_pairs_a_few_at_a_time(mode, per_pair):
+    group = _group(1000)
+    parts = [len(part) for part in si._kernel(mode, True, None)(iter([group[:300], group[300:]]))]
+    assert sum(parts) == 500 * 500 * per_pair and max(parts) <= si.CELLS_PER_STEP

@@ -304,7 +304,9 @@ def top_pairs(postings: DataFrame, k: int = 10, docs_per_block: int = DOCS_PER_B
     floor = _score_floor(entries, peaks, k, min(docs_per_block, SEED_DOCS))
     if floor <= 0.0:
         return rank_top(_blocked(entries, "sparse", True, docs_per_block, top_k=k, stored=True), k)
-    rows = _meeting_documents(entries, floor, docs_per_block).join(entries.withColumn("doc_len", F.col("doc_len").cast("long")), "doc_id")
+    # Both sides grow with the corpus, however small their files: neither may be broadcast.
+    values = entries.withColumn("doc_len", F.col("doc_len").cast("long")).hint("merge")
+    rows = _meeting_documents(entries, floor, docs_per_block).join(values, "doc_id")
     found = (rows.groupBy("lead", "bi", "bj")
              .applyInPandas(_kernel("sparse", True, k), _pair_schema(entries.schema["doc_id"].dataType)))
     return rank_top(found.distinct(), k)
@@ -323,22 +325,25 @@ def _meeting_documents(entries: DataFrame, floor: float, docs_per_block: int) ->
     Where scores are flat, documents keep most terms and would meet in many groups:
     overlapping groups are merged first.  Groups above ``docs_per_block`` are
     compared in pairs of blocks.
+
+    Only tables of one row per term are broadcast; stored postings look small on
+    disk but not in memory.
     """
     weight = F.col("value") / F.col("doc_len")
     terms = entries.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.max(weight).alias("most")).where("df > 1")
     later = (Window.partitionBy("doc_id").orderBy(F.desc("df"), F.desc("term"))
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    kept = (entries.select("doc_id", "term", weight.alias("weight")).join(terms, "term")
+    kept = (entries.select("doc_id", "term", weight.alias("weight")).join(F.broadcast(terms), "term")
             .withColumn("reach", F.sum(F.col("weight") * F.col("most")).over(later))
             .where(F.col("reach") >= floor * (1.0 - 1e-9)).select(F.col("term").alias("lead"), "doc_id"))
     kept = files.materialize(entries.sparkSession, kept, "similarity_prefixes")
     homes = kept.groupBy("doc_id").agg(F.min("lead").alias("home"))
-    leads = kept.join(homes, "doc_id").groupBy("lead").agg(F.min("home").alias("home"))
-    kept = kept.join(leads, "lead").select(F.col("home").alias("lead"), "doc_id").distinct()
+    leads = kept.join(homes.hint("merge"), "doc_id").groupBy("lead").agg(F.min("home").alias("home"))
+    kept = kept.join(F.broadcast(leads), "lead").select(F.col("home").alias("lead"), "doc_id").distinct()
     sizes = kept.groupBy("lead").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / docs_per_block).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    return (kept.join(sizes, "lead").select("lead", "doc_id", blocks.alias("blocks"))
+    return (kept.join(F.broadcast(sizes), "lead").select("lead", "doc_id", blocks.alias("blocks"))
             .select("lead", "doc_id", own.alias("blk"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
             .select("lead", F.least("blk", "other").alias("bi"), F.greatest("blk", "other").alias("bj"), "blk", "doc_id"))
 

@@ -265,3 +265,11 @@ def test_a_group_returns_its_pairs_a_few_at_a_time(mode, per_pair):
     group = _group(1000)
     parts = [len(part) for part in si._kernel(mode, True, None)(iter([group[:300], group[300:]]))]
     assert sum(parts) == 500 * 500 * per_pair and max(parts) <= si.CELLS_PER_STEP
+
+
+def test_postings_are_not_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(si, "rank_top", lambda pairs, k: pairs)
+    rows = [(f"t{d % 7}", f"d{d}", 1 + d % 3, 10) for d in range(60)]
+    si.top_pairs(spark.createDataFrame(rows, "term string, doc_id string, n long, doc_len long"), 3).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "BroadcastHashJoin" in line]
+    assert joins and not [line for line in joins if "doc_id" in line or "BuildLeft" in line]

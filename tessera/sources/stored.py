@@ -68,10 +68,13 @@ def write_index(spark: SparkSession, records: DataFrame, path: str, fmt: str) ->
 
 
 def index_lines_to_rows(lines: DataFrame, column: str = "line") -> DataFrame:
-    """``term, doc_id, weight`` of every readable index line; other lines yield nothing."""
+    """``term, doc_id, weight`` of every readable index line; other lines yield nothing.
+
+    The term is taken before the entries become rows, so a long line is searched for it once.
+    """
     return (lines.where(st.index_line_readable(column))
-            .select(st.index_line_term(column).alias("term"),
-                    F.explode(st.index_line_entries(column)).alias("_e"))
+            .select(st.index_line_term(column).alias("term"), st.index_line_entries(column).alias("_e"))
+            .select("term", F.explode("_e").alias("_e"))
             .select("term", F.col("_e.doc_id").alias("doc_id"), F.col("_e.weight").alias("weight")))
 
 

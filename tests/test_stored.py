@@ -185,3 +185,9 @@ def test_a_brace_inside_a_term_starts_no_entries(spark):
     lines = spark.createDataFrame([("(u'a{b', {u': 5': 0.25})",), ("(u'{', {u'x{': 1, 'y}': 2e-1})",)], "line string")
     rows = stored.index_lines_to_rows(lines).collect()
     assert sorted(map(tuple, rows)) == [("a{b", ": 5", 0.25), ("{", "x{", 1.0), ("{", "y}", 0.2)]
+
+
+def test_terms_are_taken_once_a_line(spark, capsys):
+    stored.index_lines_to_rows(spark.createDataFrame([("(u'a', {u'd': 1.0})",)], "line string")).explain()
+    plan = capsys.readouterr().out
+    assert "Generate" in plan and "regexp_extract" not in plan[:plan.index("Generate")]

@@ -191,3 +191,10 @@ def test_terms_are_taken_once_a_line(spark, capsys):
     stored.index_lines_to_rows(spark.createDataFrame([("(u'a', {u'd': 1.0})",)], "line string")).explain()
     plan = capsys.readouterr().out
     assert "Generate" in plan and "regexp_extract" not in plan[:plan.index("Generate")]
+
+
+def test_text_scores_are_stored_compressed(spark, tmp_path):
+    path = str(tmp_path / "scores")
+    stored.write_scores(spark, spark.createDataFrame([("a", "b", 0.5)], "doc_a string, doc_b string, similarity double"), path, "text")
+    assert glob.glob(f"{path}/*.txt.gz") and not glob.glob(f"{path}/*.txt")
+    assert [r.value for r in spark.read.text(path).collect()] == ["(u'a:b', 0.5)"]

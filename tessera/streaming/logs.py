@@ -60,6 +60,8 @@ def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return log.groupBy(*keys).agg(newest.alias("_r")).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
+# Rows sent to a Python worker at a time; a row may hold a whole file's text.
+STREAM_BATCH_ROWS = 1000
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -72,6 +74,7 @@ def run_available(spark: SparkSession, stream_writer, checkpoint: str, state_par
     records both choices in the checkpoint, so a resumed query keeps them.
     """
     settings = {"spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism),
+                "spark.sql.execution.arrow.maxRecordsPerBatch": str(STREAM_BATCH_ROWS),
                 "spark.sql.streaming.stateStore.providerClass": ROCKSDB}
     before = {k: spark.conf.get(k) for k in settings}
     for k, v in settings.items():

@@ -8,6 +8,7 @@ from tessera.operators import vocabulary as vo
 from tessera.plans import flight_jobs, text_jobs
 from tessera.streaming import corpus as sc
 from tessera.streaming import flights as sf
+from tessera.streaming import logs
 
 from conftest import assert_same_rows, norm_rows
 
@@ -162,3 +163,26 @@ def test_a_replaced_document_loses_its_old_match(spark, tmp_path):
         vocab = spark.createDataFrame([("alpha",), ("beta",)], "term string")
         got = sm.run_new_document_matches(spark, str(land), str(tmp_path / "out"), [], vocab).collect()
         assert [(r.doc_id, r.match_id) for r in got] == ([("b.txt", "a.txt")] if i == 1 else [])
+
+
+def test_streams_send_few_rows_to_a_worker_at_a_time(spark):
+    name, seen = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    before = spark.conf.get(name)
+
+    class Writer:
+        """Stands for a stream: notes the setting it is started with."""
+        def option(self, *_):
+            return self
+
+        def trigger(self, **_):
+            return self
+
+        def start(self):
+            seen.append(int(spark.conf.get(name)))
+            return self
+
+        def awaitTermination(self):
+            pass
+
+    logs.run_available(spark, Writer(), "unused")
+    assert seen == [logs.STREAM_BATCH_ROWS] and spark.conf.get(name) == before

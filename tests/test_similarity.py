@@ -118,6 +118,21 @@ def test_dense_matrix_properties(spark):
     assert len(rows_) == n and all(len(v) == n - 1 for v in rows_.values())
 
 
+@pytest.mark.parametrize("per_block", [1, 4, 100])
+def test_score_rows_are_gathered_from_lists(spark, per_block):
+    rng = random.Random(per_block)
+    ids = ["b", "a:b", "é", "Z z", "z", "", "o'k", "d10", "d9"]
+    rows = _random_postings(rng, len(ids), 5, ids)
+    post = spark.createDataFrame(rows, "term string, doc_id string, n long, doc_len long")
+    lengths = spark.createDataFrame([(d, max([n for _, e, _, n in rows if e == d], default=0)) for d in ids],
+                                    "doc_id string, len_squash long")
+    lists = si.dense_similarity(lengths, post, docs_per_block=per_block, as_lists=True)
+    assert lists.count() == len(ids) * -(-len(ids) // per_block)
+    scores = {pair: s for pair, (_, s) in _brute(rows).items()}
+    want = {d: [scores.get((min(d, e), max(d, e)), 0.0) for e in sorted(ids) if e != d] for d in ids}
+    assert {r.doc_id: r.scores for r in si.similarity_rows(lists, lengths).collect()} == want
+
+
 def test_dense_index_counts_cells(spark):
     lengths = spark.createDataFrame([("a", 4), ("b", 0)], "doc_id string, len_squash long")
     counts = spark.createDataFrame([("a", "x", 2), ("a", "q", 2)], "doc_id string, term string, n long")
@@ -267,6 +282,14 @@ def test_a_group_returns_its_pairs_a_few_at_a_time(mode, per_pair):
     assert sum(parts) == 500 * 500 * per_pair and max(parts) <= si.CELLS_PER_STEP
 
 
+def test_score_rows_are_not_broadcast(spark, capsys):
+    post = spark.createDataFrame([("t", "a", 3), ("t", "b", 1)], "term string, doc_id string, n long")
+    lengths = spark.createDataFrame([("a", 3), ("b", 4)], "doc_id string, len_squash long")
+    si.similarity_rows(si.dense_similarity(lengths, post, as_lists=True), lengths).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_postings_are_not_broadcast(spark, monkeypatch, capsys):
     monkeypatch.setattr(si, "rank_top", lambda pairs, k: pairs)
     rows = [(f"t{d % 7}", f"d{d}", 1 + d % 3, 10) for d in range(60)]

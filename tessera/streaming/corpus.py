@@ -1,9 +1,9 @@
 """Corpus deliveries as a stream: current versions, term counts and an upserted index.
 
-``newest_versions`` keeps, per path, the newest ``modified_at`` seen so far in
-the state store (``applyInPandasWithState``); a delivery wins only if it is
-newer, so late, older deliveries and exact copies change nothing.  Each
-micro-batch then writes, once per batch id:
+``newest_versions`` compares a micro-batch with the newest ``modified_at`` that
+earlier batches logged per path; a delivery wins only if it is newer, so late,
+older deliveries and exact copies change nothing.  Each micro-batch then writes,
+once per batch id:
 
 * ``deliveries`` -- rows received per path (for ``n_deliveries``);
 * ``versions``   -- the winning versions (the stored corpus, keyed by path);
@@ -19,21 +19,17 @@ index takes each document's rows from the newest batch that touched it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tessera.functions import text as tx
 from tessera.operators import corpus as co
 from tessera.operators import postings as po
 from tessera.operators import tokens as tk
 from tessera.streaming import logs
 
 DELIVERY_SCHEMA = "path string, modified_at timestamp, content string"
-WINNER_SCHEMA = "path string, micros bigint, content string, is_new boolean, n_rows bigint"
 VERSION_SCHEMA = "path string, doc_id string, modified_at timestamp, content string"
 COUNT_SCHEMA = "path string, modified_at timestamp, doc_id string, term string, n bigint"
 POSTING_SCHEMA = "doc_id string, term string, n bigint, doc_len bigint, weight double"
@@ -46,34 +42,15 @@ def delivery_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
-def _keep_newest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    n_rows, best, best_content = 0, None, None
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        n_rows += len(pdf)
-        i = pdf["micros"].idxmax()
-        micros = int(pdf.at[i, "micros"])
-        if best is None or micros > best:
-            best, best_content = micros, pdf.at[i, "content"]
-    if best is None:
-        return
-    stored = state.get[0] if state.exists else None
-    is_new = stored is None or best > stored
-    if is_new:
-        state.update((best,))
-    yield pd.DataFrame({"path": [key[0]], "micros": [best if is_new else stored],
-                        "content": [best_content if is_new else ""], "is_new": [is_new], "n_rows": [n_rows]})
-
-
-def newest_versions(deliveries: DataFrame) -> DataFrame:
-    """Streaming: per path and batch, the rows received and whether a newer version arrived.
-
-    Times are compared as microseconds since 1970, which have no repeated hours.
+def newest_versions(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per delivered path its newest version, with ``is_new``: whether ``stored`` has none as new.
+
+    ``stored`` has the ``path, modified_at`` of earlier versions.  Returns
+    ``path, doc_id, modified_at, content, n_deliveries, is_new``.
     """
-    winners = deliveries.select("path", F.unix_micros("modified_at").alias("micros"), "content").groupBy("path") \
-        .applyInPandasWithState(_keep_newest, WINNER_SCHEMA, "micros bigint", "update", GroupStateTimeout.NoTimeout)
-    return winners.withColumn("modified_at", F.timestamp_micros("micros")).drop("micros")
+    known = stored.groupBy("path").agg(F.max("modified_at").alias("_known"))
+    return (co.latest_versions(deliveries).join(known, "path", "left")
+            .withColumn("is_new", F.col("_known").isNull() | (F.col("modified_at") > F.col("_known"))).drop("_known"))
 
 
 # ---------------------------------------------------------------- readers
@@ -131,12 +108,13 @@ def ingest_corpus(spark: SparkSession, source: str, root: str, stop_words: DataF
         raise ValueError("the index log needs the count log")
     vocab = vocab_terms.select("term").distinct() if vocab_terms is not None else None
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    def sink(deliveries: DataFrame, batch_id: int) -> None:
+        # A repeated batch may find its own versions stored; only earlier ones count.
+        stored = logs.read_log(spark, f"{root}/versions", VERSION_SCHEMA, bucketed=True).where(F.col("batch") < batch_id)
+        batch = newest_versions(deliveries, stored.select("path", "modified_at")).persist()
         try:
-            logs.write_batch(spark, batch.select("path", "n_rows"), f"{root}/deliveries", batch_id)
-            winners = (batch.where("is_new")
-                       .select("path", tx.doc_id_from_path("path").alias("doc_id"), "modified_at", "content"))
+            logs.write_batch(spark, batch.select("path", F.col("n_deliveries").alias("n_rows")), f"{root}/deliveries", batch_id)
+            winners = batch.where("is_new").select("path", "doc_id", "modified_at", "content")
             logs.write_batch(spark, winners, f"{root}/versions", batch_id, bucket_key="doc_id")
             if with_counts:
                 lines = co.corpus_lines(winners, id_cols=("path", "modified_at", "doc_id"))
@@ -156,5 +134,5 @@ def ingest_corpus(spark: SparkSession, source: str, root: str, stop_words: DataF
         finally:
             batch.unpersist()
 
-    winners = newest_versions(delivery_stream(spark, source, max_files_per_trigger))
-    logs.run_available(spark, winners.writeStream.outputMode("update").foreachBatch(sink), f"{root}/_checkpoint")
+    deliveries = delivery_stream(spark, source, max_files_per_trigger)
+    logs.run_available(spark, deliveries.writeStream.foreachBatch(sink), f"{root}/_checkpoint")

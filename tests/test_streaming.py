@@ -145,6 +145,18 @@ def test_newest_version_wins_in_the_hour_the_clocks_go_back(spark, tmp_path):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def test_only_newer_versions_win_and_texts_stay_out_of_python_workers(spark, capsys):
+    rows = [("a", 3, "a3"), ("a", 2, "a2"), ("b", 1, "b1"), ("c", 5, "c5"), ("c", 5, "c5"), ("d", 1, "d1")]
+    times = ["path", "timestamp_seconds(t) AS modified_at"]
+    sent = spark.createDataFrame(rows, "path string, t long, content string").selectExpr(*times, "content")
+    stored = spark.createDataFrame([("a", 2), ("b", 4), ("c", 5)], "path string, t long").selectExpr(*times)
+    found = sc.newest_versions(sent, stored)
+    assert {(r.path, r.content, r.n_deliveries, r.is_new) for r in found.collect()} == {
+        ("a", "a3", 2, True), ("b", "b1", 1, False), ("c", "c5", 2, False), ("d", "d1", 1, True)}
+    found.explain()
+    assert "Pandas" not in capsys.readouterr().out
+
+
 def test_a_replaced_document_loses_its_old_match(spark, tmp_path):
     import datetime as dt
 

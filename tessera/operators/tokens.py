@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import stop_words as sw
@@ -71,6 +71,31 @@ def split_term_counts(lines: DataFrame, stop_words: DataFrame | Sequence[str], s
             .select("doc_id", "term", (F.col("n") - taken).alias("n")).where(F.col("n") > 0))
 
 
+def document_term_counts(docs: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+    """``doc_id, doc_len, terms`` of whole texts (``doc_id, content``): :func:`split_term_counts` as one list a document.
+
+    ``terms`` holds ``(term, n)`` and ``doc_len`` is the sum of ``n``.  A text's
+    tokens are sorted and counted inside its row, so nothing is shuffled.  Only
+    where ids repeat are their texts put together first.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1").limit(1).count():
+        docs = docs.groupBy("doc_id").agg(F.concat_ws("\n", F.collect_list("content")).alias("content"))
+    stop = sorted(set(stop_words))
+
+    def without_stops(line: Column) -> Column:
+        return F.filter(line, lambda t, i: ~t.isin(stop) | ((i > 0) & (F.get(line, i - 1) == t)))
+
+    t_, starts = F.col("_t"), F.col("_starts")
+    lines = F.transform(tx.line_parts("content"), lambda line: F.sort_array(tx.split_tokens(line)))
+    first = F.transform(t_, lambda t, i: F.when((i > 0) & (F.get(t_, i - 1) == t), None).otherwise(i))
+    terms = F.transform(starts, lambda start, i: F.struct(
+        F.get(t_, start).alias("term"),
+        (F.coalesce(F.get(starts, i + 1), F.size(t_)) - start).cast("long").alias("n")))
+    return (docs.select("doc_id", F.sort_array(F.flatten(F.transform(lines, without_stops))).alias("_t"))
+            .select("doc_id", "_t", F.array_compact(first).alias("_starts"))
+            .select("doc_id", F.size("_t").cast("long").alias("doc_len"), terms.alias("terms")))
+
+
 def squash_term_counts(current: DataFrame, doc_col: str = "doc_id", text_col: str = "content") -> DataFrame:
     """``doc_id, term, n`` under the squash tokenizer, with no stop-word removal.
 

@@ -156,3 +156,18 @@ def test_long_stop_lists_are_joined(spark):
 def test_unknown_stop_mode_is_refused(docs):
     with pytest.raises(ValueError):
         tk.split_term_counts(co.corpus_lines(docs), STOP, "last")
+
+
+def test_document_terms_are_counted_inside_each_row(spark, capsys):
+    rng = random.Random(11)
+    words = ["the", "and", "Cat", "dog", "a1", "café", "--"]
+    texts = ["\n".join(" ".join(rng.choices(words, k=rng.randint(0, 9))) for _ in range(rng.randint(1, 5))) for _ in range(40)]
+    docs = spark.createDataFrame([*enumerate(texts), (40, ""), (41, None)], "doc_id long, content string")
+    counted = tk.document_term_counts(docs, STOP)
+    counted.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    for some in (docs, docs.withColumn("doc_id", F.col("doc_id") % 9)):
+        rows = tk.document_term_counts(some, STOP).collect()
+        want = {(r.doc_id, r.term): r.n for r in tk.split_term_counts(co.corpus_lines(some, id_cols=("doc_id",)), STOP).collect()}
+        assert {(r.doc_id, e.term): e.n for r in rows for e in r.terms or []} == want
+        assert all(r.doc_len == sum(e.n for e in r.terms) for r in rows if r.terms)

@@ -296,3 +296,12 @@ def test_postings_are_not_broadcast(spark, monkeypatch, capsys):
     si.top_pairs(spark.createDataFrame(rows, "term string, doc_id string, n long, doc_len long"), 3).explain()
     joins = [line for line in capsys.readouterr().out.splitlines() if "BroadcastHashJoin" in line]
     assert joins and not [line for line in joins if "doc_id" in line or "BuildLeft" in line]
+
+
+def test_stored_counts_are_not_broadcast_to_add_lengths(spark, capsys):
+    counts = spark.createDataFrame([("a", "x", 2), ("b", "q", 2)], "doc_id string, term string, n long")
+    lengths = spark.createDataFrame([("a", 4), ("b", 2)], "doc_id string, len_squash long")
+    post = po.postings_with_lengths(counts, lengths, "len_squash", F.broadcast(spark.createDataFrame([("x",)], "term string")))
+    post.explain()
+    assert "SortMergeJoin [doc_id" in capsys.readouterr().out
+    assert [tuple(r) for r in post.collect()] == [("x", "a", 2, 4, 0.5)]

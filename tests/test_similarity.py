@@ -305,3 +305,10 @@ def test_stored_counts_are_not_broadcast_to_add_lengths(spark, capsys):
     post.explain()
     assert "SortMergeJoin [doc_id" in capsys.readouterr().out
     assert [tuple(r) for r in post.collect()] == [("x", "a", 2, 4, 0.5)]
+
+
+def test_term_lists_of_the_dense_index_are_not_broadcast(spark, capsys):
+    lengths = spark.createDataFrame([("a", 4), ("b", 0)], "doc_id string, len_squash long")
+    counts = spark.createDataFrame([("a", "x", 2), ("a", "q", 2)], "doc_id string, term string, n long")
+    po.dense_index(lengths, counts, spark.createDataFrame([("x", 5, 1)], "term string, score long, rank int")).explain()
+    assert "SortMergeJoin [doc_id" in capsys.readouterr().out

@@ -32,7 +32,7 @@ from itertools import repeat
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.components import connected_components
@@ -45,7 +45,13 @@ ORDERS = 3
 HASH_SEED = 42
 # Cells of the token count table.  It only sets how well common tokens are told from rare ones.
 COUNT_CELLS = 1 << 20
+# Bits of the bitmap that tells which texts a join may need.  It only sets how many texts are shuffled in vain.
+ID_BITS = 1 << 26
 GROUP_TEXTS = 512
+# Bits of a token that the inverted index keeps.  Tokens that agree in them cost a comparison, no link.
+INDEX_BITS = 40
+# Bits of a place that the further orders' prefixes keep.
+PLACE_BITS = 24
 # Tokens compared at once within a cell.
 TOKEN_STEP = 4096
 CELL = ("leader", "part_a", "part_b")
@@ -88,9 +94,21 @@ def prefix(tokens: np.ndarray, commonness: np.ndarray, order: int, least_percent
 
 
 def prefix_places(tokens: np.ndarray, commonness: np.ndarray, order: int, least_percent: int = LEAST_PERCENT) -> np.ndarray:
-    """The places of a set's prefix, shortened to 32 bits, in ascending order."""
+    """The places of a set's prefix, shortened to ``PLACE_BITS``, in ascending order."""
     kept = places(prefix(tokens, commonness, order, least_percent), commonness, order)
-    return np.unique((kept >> np.uint64(32)).astype(np.uint32))
+    return np.unique((kept >> np.uint64(64 - PLACE_BITS)).astype(np.uint32))
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Ascending 32-bit numbers as compressed steps, byte by byte: most steps are small."""
+    steps = np.diff(values, prepend=np.uint32(0)).astype("<u4")
+    return zlib.compress(steps.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The numbers of :func:`packed`."""
+    steps = np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1).T
+    return np.cumsum(np.ascontiguousarray(steps).view("<u4").ravel(), dtype=np.uint32)
 
 
 def shared_counts(sets: Sequence[np.ndarray]) -> np.ndarray:
@@ -174,16 +192,37 @@ def _counted_sets(docs: DataFrame, shingle_words: int) -> tuple[DataFrame, np.nd
     return stored.where("counts is null").drop("counts"), commonness
 
 
+def _marked(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """``texts`` with ``marked``: true if their ``doc_id`` is among ``ids``, and seldom if not, so that few texts need a join."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS)) + 1
+    bit = F.bitmap_bit_position(place)
+    bits = (ids.select(F.bitmap_bucket_number(place).alias("bucket"), bit.alias("bit"))
+            .groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (texts.withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "bucket", "left")
+            .select(*texts.columns, F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False)).alias("marked")))
+
+
+def _without(texts: DataFrame, copies: DataFrame) -> DataFrame:
+    """The texts whose ``doc_id`` is not among ``copies``."""
+    marked = _marked(texts, copies)
+    kept = marked.where("marked").join(copies, "doc_id", "left_anti")
+    return marked.where("not marked").unionByName(kept).drop("marked")
+
+
 def _prefixes(texts: DataFrame, commonness: np.ndarray, shingle_words: int, least_percent: int, orders: int) -> DataFrame:
-    """``node, size, tokens, others``: set size, first order's prefix, and the places of the further orders' prefixes."""
+    """``node, size, tokens, others``: set size, first order's prefix, and the packed places of the further orders' prefixes."""
+
+    def indexed(tokens: np.ndarray) -> np.ndarray:
+        return (prefix(tokens, commonness, 0, least_percent) >> np.uint64(64 - INDEX_BITS)).view(np.int64)
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             kept = [(d, s) for d, s in zip(batch["doc_id"], (shingle_set(t, shingle_words) for t in batch["text"])) if len(s)]
             if kept:
                 yield pd.DataFrame({"node": [d for d, _ in kept], "size": [len(s) for _, s in kept],
-                                    "tokens": [prefix(s, commonness, 0, least_percent).view(np.int64) for _, s in kept],
-                                    "others": [[prefix_places(s, commonness, order, least_percent).tobytes() for order in range(1, orders)]
+                                    "tokens": [indexed(s) for _, s in kept],
+                                    "others": [[packed(prefix_places(s, commonness, order, least_percent)) for order in range(1, orders)]
                                                for _, s in kept]})
 
     kind = texts.schema["doc_id"].dataType.simpleString()
@@ -194,19 +233,20 @@ def _prefixes(texts: DataFrame, commonness: np.ndarray, shingle_words: int, leas
 def _groups(prefixes: DataFrame, least_percent: int) -> DataFrame:
     """``leader, node``: groups that hold every two texts of similar size with a common prefix token."""
 
-    def shared(rows: DataFrame) -> DataFrame:
-        leaders = (rows.groupBy("token").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-                   .where("leader < last").drop("last"))
-        return rows.join(leaders, "token")
-
     # Linked sets differ by at most one step in size; a little more allows for rounding.
     step = np.log(100 / least_percent) * 1.0001 if least_percent < 100 else 1.0
     index = prefixes.select(F.explode("tokens").alias("token"), F.floor(F.ln("size") / step).cast("int").alias("size"), "node")
-    met = materialize(prefixes.sparkSession, shared(index).select("token", "size", "node"), "shared-postings")
+
+    def led(rows: DataFrame, *keys: str) -> DataFrame:
+        same = Window.partitionBy(*keys)
+        return (rows.withColumn("leader", F.min("node").over(same)).withColumn("last", F.max("node").over(same))
+                .where("leader < last").drop("last"))
+
+    # The postings are shuffled once, by token: the groups by token and size lie within those by token.
+    met = led(index, "token").drop("leader")
     # Under its own size and the next, a text meets all of its own size and of the sizes beside it.
-    sized = met.select(F.explode(F.array("size", F.col("size") + 1)).alias("size"), "token", "node")
-    members = shared(sized.select(F.xxhash64("token", "size").alias("token"), "node")).select("leader", "node").distinct()
-    return materialize(prefixes.sparkSession, members, "shingle-groups")
+    sized = met.select("token", F.explode(F.array("size", F.col("size") + 1)).alias("size"), "node")
+    return led(sized, "token", "size").select("leader", "node").distinct()
 
 
 def _merged(members: DataFrame) -> DataFrame:
@@ -249,7 +289,7 @@ def _competitive_cells(cells: DataFrame, prefixes: DataFrame, other: int, least_
     """The rows of ``cells`` whose text passes one of the further orders with another text of the cell."""
 
     def compare(cell: tuple, rows: list[tuple]) -> pd.DataFrame:
-        places = [np.frombuffer(p, np.uint32) for _, _, p in rows]
+        places = [unpacked(p) for _, _, p in rows]
         passed = competitive(np.array([size for _, size, _ in rows]), [places], least_percent).any(axis=1)
         nodes = [row[0] for row, ok in zip(rows, passed) if ok]
         return pd.DataFrame({name: [value] * len(nodes) for name, value in zip(CELL, cell)} | {"node": nodes})
@@ -268,7 +308,8 @@ def _links(cells: DataFrame, texts: DataFrame, shingle_words: int, least_percent
         return pd.DataFrame({"src": [rows[i][0] for i in first[at]], "dst": [rows[i][0] for i in at]})
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    rows = cells.join(texts.withColumnRenamed("doc_id", "node"), "node").select(*CELL, "node", "text")
+    needed = _marked(texts, cells.select(F.col("node").alias("doc_id"))).where("marked")
+    rows = cells.join(needed.withColumnRenamed("doc_id", "node"), "node").select(*CELL, "node", "text")
     return _by_cell(rows, compare, f"src {kind}, dst {kind}").distinct()
 
 
@@ -286,12 +327,11 @@ def shingle_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, least_pe
     marked, commonness = _counted_sets(docs, shingle_words)
     classes = materialize(spark, marked.where("set_key is not null and doc_id is not null")
                           .groupBy("set_key").agg(F.min("doc_id").alias("node")), "shingle-classes")
-    # Stored first: where copies are few, their ids join without a shuffle of the texts.
     copies = materialize(spark, marked.join(classes, "set_key").where("doc_id <> node").select("doc_id").distinct()
                          .join(classes.select(F.col("node").alias("doc_id")), "doc_id", "left_anti"), "shingle-copies")
-    texts = docs.where("doc_id is not null").select("doc_id", "text").join(copies, "doc_id", "left_anti")
-    prefixes = _prefixes(texts, commonness, shingle_words, least_percent, orders)
-    passed = _cells_of_groups(_groups(prefixes, least_percent), group_texts)
+    texts = docs.where("doc_id is not null").select("doc_id", "text")
+    prefixes = _prefixes(_without(texts, copies), commonness, shingle_words, least_percent, orders)
+    passed = _cells_of_groups(materialize(spark, _groups(prefixes, least_percent), "shingle-groups"), group_texts)
     for other in range(orders - 1):
         passed = _competitive_cells(passed, prefixes, other, least_percent)
     members = materialize(spark, passed.select("leader", "node").distinct(), "competitive-groups")

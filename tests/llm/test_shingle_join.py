@@ -91,3 +91,29 @@ def test_only_pairs_that_may_be_linked_are_competitive():
     # Long texts that share no more than a passage are told apart.
     long = np.arange(len(sets) - 30, len(sets))
     assert not any(passed[a, b] for a in long for b in long if (a - long[0]) // 5 != (b - long[0]) // 5)
+
+
+def test_packed_places_are_whole_and_small():
+    rng = np.random.default_rng(8)
+    common = np.zeros(shingle_join.COUNT_CELLS, np.uint8)
+    for size in (1, 30, 3000):
+        places = shingle_join.prefix_places(np.unique(rng.integers(0, 2 ** 63, size).astype(np.uint64)), common, 1)
+        assert np.array_equal(shingle_join.unpacked(shingle_join.packed(places)), places)
+    assert len(shingle_join.packed(places)) < places.nbytes / 2
+
+
+def test_postings_are_shuffled_once(spark):
+    rows = [(1, 100, [5, 6]), (2, 101, [6, 7]), (3, 100, [8]), (4, 900, [5, 6]), (5, 120, [7])]
+    groups = shingle_join._groups(spark.createDataFrame(rows, "node long, size long, tokens array<long>"), 85)
+    assert {tuple(r) for r in groups.collect()} == {(1, 1), (1, 2), (2, 2), (2, 5)}
+    plan = groups._jdf.queryExecution().executedPlan().toString()
+    # By token, and once more for the distinct members.
+    assert plan.split("Initial Plan")[-1].count("Exchange hashpartitioning") == 2
+
+
+def test_texts_that_no_join_needs_are_left_out(spark):
+    texts = spark.range(20000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"))
+    ids = texts.where("doc_id % 10 = 3").select("doc_id")
+    marked = {r.doc_id for r in shingle_join._marked(texts, ids).where("marked").collect()}
+    assert marked >= set(range(3, 20000, 10)) and len(marked) < 2100
+    assert {r.doc_id for r in shingle_join._without(texts, ids).collect()} == {i for i in range(20000) if i % 10 != 3}
